@@ -7,6 +7,7 @@ list holds one entry per distinct tag (already summed), never one per log row.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +71,12 @@ def merge_day(stored: DataFrame, profiles: DataFrame, day: str) -> DataFrame:
     return kept.unionByName(new_rows)
 
 
+STORED_SCHEMA = f"user_key string, tags {TAG_LIST}, day string"
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(STORED_SCHEMA).parquet(path)
     except AnalysisException:
         return None
 
@@ -93,10 +96,10 @@ def upsert_daily_profiles(spark: SparkSession, table_path: str, profiles: DataFr
         base = seed if seed is not None else spark.createDataFrame([], f"user_key string, day string, tags {TAG_LIST}")
         (base.select("user_key", "day", F.col("tags").cast(TAG_LIST))
          .write.mode("errorifexists").partitionBy("day").parquet(table_path))
-        stored = spark.read.parquet(table_path)
+        stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
     merged = merge_day(stored, profiles, day)
     merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.schema(merged.schema).parquet(staging_path)
     (staged.select("user_key", "tags", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))
-    return spark.read.parquet(table_path).select("user_key", "day", "tags")
+    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select("user_key", "day", "tags")

@@ -19,7 +19,7 @@ from adlens.functions.geo import geohash, in_box
 from adlens.functions.ids import primary_user_id
 from adlens.functions.text import parse_coordinate
 
-_EMPTY = F.array().cast("array<struct<rule:int,pos:int,tag:string,word:string>>")
+_ENTRY_LIST = "array<struct<rule:int,pos:int,tag:string,word:string>>"
 
 
 def _entry(rule: int, pos: int | Column, tag: Column, word: Column | None = None) -> Column:
@@ -73,7 +73,7 @@ def tag_emissions(log: DataFrame, keep: list[Column | str], rules=R.ALL_RULES,
         fixed.append(_entry(R.CHANNEL, 0, R.channel_tag()))
     if R.APP in rules:
         fixed.append(_entry(R.APP, 0, R.app_tag(dict_name)))
-    before_keywords = F.array(*fixed) if fixed else _EMPTY
+    before_keywords = F.array(*fixed) if fixed else F.array().cast(_ENTRY_LIST)
     if R.KEYWORDS in rules:
         if stopwords is None:
             raise ValueError("the keyword rule needs a stop-word table")
@@ -89,7 +89,7 @@ def tag_emissions(log: DataFrame, keep: list[Column | str], rules=R.ALL_RULES,
     if R.LOCATION in rules:
         after.append(_entry(R.LOCATION, 0, R.province_tag()))
         after.append(_entry(R.LOCATION, 1, R.city_tag()))
-    parts = [before_keywords, *lists, F.array(*after) if after else _EMPTY]
+    parts = [before_keywords, *lists, F.array(*after) if after else F.array().cast(_ENTRY_LIST)]
     if R.AREAS in rules:
         parts.append(F.transform(areas, lambda a, i: _entry(R.AREAS, i, a)))
     entries = F.filter(F.concat(*parts), lambda e: e["tag"].isNotNull())

@@ -84,5 +84,6 @@ def profile_stream(spark: SparkSession, log_path: str, table_path: str, checkpoi
                        app_dict=app_dict, stopwords=stopwords, geo_cache=geo_cache)
     agg = (em.groupBy("user_key", "_day_ts", "day", "tag").agg(F.count(F.lit(1)).alias("weight"))
            .drop("_day_ts"))
-    run_to_completion(agg, checkpoint, upsert_totals(table_path, ["user_key", "day", "tag"], "day"))
-    return spark.read.parquet(table_path).select("user_key", "day", "tag", "weight")
+    schema = "user_key string, tag string, weight bigint, day string"
+    run_to_completion(agg, checkpoint, upsert_totals(table_path, ["user_key", "day", "tag"], "day", schema))
+    return spark.read.schema(schema).parquet(table_path).select("user_key", "day", "tag", "weight")

@@ -16,24 +16,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
-def upsert_totals(table_path: str, keys: list[str], partition_by: str | None = None
-                  ) -> Callable[[DataFrame, int], None]:
+def read_table_or_none(spark, table_path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``table_path``, or None when it does not exist yet. A schema keeps
+    partition columns as declared instead of as the types Spark would guess."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(table_path)
+    except AnalysisException:
+        return None
+
+
+def upsert_totals(table_path: str, keys: list[str], partition_by: str | None = None,
+                  schema: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges updated totals into ``table_path``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staging = f"{table_path}.staging/batch={batch_id}"
-        try:
-            current = spark.read.parquet(table_path)
-        except AnalysisException:
-            current = None
+        current = read_table_or_none(spark, table_path, schema)
         if current is not None and partition_by is not None:
             touched = batch.select(partition_by).distinct()
             current = current.join(touched, partition_by, "left_semi")
         merged = batch if current is None else (
             current.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
         merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(merged.schema).parquet(staging)
         if partition_by is not None:
             cols = [c for c in staged.columns if c != partition_by] + [partition_by]
             (staged.select(*cols).write.mode("overwrite")
@@ -53,10 +60,3 @@ def run_to_completion(result: DataFrame, checkpoint: str, sink: Callable[[DataFr
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def empty_or_table(spark, table_path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(table_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
