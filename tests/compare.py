@@ -45,7 +45,7 @@ def _sort_key(row):
         if v is None:
             return (0, "")
         if isinstance(v, float):
-            return (1, "nan" if math.isnan(v) else f"{v:.6g}")
+            return (1, "nan" if math.isnan(v) else f"{v:.12g}")
         return (1, repr(v))
     return tuple(k(v) for v in row)
 
