@@ -73,3 +73,7 @@ SELECT v.id, c.component, v.name, v.age FROM ({MEMBER_VERTICES}) v JOIN {_MEMBER
 COMPONENT_MEMBERS = f"""
 SELECT component, list({{'name': name, 'age': age}} ORDER BY name, age) AS members
 FROM ({MEMBER_COMPONENT_ATTRS}) GROUP BY component"""
+
+COMPONENTS_EXPORT = f"""
+SELECT component AS uid, CAST(to_json(list({{'name': name, 'age': age}} ORDER BY name, age)) AS VARCHAR) AS relation
+FROM ({MEMBER_COMPONENT_ATTRS}) GROUP BY component"""

@@ -18,3 +18,12 @@ SELECT CAST(f[1] AS BIGINT) AS id, f[2] AS name, CAST(f[3] AS INTEGER) AS age FR
   FROM member_lines)
 WHERE len(f) >= 3 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
   AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL"""
+
+
+def _duplicates() -> str:
+    from adlens.schema import LOG_COLUMNS
+    cols = ", ".join(f'"{c}"' for c in LOG_COLUMNS)
+    return f"SELECT sessionid, requestdate, copies FROM (SELECT {cols}, count(*) AS copies FROM adlog GROUP BY {cols}) WHERE copies >= 2"
+
+
+DUPLICATE_ROWS = _duplicates()

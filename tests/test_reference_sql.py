@@ -1,6 +1,6 @@
 import pytest
 
-from adlens.operators import dictionaries_sql, geo_sql, identity_sql, lines_sql, profiles_sql
+from adlens.operators import dictionaries_sql, geo_sql, geocode_sql, identity_sql, lines_sql, profiles_sql
 from adlens.plans import jobs
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -35,3 +35,22 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, tables(folder)), sql, tables(folder))
+
+
+
+
+MORE = [
+    (jobs.geocode_business_areas, geocode_sql.BUSINESS_AREAS),
+    (jobs.geocode_response_status, geocode_sql.RESPONSE_STATUS),
+    (jobs.poi_area_counts, geocode_sql.POI_AREA_COUNTS),
+    (jobs.poi_type_counts, geocode_sql.POI_TYPE_COUNTS),
+    (jobs.geo_cache_refresh, geocode_sql.REFRESHED_CACHE),
+    (jobs.log_duplicate_rows, lines_sql.DUPLICATE_ROWS),
+    (jobs.components_sql_export, identity_sql.COMPONENTS_EXPORT),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_reference_sql(spark, folder, job, sql):
+    assert_same_rows(job(spark, tables(folder)), sql, tables(folder))
