@@ -77,3 +77,10 @@ FROM ({MEMBER_COMPONENT_ATTRS}) GROUP BY component"""
 COMPONENTS_EXPORT = f"""
 SELECT component AS uid, CAST(to_json(list({{'name': name, 'age': age}} ORDER BY name, age)) AS VARCHAR) AS relation
 FROM ({MEMBER_COMPONENT_ATTRS}) GROUP BY component"""
+
+INCREMENTAL_COMPONENTS = f"""
+WITH comp AS (SELECT * FROM {components(EDGES)}),
+first_seen AS (SELECT id, min(batch) AS first_batch FROM (
+  SELECT unnest(ids) AS id, CASE WHEN length(requestdate) >= 10 THEN substr(requestdate, 1, 10) END AS batch
+  FROM {_ROWS}) GROUP BY id)
+SELECT c.id, c.component, f.first_batch FROM comp c JOIN first_seen f ON c.id = f.id"""

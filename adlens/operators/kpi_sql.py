@@ -43,3 +43,11 @@ FROM adlog GROUP BY 1, 2"""
 ROW_MEASURES = f"SELECT sessionid, requestdate, {row_measures('core')} FROM adlog"
 
 ROW_MEASURES_SQL_RULES = f"SELECT sessionid, requestdate, {row_measures('sql')} FROM adlog"
+
+HOURLY_KPIS = f"""
+SELECT date_trunc('hour', TRY_STRPTIME(requestdate, '%Y-%m-%d %H:%M:%S')) AS hour_start,
+  {measure_aggregates('core')}
+FROM adlog
+WHERE regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND TRY_STRPTIME(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1"""

@@ -111,3 +111,13 @@ SELECT count(*) AS total_rows,
      'imeisha1', 'macsha1', 'openudidsha1', 'androididsha1', 'idfasha1'])}) AS filtered_rows,
   count(*) FILTER (WHERE {PRIMARY_ID} IS NOT NULL) AS keyed_rows
 FROM adlog"""
+
+_VALID_DAY = ("CASE WHEN regexp_full_match(substr(requestdate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+              "AND TRY_CAST(substr(requestdate, 1, 10) AS DATE) IS NOT NULL THEN substr(requestdate, 1, 10) END")
+_KEYED_DAYS = (f"(SELECT row_number() OVER () AS rid, *, {PRIMARY_ID} AS user_key, {_VALID_DAY} AS day FROM adlog "
+               f"WHERE {PRIMARY_ID} IS NOT NULL AND {_VALID_DAY} IS NOT NULL)")
+
+DAILY_USER_TAG_WEIGHTS = f"""
+SELECT k.user_key, k.day, e.tag, count(*) AS weight
+FROM {_KEYED_DAYS} k JOIN {emissions(ALL, log=_KEYED_DAYS)} e ON k.rid = e.rid
+GROUP BY 1, 2, 3"""

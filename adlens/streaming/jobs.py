@@ -1,8 +1,11 @@
 """Streaming reports and profiles over a folder (or file) of typed log Parquet.
 
 Side tables (app dictionary, stop words, area cache) are static and joined to
-each micro-batch. Event-time state is bounded by a watermark: rows may arrive up
-to ``lateness`` behind the latest event time seen and still count.
+each micro-batch. The reports keep their running totals in Spark's checkpointed
+state (one row per group, so the state stays small); every row counts however
+late it arrives unless a ``lateness`` bound is given. Profiles are too large for
+streaming state: each micro-batch is merged straight into the stored day
+partitions instead.
 """
 
 from __future__ import annotations
@@ -12,14 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.measures import CORE, measure_aggregates
+from adlens.functions.measures import CORE, MEASURE_NAMES, measure_aggregates
 from adlens.functions.text import key_text
 from adlens.operators.kpi import REGION_KEYS, request_day
 from adlens.operators.tagging import keyed_log, tag_emissions
 from adlens.schema import LOG_SCHEMA
-from adlens.streaming.upsert import run_to_completion, upsert_totals
+from adlens.streaming.upsert import merge_increments, run_to_completion, upsert_totals
 
-DEFAULT_LATENESS = "7 days"
 _TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -56,34 +58,42 @@ def region_kpis_stream(spark: SparkSession, log_path: str, table_path: str, chec
     log = read_log_stream(spark, log_path, files_per_batch)
     agg = log.groupBy(*[key_text(k).alias(k) for k in REGION_KEYS]).agg(*measure_aggregates(rules))
     run_to_completion(agg, checkpoint, upsert_totals(table_path, REGION_KEYS))
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(table_path).select(*REGION_KEYS, *MEASURE_NAMES)
 
 
 def hourly_kpis_stream(spark: SparkSession, log_path: str, table_path: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS, rules: str = CORE,
+                       lateness: str | None = None, rules: str = CORE,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Measures per event-time hour; rows with an unreadable request time are dropped."""
+    """Measures per event-time hour; rows with an unreadable request time are dropped.
+
+    With ``lateness`` (e.g. '3 days') the state of hours older than that behind
+    the newest event is released and rows arriving later than that are dropped;
+    without it every hour stays open, one small state row per hour.
+    """
     log = read_log_stream(spark, log_path, files_per_batch)
-    timed = log.withColumn("_t", event_time()).where(F.col("_t").isNotNull()).withWatermark("_t", lateness)
+    timed = log.withColumn("_t", event_time()).where(F.col("_t").isNotNull())
+    if lateness:
+        timed = timed.withWatermark("_t", lateness)
     agg = (timed.groupBy(F.window("_t", "1 hour").alias("_w")).agg(*measure_aggregates(rules))
            .withColumn("hour_start", F.col("_w.start")).drop("_w"))
     run_to_completion(agg, checkpoint, upsert_totals(table_path, ["hour_start"]))
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(table_path).select("hour_start", *MEASURE_NAMES)
 
 
 def profile_stream(spark: SparkSession, log_path: str, table_path: str, checkpoint: str,
                    app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame,
-                   lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> DataFrame:
-    """Daily (user_key, day, tag, weight) profiles, stored partitioned by day."""
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Daily (user_key, day, tag, weight) profiles, stored partitioned by day.
+
+    Rows whose request time does not start with a valid yyyy-MM-dd day are
+    dropped. Each micro-batch's tag emissions are added into the stored days
+    exactly once (see :func:`merge_increments`), late rows included.
+    """
     log = read_log_stream(spark, log_path, files_per_batch)
-    dated = (log.withColumn("day", F.date_format(request_day(), "yyyy-MM-dd"))
-             .where(F.col("day").isNotNull())
-             .withColumn("_day_ts", F.to_timestamp(F.col("day"), "yyyy-MM-dd"))
-             .withWatermark("_day_ts", lateness))
-    em = tag_emissions(keyed_log(dated), ["user_key", "day", "_day_ts"],
+    dated = log.withColumn("day", F.date_format(request_day(), "yyyy-MM-dd")).where(F.col("day").isNotNull())
+    em = tag_emissions(keyed_log(dated), ["user_key", "day"],
                        app_dict=app_dict, stopwords=stopwords, geo_cache=geo_cache)
-    agg = (em.groupBy("user_key", "_day_ts", "day", "tag").agg(F.count(F.lit(1)).alias("weight"))
-           .drop("_day_ts"))
-    schema = "user_key string, tag string, weight bigint, day string"
-    run_to_completion(agg, checkpoint, upsert_totals(table_path, ["user_key", "day", "tag"], "day", schema))
+    schema = "user_key string, tag string, weight bigint, last_batch bigint, day string"
+    run_to_completion(em, checkpoint, merge_increments(table_path, ["user_key", "day", "tag"], "day", schema),
+                      output_mode="append")
     return spark.read.schema(schema).parquet(table_path).select("user_key", "day", "tag", "weight")

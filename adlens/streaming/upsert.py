@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def read_table_or_none(spark, table_path: str, schema: str | None = None) -> DataFrame | None:
@@ -60,3 +61,42 @@ def run_to_completion(result: DataFrame, checkpoint: str, sink: Callable[[DataFr
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def merge_increments(table_path: str, keys: list[str], partition_by: str, schema: str
+                     ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function adding each batch's weights into a partitioned table.
+
+    The batch is summed per key; only the partitions it touches are read, merged
+    with a full outer join and swapped in through a staging folder. Every stored
+    row carries the id of the last batch added into it, so a batch replayed after
+    a failure adds nothing to rows it already reached: the merge is exactly once
+    without keeping the totals in streaming state.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        inc = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_inc"))
+        parts = [r[0] for r in inc.select(partition_by).distinct().collect()]
+        if not parts:
+            return
+        current = read_table_or_none(spark, table_path, schema)
+        if current is None:
+            merged = inc.select(*keys, F.col("_inc").alias("weight"), F.lit(batch_id).alias("last_batch"))
+        else:
+            cur = current.where(F.col(partition_by).isin(parts))
+            j = cur.join(inc, keys, "full_outer")
+            already = F.coalesce(F.col("last_batch") >= batch_id, F.lit(False))
+            weight = (F.coalesce(F.col("weight"), F.lit(0))
+                      + F.when(already, F.lit(0)).otherwise(F.coalesce(F.col("_inc"), F.lit(0))))
+            stamp = F.when(F.col("_inc").isNotNull(), F.greatest(F.coalesce(F.col("last_batch"), F.lit(-1)),
+                                                                  F.lit(batch_id))).otherwise(F.col("last_batch"))
+            merged = j.select(*keys, weight.cast("bigint").alias("weight"), stamp.cast("bigint").alias("last_batch"))
+        staging = f"{table_path}.staging/batch={batch_id}"
+        merged.write.mode("overwrite").parquet(staging)
+        staged = spark.read.schema(merged.schema).parquet(staging)
+        cols = [c for c in staged.columns if c != partition_by] + [partition_by]
+        (staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(table_path))
+
+    return merge
