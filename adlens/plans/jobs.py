@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as R
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.functions.measures import CORE, SQL
-from adlens.operators import geo, identity, kpi, members, poi, profiles, stats, tagging
+from adlens.operators import geo, identity, kpi, members, poi, profiles, segments, stats, tagging
 from adlens.plans import inputs as I
 from adlens.session import run_folder
 from adlens.sources import sinks
@@ -199,6 +199,11 @@ def profile_tag_strings(spark: SparkSession, d: str) -> DataFrame:
     return profiles.tag_strings(profile_user_tags(spark, d))
 
 
+def user_segment_clusters(spark: SparkSession, d: str, k: int = segments.DEFAULT_SEGMENTS) -> DataFrame:
+    """Audience segments by k-means over the users' tag profiles."""
+    return segments.segment_users(profile_user_tags(spark, d), k=k)
+
+
 def profile_history_rollup(spark: SparkSession, d: str, first_day: str = ROLLUP_FIRST_DAY,
                            last_day: str = ROLLUP_LAST_DAY) -> DataFrame:
     return profiles.history_rollup(I.history(spark, d), first_day, last_day)
