@@ -40,6 +40,11 @@ def parse_int_strict(c: Column | str) -> Column:
     )
 
 
+# Non-finite spellings that Spark's cast accepts but Double.parseDouble rejects: any
+# case of nan, inf and infinity other than exactly NaN and Infinity.
+_SPARK_ONLY_NON_FINITE = r"\A[\x00-\x20]*[+-]?(?!(?:NaN|Infinity)[\x00-\x20]*\z)(?i:nan|inf|infinity)[\x00-\x20]*\z"
+
+
 def parse_double_lenient(c: Column | str) -> Column:
     """Text to a double the way Double.parseDouble reads it, 0.0 when that fails.
 
@@ -48,11 +53,8 @@ def parse_double_lenient(c: Column | str) -> Column:
     cases) are rejected so that only what Java accepts parses.
     """
     c = col_of(c)
-    bare = F.lower(F.trim(c))
-    spark_only = bare.rlike(r"\A[+-]?(inf|infinity|nan)\z") & ~F.trim(c).rlike(
-        r"\A([+-]?Infinity|NaN)\z"
-    )
-    return F.coalesce(F.when(~spark_only, c.try_cast("double")), F.lit(0.0))
+    return (F.when(c.rlike(_SPARK_ONLY_NON_FINITE), F.lit(0.0))
+            .otherwise(F.coalesce(c.try_cast("double"), F.lit(0.0))))
 
 
 def parse_coordinate(c: Column | str) -> Column:

@@ -79,18 +79,17 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     s, d = F.col(src), F.col(dst)
     e = (edges.where(s.isNotNull() & d.isNotNull() & (s != d))
          .select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo")).distinct())
-    e = _materialize(e, f"{work}/round=0")
     ids = edges.select(s.alias("id")).unionByName(edges.select(d.alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select(F.col(vertex).alias("id")))
     ids = ids.where(F.col("id").isNotNull()).distinct()
 
-    for round_no in range(1, max_rounds + 2):
+    # The first check is skipped: the input edges are rarely stars, and if they are,
+    # one round leaves them unchanged and the check after it stops the loop.
+    for round_no in range(1, max_rounds + 1):
+        e = _materialize(_small_star(_large_star(e)), f"{work}/round={round_no}")
         if _is_star_forest(e):
             labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
             return (ids.join(labels, "id", "left")
                     .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
-        if round_no > max_rounds:
-            break
-        e = _materialize(_small_star(_large_star(e)), f"{work}/round={round_no}")
     raise RoundLimitExceeded(f"connected components did not converge in {max_rounds} rounds")
