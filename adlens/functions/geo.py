@@ -20,33 +20,32 @@ def in_box(lon: Column | str, lat: Column | str, box: tuple[float, float, float,
     return lon.between(lon_lo, lon_hi) & lat.between(lat_lo, lat_hi)
 
 
-def _spread_bits(v: Column) -> Column:
-    """Move bit i of a value below 2^32 to bit 2i (the Morton-code spreading)."""
-    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
-                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
-
-
 def geohash(lon: Column | str, lat: Column | str, precision: int = 8) -> Column:
     """The geohash cell of a point, ``precision`` characters of 5 bits each.
 
     Longitude and latitude are quantised to ``5 * precision / 2`` bits by flooring,
     so a point on a cell border belongs to the upper cell; the top edge (longitude
     180, latitude 90) is clamped into the last cell. Bits are interleaved from the
-    top, longitude first, by spreading each coordinate's bits apart.
+    top, longitude first.
     """
-    if precision % 2 or precision > 12:
-        raise ValueError("precision must be even and at most 12")
+    if precision % 2:
+        raise ValueError("precision must be even")
     bits = 5 * precision // 2
     top = (1 << bits) - 1
     scale = float(1 << bits)
     lon, lat = col_of(lon), col_of(lat)
     x = F.least(F.floor((lon + 180.0) / 360.0 * scale).cast("bigint"), F.lit(top).cast("bigint"))
     y = F.least(F.floor((lat + 90.0) / 180.0 * scale).cast("bigint"), F.lit(top).cast("bigint"))
-    code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
+
+    def bit(k: int) -> Column:
+        src = x if k % 2 == 0 else y
+        return F.shiftright(src, bits - 1 - k // 2).bitwiseAND(F.lit(1))
+
     chars = []
     for c in range(precision):
-        idx = F.shiftright(code, 5 * (precision - 1 - c)).bitwiseAND(F.lit(31))
+        idx = None
+        for j in range(5):
+            term = F.shiftleft(bit(5 * c + j), 4 - j)
+            idx = term if idx is None else idx + term
         chars.append(F.substr(F.lit(GEOHASH_ALPHABET), (idx + 1).cast("int"), F.lit(1)))
     return F.concat(*chars)
