@@ -119,7 +119,7 @@ def row_tags(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, geo_cach
         F.first("sessionid").alias("sessionid"),
         F.sort_array(F.collect_list(F.struct("rule", "pos", "tag"))).alias("_t"),
     )
-    tags = F.transform("_t", lambda e: F.struct(e["tag"].alias("tag"), F.lit(1).alias("weight")))
+    tags = F.transform("_t", lambda e: F.named_struct(F.lit("tag"), e["tag"], F.lit("weight"), F.lit(1)))
     # Every row emits at least its channel and device tags, so no row is lost in the gathering.
     return gathered.select("sessionid", tags.alias("tags"))
 
@@ -168,3 +168,27 @@ def keyword_heavy_hitters(log: DataFrame, stopwords: DataFrame, share: float = 0
     total = counts.agg(F.sum("emissions")).scalar()
     return (counts.where(F.col("emissions") >= F.lit(share) * total)
             .select("tag", F.col("emissions").cast("double").alias("emissions")))
+
+
+def apply_tag_rules(df: DataFrame, rules: list[Column], keep: list[Column | str]) -> DataFrame:
+    """Run any list of tag rules and emit one row per tag: ``keep`` + ``tag``, ``weight``.
+
+    Each rule is a Column holding an array of tag texts or of (tag, weight)
+    structs for the row (null or empty for none); rules run in the given order,
+    a text tag weighs 1, and repeats are kept.
+    """
+    entries = []
+    for rule in rules:
+        as_structs = F.transform(F.coalesce(rule.cast("array<string>"), F.array().cast("array<string>")),
+                                 lambda t: F.struct(t.alias("tag"), F.lit(1).cast("bigint").alias("weight")))
+        entries.append(as_structs)
+    merged = F.filter(F.concat(*entries), lambda e: e["tag"].isNotNull())
+    return df.select(*keep, F.inline(merged))
+
+
+def apply_weighted_rules(df: DataFrame, rules: list[Column], keep: list[Column | str]) -> DataFrame:
+    """As :func:`apply_tag_rules` for rules that already give (tag, weight) structs."""
+    typed = [F.coalesce(r.cast("array<struct<tag:string,weight:bigint>>"),
+                        F.array().cast("array<struct<tag:string,weight:bigint>>")) for r in rules]
+    merged = F.filter(F.concat(*typed), lambda e: e["tag"].isNotNull())
+    return df.select(*keep, F.inline(merged))

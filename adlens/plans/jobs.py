@@ -229,6 +229,11 @@ def identity_edges(spark: SparkSession, d: str) -> DataFrame:
     return identity.identity_edges(I.log(spark, d))
 
 
+def identity_vertices(spark: SparkSession, d: str) -> DataFrame:
+    """One row per id per log row; the first id of a row carries the row's tags."""
+    return identity.identity_vertices(I.log(spark, d), I.app_dict(spark, d), I.stopwords(spark, d))
+
+
 def identity_components(spark: SparkSession, d: str) -> DataFrame:
     return identity.identity_components(I.log(spark, d))
 

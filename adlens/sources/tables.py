@@ -25,3 +25,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load one table; Spark prunes columns and pushes filters into the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def scan_log_parquet(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
+    """Load a typed log; with ``view`` it is also registered as a temporary SQL view."""
+    log = spark.read.parquet(path)
+    if view:
+        log.createOrReplaceTempView(view)
+    return log

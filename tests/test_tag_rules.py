@@ -75,3 +75,22 @@ def test_row_tags_follow_rule_order(spark):
     assert [t.tag for t in out.tags] == ["LC02", "LNn", "CN7", "APPOne", "Kword", "D00010002", "D00020002",
                                          "D00030004", "ZPP", "ZCC", "Harbor", "Market"]
     assert {t.weight for t in out.tags} == {1}
+
+
+def test_custom_rule_lists_run_in_order(spark):
+    from pyspark.sql import functions as F
+    log = log_rows(spark, {"sessionid": "r", "provincename": "P", "keywords": "a|b"},
+                   {"sessionid": "q", "provincename": None, "keywords": None})
+    rules = [F.array(F.concat(F.lit("X"), F.col("provincename"))), F.split("keywords", r"\|")]
+    got = [(r.sessionid, r.tag, r.weight) for r in tagging.apply_tag_rules(log, rules, ["sessionid"]).collect()]
+    assert got == [("r", "XP", 1), ("r", "a", 1), ("r", "b", 1)]
+
+
+def test_identity_vertices_put_the_tags_on_the_first_id(spark):
+    from adlens.operators.identity import identity_vertices
+    app_dict = spark.createDataFrame([], "appid string, appname string")
+    stop = spark.createDataFrame([], "word string")
+    log = log_rows(spark, {"imei": "1", "mac": "2", "client": 1}, {"imei": "1", "client": 2}, {"client": 3})
+    rows = sorted((r.id, tuple(t.tag for t in r.tags)) for r in identity_vertices(log, app_dict, stop).collect())
+    assert rows == [("IM: 1", ("CN0", "D00010001", "D00020005", "D00030004")),
+                    ("IM: 1", ("CN0", "D00010002", "D00020005", "D00030004")), ("MC: 2", ())]
