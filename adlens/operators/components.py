@@ -71,8 +71,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
 
     ``edges`` holds undirected links ``src``-``dst`` (repeats, reversed pairs and
     self-links allowed); ``vertices`` optionally adds vertices with no link.
-    Returns ``(id, component)`` with one row per distinct vertex. Raises
-    :class:`RoundLimitExceeded` rather than returning partial labels.
+    Returns ``(id, component)`` with one row per distinct vertex, read from a
+    table written in the run folder, so later joins reuse the labels instead of
+    recomputing them. Raises :class:`RoundLimitExceeded` rather than returning
+    partial labels.
     """
     spark = edges.sparkSession
     work = run_folder(spark, "components")
@@ -91,6 +93,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         e = _materialize(_small_star(_large_star(e)), f"{work}/round={round_no}")
         if _is_star_forest(e):
             labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-            return (ids.join(labels, "id", "left")
-                    .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+            result = (ids.join(labels, "id", "left")
+                      .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+            return _materialize(result, f"{work}/labels")
     raise RoundLimitExceeded(f"connected components did not converge in {max_rounds} rounds")
