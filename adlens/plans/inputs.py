@@ -10,7 +10,7 @@ from adlens.sources.members import parse_member_lines
 
 
 def log(spark: SparkSession, d: str) -> DataFrame:
-    return t.read_table(spark, d, t.ADLOG)
+    return t.read_fact_table(spark, d, t.ADLOG)
 
 
 def app_dict(spark: SparkSession, d: str) -> DataFrame:
@@ -30,7 +30,7 @@ def app_registry(spark: SparkSession, d: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, d: str) -> DataFrame:
-    return t.read_table(spark, d, t.GEOCODE_RESPONSES)
+    return t.read_fact_table(spark, d, t.GEOCODE_RESPONSES)
 
 
 def history(spark: SparkSession, d: str) -> DataFrame:
@@ -38,7 +38,7 @@ def history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, d: str) -> DataFrame:
-    return t.read_table(spark, d, t.ADLOG_LINES)
+    return t.read_fact_table(spark, d, t.ADLOG_LINES)
 
 
 def members(spark: SparkSession, d: str) -> DataFrame:
