@@ -15,11 +15,29 @@ USERS_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def unique_users(log: DataFrame, keys: list[str], rsd: float = USERS_RSD) -> DataFrame:
-    """Estimated distinct primary user keys per key combination (exact text, null as '')."""
-    keyed = log.select(*[key_text(k).alias(k) for k in keys], primary_user_id().alias("_user"))
-    return (keyed.where(F.col("_user").isNotNull()).groupBy(*keys)
-            .agg(F.approx_count_distinct("_user", rsd).cast("double").alias("users")))
+# Groups whose sketch estimate is below this are counted exactly: a sketch with few
+# users can be off by one collision, which is a large relative error.
+EXACT_BELOW = 1000
+
+
+def unique_users(log: DataFrame, keys: list[str], rsd: float = USERS_RSD,
+                 exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct primary user keys per key combination (exact text, null as '').
+
+    Every group gets a HyperLogLog++ sketch, merged partially next to the scan, so
+    a group holding a third of the rows costs one sketch per partition. Groups
+    estimated under ``exact_below`` users are then counted exactly from their
+    own rows only, so small groups carry no collision error; the work of the
+    exact pass is bounded by ``exact_below`` distinct users per small group.
+    """
+    keyed = (log.select(*[key_text(k).alias(k) for k in keys], primary_user_id().alias("_user"))
+             .where(F.col("_user").isNotNull()))
+    est = keyed.groupBy(*keys).agg(F.approx_count_distinct("_user", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (keyed.join(small, keys, "left_semi").select(*keys, "_user").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
+    return (est.join(exact, keys, "left")
+            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("users")))
 
 
 def winprice_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
