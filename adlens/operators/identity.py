@@ -107,11 +107,12 @@ def incremental_components(log: DataFrame, state_root: str,
     """Maintain id components batch by batch, storing the labels after each batch.
 
     Batches are the day labels of :func:`request_batch` in ascending text order,
-    with the rows of short request times last. Each batch links its new edges to
-    the previous labels (every labelled id linked to its component), which keeps
-    the connectivity of everything seen before in one link per id. Labels are
-    written to ``state_root/batch=<n>``; a rerun resumes after the last stored
-    batch. Returns (id, component, first_batch) after the final batch.
+    with the rows of short request times last. A batch can only change the
+    components its links reach: those are solved again from their stored labels
+    (every id linked to its component, one link per id) plus the new links, and
+    every other component is carried over as stored. Labels are written to
+    ``state_root/batch=<n>``; a rerun resumes after the last stored batch.
+    Returns (id, component, first_batch) after the final batch.
     """
     spark = log.sparkSession
     with_batch = log.withColumn("_batch", request_batch())
@@ -132,20 +133,24 @@ def incremental_components(log: DataFrame, state_root: str,
         rows = with_batch.where(F.col("_batch").eqNullSafe(F.lit(label)))
         new_edges = identity_edges(rows)
         if state is None:
-            edges = new_edges
-            known = None
+            result = (connected_components(new_edges, max_rounds=max_rounds)
+                      .withColumn("first_batch", F.lit(label).cast("string")))
         else:
-            edges = new_edges.unionByName(state.select(F.col("id").alias("src"),
-                                                       F.col("component").alias("dst")))
-            known = state.select("id", "first_batch", F.lit(True).alias("_known"))
-        comp = connected_components(edges, max_rounds=max_rounds)
-        if known is None:
-            result = comp.withColumn("first_batch", F.lit(label).cast("string"))
-        else:
-            result = (comp.join(known, "id", "left")
+            # Only components reached by the batch's links can change; they are
+            # solved again from their stored stars plus the new links.
+            touched_ids = (new_edges.select(F.col("src").alias("id"))
+                           .unionByName(new_edges.select(F.col("dst").alias("id"))).distinct())
+            touched = state.join(touched_ids, "id", "left_semi").select("component").distinct()
+            affected = state.join(touched, "component", "left_semi")
+            edges = new_edges.unionByName(affected.select(F.col("id").alias("src"), F.col("component").alias("dst")))
+            solved = connected_components(edges, max_rounds=max_rounds)
+            known = affected.select("id", "first_batch", F.lit(True).alias("_known"))
+            redone = (solved.join(known, "id", "left")
                       .select("id", "component",
                               F.when(F.col("_known"), F.col("first_batch"))
                               .otherwise(F.lit(label).cast("string")).alias("first_batch")))
+            kept = state.join(touched, "component", "left_anti").select("id", "component", "first_batch")
+            result = kept.unionByName(redone)
         path = f"{state_root}/batch={index}"
         result.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
