@@ -79,3 +79,22 @@ def test_incremental_components_restart_from_stored_batch(spark, scratch):
     # Restarting with every batch stored resumes after the last one and changes nothing.
     again = jobs.identity_components_incremental(spark, folder, state=state)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_every_stored_batch_equals_components_of_the_rows_so_far(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from adlens.functions.ids import all_user_ids
+    from adlens.operators.identity import incremental_components, request_batch
+    from tests.test_components import _union_find
+    log = I.log(spark, tables("sf0.001"))
+    state = os.path.join(scratch, "labels")
+    incremental_components(log, state)
+    rows = log.select(request_batch().alias("b"), all_user_ids().alias("ids")).where(F.size("ids") > 0).collect()
+    labels = sorted({r.b for r in rows if r.b is not None}) + ([None] if any(r.b is None for r in rows) else [])
+    for index, label in enumerate(labels):
+        seen = [r.ids for r in rows if r.b in labels[:index + 1]]
+        edges = [(ids[0], i) for ids in seen for i in ids]
+        expected = _union_find(edges)
+        stored = {r.id: r.component for r in spark.read.parquet(f"{state}/batch={index}").collect()}
+        assert stored == expected, label
