@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.formatting import double_text
 from adlens.functions.measures import CORE, MEASURE_NAMES, measure_aggregates, row_measures
 from adlens.functions.text import key_text, not_blank
 
@@ -87,11 +88,12 @@ def row_kpis(log: DataFrame, rules: str = CORE) -> DataFrame:
 def report_lines(report: DataFrame) -> DataFrame:
     """Render a region report as '(province,city),v1,...,v9', every value as a double.
 
-    Doubles are written as the JVM writes them: the shortest decimal that reads
+    Doubles are written in the JVM's notation: the shortest decimal that reads
     back to the same value, at least one fractional digit, and E-notation at or
-    above 10^7 and below 10^-3.
+    above 10^7 and below 10^-3. The formatting runs on the report's rows, one per
+    group.
     """
-    values = [F.col(m).cast("double").cast("string") for m in MEASURE_NAMES]
+    values = [double_text(F.col(m)) for m in MEASURE_NAMES]
     line = F.concat(F.lit("("), F.col("provincename"), F.lit(","), F.col("cityname"), F.lit("),"),
                     F.concat_ws(",", *values))
     return report.select(line.alias("line"))

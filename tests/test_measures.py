@@ -87,3 +87,23 @@ def test_report_lines_cover_every_group(spark):
     lines = jobs.report_region_lines(spark, d)
     assert lines.count() == jobs.report_region_kpis(spark, d).count()
     assert lines.where(~F.col("line").startswith("(")).isEmpty()
+
+
+@pytest.mark.parametrize("value,text", [
+    (12.0, "12.0"), (166.2541, "166.2541"), (1e7, "1.0E7"), (5e-4, "5.0E-4"), (0.0, "0.0"), (0.001, "0.001"),
+    (9999999.0, "9999999.0"), (123456789.0, "1.23456789E8"), (1e23, "1.0E23"), (2e-3, "0.002"),
+    (1234.5, "1234.5"), (0.1 + 0.2, "0.30000000000000004"), (1.5e-5, "1.5E-5"), (-3.25, "-3.25"),
+])
+def test_jvm_double_text(value, text):
+    from adlens.functions.formatting import jvm_double_text
+    assert jvm_double_text(value) == text
+    assert float(text) == value
+
+
+def test_report_lines_match_the_rows_they_render(spark):
+    from adlens.functions.formatting import jvm_double_text
+    d = tables("odd")
+    rows = jobs.report_region_kpis(spark, d).collect()
+    expected = sorted(f"({r.provincename},{r.cityname})," + ",".join(jvm_double_text(float(r[m])) for m in MEASURE_NAMES)
+                      for r in rows)
+    assert sorted(r.line for r in jobs.report_region_lines(spark, d).collect()) == expected
