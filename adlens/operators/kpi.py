@@ -80,6 +80,12 @@ def region_app_kpis(log: DataFrame, app_dict: DataFrame, rules: str = CORE) -> D
     return kpi_report(filled, [text_key("provincename"), F.col("appname")], rules)
 
 
+def app_daily_kpis(log: DataFrame, app_dict: DataFrame, rules: str = CORE) -> DataFrame:
+    """Measures per app name (blank names filled from the dictionary) and calendar day."""
+    filled = with_filled_appname(log, app_dict)
+    return kpi_report(filled, [F.col("appname"), request_day().alias("day")], rules)
+
+
 def row_kpis(log: DataFrame, rules: str = CORE) -> DataFrame:
     """The nine measures of every single row, with its session id and request time."""
     return log.select("sessionid", "requestdate", *row_measures(rules))

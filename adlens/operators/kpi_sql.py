@@ -51,3 +51,10 @@ FROM adlog
 WHERE regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
   AND TRY_STRPTIME(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY 1"""
+
+APP_DAILY_KPIS = f"""
+SELECT filled_appname AS appname,
+  CASE WHEN regexp_full_match(substr(requestdate, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST(substr(requestdate, 1, 10) AS DATE) END AS day,
+  {measure_aggregates('core')}
+FROM {_FILLED} GROUP BY 1, 2"""

@@ -67,6 +67,11 @@ def report_region_app_kpis(spark: SparkSession, d: str) -> DataFrame:
     return kpi.region_app_kpis(I.log(spark, d), I.app_dict(spark, d))
 
 
+def report_app_daily_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """Measures per app name and calendar day: the media report over time."""
+    return kpi.app_daily_kpis(I.log(spark, d), I.app_dict(spark, d))
+
+
 def report_daily_kpis(spark: SparkSession, d: str) -> DataFrame:
     return kpi.daily_kpis(I.log(spark, d))
 

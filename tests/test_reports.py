@@ -14,6 +14,7 @@ CASES = [
     (jobs.report_client_kpis, kpi_sql.CLIENT_KPIS),
     (jobs.report_daily_kpis, kpi_sql.DAILY_KPIS),
     (jobs.report_media_kpis, kpi_sql.MEDIA_KPIS),
+    (jobs.report_app_daily_kpis, kpi_sql.APP_DAILY_KPIS),
     (jobs.report_region_app_kpis, kpi_sql.REGION_APP_KPIS),
     (jobs.report_region_counts, kpi_sql.REGION_COUNTS),
     (jobs.kpi_row_measures, kpi_sql.ROW_MEASURES),
