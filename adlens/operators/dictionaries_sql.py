@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the dictionary and stop-word readers in sources/dictionaries.py."""
+"""Oracle SQL (DuckDB) stating what the dictionary and stop-word readers in sources/dictionaries.py return."""
 
 from adlens.operators.sql_fragments import APP_DICT
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the geo jobs in geo.py."""
+"""Oracle SQL (DuckDB) stating what the geo jobs in geo.py return."""
 
 from adlens.operators.sql_fragments import coordinate, geohash, in_box
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the geocoder readers in sources/geocode.py, poi.py and the cache refresh in geo.py."""
+"""Oracle SQL (DuckDB) stating what the geocoder readers in sources/geocode.py, poi.py and the cache refresh in geo.py return."""
 
 from adlens.operators.sql_fragments import coordinate, geohash, in_box
 

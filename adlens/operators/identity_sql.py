@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for identity resolution in identity.py and the person graph in members.py.
+"""Oracle SQL (DuckDB) stating what identity resolution in identity.py and the person graph in members.py return.
 
 Components are stated by a recursive query: every vertex reaches itself, and
 reaches whatever a neighbour reaches; its label is the smallest vertex that

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the measure reports in kpi.py, over the tables registered as views."""
+"""Oracle SQL (DuckDB) stating what the measure reports in kpi.py return, over the tables registered as views."""
 
 from adlens.operators.sql_fragments import APP_DICT, measure_aggregates, not_blank, row_measures
 

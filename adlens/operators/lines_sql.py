@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the raw-line readers in sources/log_text.py and sources/members.py."""
+"""Oracle SQL (DuckDB) stating what the raw-line readers in sources/log_text.py and sources/members.py return."""
 
 # Fields under a split limit equal to the line length: all fields, except that a
 # line made only of commas keeps its last comma in its last field.

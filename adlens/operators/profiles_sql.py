@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the stored-profile jobs in profiles.py, with the default days."""
+"""Oracle SQL (DuckDB) stating what the stored-profile jobs in profiles.py return for their default days."""
 
 HISTORY_ROLLUP = """
 SELECT user_key, t.tag AS tag, CAST(coalesce(sum(t.weight), 0) AS BIGINT) AS weight,

@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference queries that state what the jobs return."""
+"""SQL fragments (DuckDB dialect) shared by the oracle queries that state what the jobs return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the tag jobs in tagging.py and the tag counts over the log."""
+"""Oracle SQL (DuckDB) stating what the tag jobs in tagging.py and the tag counts over the log return."""
 
 from adlens.operators.sql_fragments import (ALL_IDS, APP_DICT, PRIMARY_ID, coordinate, geohash, in_box,
                                             not_blank)

@@ -35,7 +35,7 @@ def _union_find(edges, vertices=()):
 
 
 def test_graph_with_two_components(spark):
-    # Twelve people and ten links forming two groups.
+    # Made-up graph: twelve people and ten links forming two groups.
     v = spark.createDataFrame([(i, f"p{i}", a) for i, a in
                                [(1, 35), (2, 34), (6, 31), (9, 30), (133, 30), (138, 36), (16, 35), (44, 27),
                                 (21, 28), (5, 60), (7, 55), (158, 55)]], "id bigint, name string, age int")
@@ -47,7 +47,7 @@ def test_graph_with_two_components(spark):
 
 
 def test_malformed_vertex_and_dangling_link(spark):
-    # Person lines separated by tabs and spaces; id 13 has no age.
+    # Made-up person lines separated by tabs and spaces; id 13 has no age.
     lines = spark.createDataFrame([("1\tann 20",), ("3 bob\t33",), ("5\tcid\t20",), ("7 dan 60",),
                                    ("9\teve 20",), ("11 fay 30",), ("13 gus",)], "value string")
     v = parse_member_lines(lines)

@@ -1,7 +1,7 @@
 from adlens.operators import poi
 from adlens.sources.geocode import business_areas, response_status
 
-# Invented geocoder answers in the documented shape.
+# Made-up geocoder answers in the documented shape, some deliberately broken.
 BODIES = [
     '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"Harbor"},{"name":"Market"}]},'
     '"pois":[{"businessarea":"Harbor","type":"food;cafe"},{"businessarea":[],"type":"food"}]}}',

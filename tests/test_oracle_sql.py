@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_oracle_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, tables(folder)), sql, tables(folder))
 
 
@@ -52,5 +52,5 @@ MORE = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
-def test_more_jobs_match_reference_sql(spark, folder, job, sql):
+def test_more_jobs_match_oracle_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, tables(folder)), sql, tables(folder))

@@ -24,5 +24,5 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, folder, job, sql):
+def test_report_matches_oracle_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, tables(folder)), sql, tables(folder))

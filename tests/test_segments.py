@@ -6,7 +6,7 @@ from tests.conftest import tables
 
 
 def _made_up_profiles(spark):
-    # Two audiences with disjoint interests, plus uneven weights inside each.
+    # Made-up profiles: two audiences with disjoint interests, uneven weights inside each.
     rows = []
     for u in range(30):
         group = "sport" if u % 2 else "cook"

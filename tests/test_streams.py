@@ -19,7 +19,7 @@ from tests.conftest import tables
     (jobs.profile_stream_upsert, tagging_sql.DAILY_USER_TAG_WEIGHTS),
     (jobs.identity_components_incremental, identity_sql.INCREMENTAL_COMPONENTS),
 ], ids=["region", "hourly", "profiles", "incremental_components"])
-def test_stream_result_matches_reference_sql(spark, job, sql):
+def test_stream_result_matches_oracle_sql(spark, job, sql):
     folder = tables("odd")
     assert_same_rows(job(spark, folder), sql, folder)
 
