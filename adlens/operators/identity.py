@@ -9,6 +9,8 @@ collide remain different persons.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +129,7 @@ def incremental_components(log: DataFrame, state_root: str,
         done = stored.agg(F.max("batch")).first()[0]
     state = None
     if done >= 0:
-        state = spark.read.parquet(f"{state_root}/batch={done}")
+        state = spark.read.parquet(f"{state_root}/batch={done}").drop("attempt")
     for index in range(done + 1, len(ordered)):
         label = ordered[index]
         rows = with_batch.where(F.col("_batch").eqNullSafe(F.lit(label)))
@@ -151,8 +153,10 @@ def incremental_components(log: DataFrame, state_root: str,
                               .otherwise(F.lit(label).cast("string")).alias("first_batch")))
             kept = state.join(touched, "component", "left_anti").select("id", "component", "first_batch")
             result = kept.unionByName(redone)
-        path = f"{state_root}/batch={index}"
-        result.write.mode("overwrite").parquet(path)
+        # Each attempt writes its own folder: an interrupted attempt leaves no
+        # committed files, so the batch's labels are those of the attempt that finished.
+        path = f"{state_root}/batch={index}/attempt={uuid.uuid4().hex}"
+        result.write.mode("errorifexists").parquet(path)
         state = spark.read.parquet(path)
     if state is None:
         return spark.createDataFrame([], "id string, component string, first_batch string")

@@ -87,8 +87,9 @@ def upsert_daily_profiles(spark: SparkSession, table_path: str, profiles: DataFr
 
     The table is created if absent (from ``seed`` when given). The new content of
     the day is computed from the stored day and written to ``staging_path``
-    first, then swapped in with a dynamic partition overwrite, so the job never
-    overwrites the files it reads and other days are not touched. Rerunning with
+    first (a new folder; the write fails if it exists), then swapped in with a
+    dynamic partition overwrite, so the job never overwrites the files it reads
+    and other days are not touched. Rerunning with
     the same inputs leaves the same table. Returns the whole table.
     """
     stored = _read_or_none(spark, table_path)
@@ -98,7 +99,7 @@ def upsert_daily_profiles(spark: SparkSession, table_path: str, profiles: DataFr
          .write.mode("errorifexists").partitionBy("day").parquet(table_path))
         stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
     merged = merge_day(stored, profiles, day)
-    merged.write.mode("overwrite").parquet(staging_path)
+    merged.write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.schema(merged.schema).parquet(staging_path)
     (staged.select("user_key", "tags", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))

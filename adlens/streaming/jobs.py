@@ -20,7 +20,7 @@ from adlens.functions.text import key_text
 from adlens.operators.kpi import REGION_KEYS, request_day
 from adlens.operators.tagging import keyed_log, tag_emissions
 from adlens.schema import LOG_SCHEMA
-from adlens.streaming.upsert import merge_increments, run_to_completion, upsert_totals
+from adlens.streaming.upsert import merge_increments, read_latest, run_to_completion, upsert_totals
 
 _TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -34,6 +34,17 @@ def _source_folder(path: str) -> tuple[str, str | None]:
     return path, None
 
 
+_MEASURE_DDL = ", ".join(f"{m} bigint" for m in MEASURE_NAMES[:7]) + ", spend double, cost double"
+
+
+def _result(spark: SparkSession, table_path: str, ddl: str, cols: list[str]) -> DataFrame:
+    """The newest snapshot of a stream's result table (empty before any row arrived)."""
+    latest = read_latest(spark, table_path)
+    if latest is None:
+        return spark.createDataFrame([], ddl)
+    return latest.select(*cols)
+
+
 def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed log as a stream of the Parquet files landing in ``path``."""
     folder, only = _source_folder(path)
@@ -58,7 +69,8 @@ def region_kpis_stream(spark: SparkSession, log_path: str, table_path: str, chec
     log = read_log_stream(spark, log_path, files_per_batch)
     agg = log.groupBy(*[key_text(k).alias(k) for k in REGION_KEYS]).agg(*measure_aggregates(rules))
     run_to_completion(agg, checkpoint, upsert_totals(table_path, REGION_KEYS))
-    return spark.read.parquet(table_path).select(*REGION_KEYS, *MEASURE_NAMES)
+    return _result(spark, table_path, f"{', '.join(k + ' string' for k in REGION_KEYS)}, {_MEASURE_DDL}",
+                   [*REGION_KEYS, *MEASURE_NAMES])
 
 
 def hourly_kpis_stream(spark: SparkSession, log_path: str, table_path: str, checkpoint: str,
@@ -77,7 +89,7 @@ def hourly_kpis_stream(spark: SparkSession, log_path: str, table_path: str, chec
     agg = (timed.groupBy(F.window("_t", "1 hour").alias("_w")).agg(*measure_aggregates(rules))
            .withColumn("hour_start", F.col("_w.start")).drop("_w"))
     run_to_completion(agg, checkpoint, upsert_totals(table_path, ["hour_start"]))
-    return spark.read.parquet(table_path).select("hour_start", *MEASURE_NAMES)
+    return _result(spark, table_path, f"hour_start timestamp, {_MEASURE_DDL}", ["hour_start", *MEASURE_NAMES])
 
 
 def profile_stream(spark: SparkSession, log_path: str, table_path: str, checkpoint: str,

@@ -3,19 +3,23 @@
 A streaming aggregation in update mode hands each micro-batch the groups it
 changed, with their new absolute totals; Spark keeps the running totals in its
 checkpointed state store. Writing absolute totals is idempotent: if a batch is
-replayed after a failure, the same totals are written again. Each batch's merged
-result is staged first and then swapped into the table (only the touched
-partitions when the table is partitioned), so no write overwrites what it reads.
+replayed after a failure, the same totals are written again. An unpartitioned
+result table is kept as snapshots, one per batch, each the previous snapshot
+merged with the batch; a partitioned one is staged in a fresh folder and then
+swapped in partition by partition. No write overwrites what it reads.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.sources.sinks import latest_snapshot, write_snapshot
+
 
 def read_table_or_none(spark, table_path: str, schema: str | None = None) -> DataFrame | None:
     """The table at ``table_path``, or None when it does not exist yet. A schema keeps
@@ -27,27 +31,46 @@ def read_table_or_none(spark, table_path: str, schema: str | None = None) -> Dat
         return None
 
 
+def _staging(table_path: str, batch_id: int) -> str:
+    return f"{table_path}.staging/batch={batch_id}-{uuid.uuid4().hex}"
+
+
+def read_latest(spark, table_path: str) -> DataFrame | None:
+    """The newest snapshot of a snapshot table, or None before the first one."""
+    try:
+        return latest_snapshot(spark, table_path)
+    except AnalysisException:
+        return None
+
+
 def upsert_totals(table_path: str, keys: list[str], partition_by: str | None = None,
                   schema: str | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges updated totals into ``table_path``."""
+    """A ``foreachBatch`` function that merges updated totals into ``table_path``.
+
+    Without ``partition_by`` the table is a snapshot table (read it with
+    :func:`read_latest`); with it, a table partitioned by that column.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{table_path}.staging/batch={batch_id}"
-        current = read_table_or_none(spark, table_path, schema)
+        if partition_by is None:
+            current = read_latest(spark, table_path)
+        else:
+            current = read_table_or_none(spark, table_path, schema)
         if current is not None and partition_by is not None:
             touched = batch.select(partition_by).distinct()
             current = current.join(touched, partition_by, "left_semi")
         merged = batch if current is None else (
             current.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-        merged.write.mode("overwrite").parquet(staging)
+        if partition_by is None:
+            write_snapshot(merged, table_path, label=f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+            return
+        staging = _staging(table_path, batch_id)
+        merged.write.mode("errorifexists").parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging)
-        if partition_by is not None:
-            cols = [c for c in staged.columns if c != partition_by] + [partition_by]
-            (staged.select(*cols).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table_path))
-        else:
-            staged.write.mode("overwrite").parquet(table_path)
+        cols = [c for c in staged.columns if c != partition_by] + [partition_by]
+        (staged.select(*cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table_path))
 
     return merge
 
@@ -92,8 +115,8 @@ def merge_increments(table_path: str, keys: list[str], partition_by: str, schema
             stamp = F.when(F.col("_inc").isNotNull(), F.greatest(F.coalesce(F.col("last_batch"), F.lit(-1)),
                                                                   F.lit(batch_id))).otherwise(F.col("last_batch"))
             merged = j.select(*keys, weight.cast("bigint").alias("weight"), stamp.cast("bigint").alias("last_batch"))
-        staging = f"{table_path}.staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
+        staging = _staging(table_path, batch_id)
+        merged.write.mode("errorifexists").parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging)
         cols = [c for c in staged.columns if c != partition_by] + [partition_by]
         (staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
