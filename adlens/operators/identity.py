@@ -167,20 +167,19 @@ def identity_vertices(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame)
     """(id, tags): one row per id per log row; only the row's first id carries the
     row's tags (all rules except business areas), so each row's tags count once.
 
-    Tags are gathered per row by a unique row number, never per id, so a
-    placeholder id on many rows does not form one large group.
+    Tags are gathered per row by a row number given at the scan, never per id, so
+    a placeholder id on many rows does not form one large group. Every row emits
+    at least its channel and device tags, so the gathering keeps every row.
     """
     rules = tuple(r for r in R.ALL_RULES if r != R.AREAS)
-    numbered = log.withColumn("_row", F.monotonically_increasing_id())
-    rows = numbered.select("_row", all_user_ids().alias("ids")).where(F.size("ids") > 0)
-    tags = (tag_emissions(numbered.join(rows.select("_row"), "_row", "left_semi"), ["_row"], rules,
-                          app_dict, stopwords)
-            .groupBy("_row")
-            .agg(F.sort_array(F.collect_list(F.struct("rule", "pos", "tag"))).alias("_t")))
-    with_tags = rows.join(tags, "_row", "left")
-    tag_list = F.transform(F.coalesce(F.col("_t"), F.array().cast("array<struct<rule:int,pos:int,tag:string>>")),
-                           lambda e: F.named_struct(F.lit("tag"), e["tag"], F.lit("weight"), F.lit(1)))
-    per_id = with_tags.select(F.posexplode("ids").alias("pos", "id"), tag_list.alias("_tags"))
+    numbered = (log.withColumn("_row", F.monotonically_increasing_id())
+                .withColumn("_ids", all_user_ids()).where(F.size("_ids") > 0))
+    gathered = (tag_emissions(numbered, ["_row", "_ids"], rules, app_dict, stopwords)
+                .groupBy("_row")
+                .agg(F.first("_ids").alias("ids"),
+                     F.sort_array(F.collect_list(F.struct("rule", "pos", "tag"))).alias("_t")))
+    tag_list = F.transform("_t", lambda e: F.named_struct(F.lit("tag"), e["tag"], F.lit("weight"), F.lit(1)))
+    per_id = gathered.select(F.posexplode("ids").alias("pos", "id"), tag_list.alias("_tags"))
     empty = F.array().cast("array<struct<tag:string,weight:int>>")
     return per_id.select("id", F.when(F.col("pos") == 0, F.col("_tags")).otherwise(empty).alias("tags"))
 

@@ -84,3 +84,12 @@ first_seen AS (SELECT id, min(batch) AS first_batch FROM (
   SELECT unnest(ids) AS id, CASE WHEN length(requestdate) >= 10 THEN substr(requestdate, 1, 10) END AS batch
   FROM {_ROWS}) GROUP BY id)
 SELECT c.id, c.component, f.first_batch FROM comp c JOIN first_seen f ON c.id = f.id"""
+
+_EMPTY_TAGS = "CAST([] AS STRUCT(tag VARCHAR, weight INTEGER)[])"
+
+IDENTITY_VERTICES = f"""
+WITH r AS {_ROWS},
+t AS (SELECT rid, list({{'tag': tag, 'weight': 1}} ORDER BY rule, pos) AS tags
+      FROM {emissions(_NO_AREAS, log=_ROWS)} GROUP BY rid)
+SELECT x.id, CASE WHEN x.p = 1 THEN coalesce(t.tags, {_EMPTY_TAGS}) ELSE {_EMPTY_TAGS} END AS tags
+FROM (SELECT rid, unnest(ids) AS id, generate_subscripts(ids, 1) AS p FROM r) x LEFT JOIN t ON x.rid = t.rid"""

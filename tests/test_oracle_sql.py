@@ -19,6 +19,7 @@ CASES = [
     (jobs.profile_history_rollup, profiles_sql.HISTORY_ROLLUP),
     (jobs.profile_day_diff, profiles_sql.DAY_DIFF),
     (jobs.identity_edges, identity_sql.EDGES),
+    (jobs.identity_vertices, identity_sql.IDENTITY_VERTICES),
     (jobs.identity_components, identity_sql.IDENTITY_COMPONENTS),
     (jobs.component_size_histogram, identity_sql.SIZE_HISTOGRAM),
     (jobs.identity_numeric_keys, identity_sql.NUMERIC_KEYS),
