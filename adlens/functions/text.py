@@ -60,3 +60,20 @@ def parse_double_lenient(c: Column | str) -> Column:
 def parse_coordinate(c: Column | str) -> Column:
     """A coordinate text as a double; unparsable or null text reads as 0."""
     return F.coalesce(col_of(c).try_cast("double"), F.lit(0.0))
+
+
+# Join keys given to rows that need no lookup start with this character, which no
+# real key holds, so they never match and spread over this many values.
+NO_LOOKUP_PREFIX = "\u0000"
+NO_LOOKUP_SPREAD = 1024
+
+
+def lookup_key(key: Column, needed: Column, *spread_by: Column | str) -> Column:
+    """``key`` where a row needs the lookup, else a never-matching key spread by a hash.
+
+    In a left join this keeps the same rows and matches, but rows that cannot or
+    need not match (a null key, or a row whose value is already present) no longer
+    share one key, so they cannot pile into one partition of a shuffle join.
+    """
+    spread = F.pmod(F.xxhash64(*[col_of(c) for c in spread_by]), F.lit(NO_LOOKUP_SPREAD)).cast("string")
+    return F.when(needed & key.isNotNull(), key).otherwise(F.concat(F.lit(NO_LOOKUP_PREFIX), spread))

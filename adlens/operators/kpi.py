@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.formatting import double_text
 from adlens.functions.measures import CORE, MEASURE_NAMES, measure_aggregates, row_measures
-from adlens.functions.text import key_text, not_blank
+from adlens.functions.text import key_text, lookup_key, not_blank
 
 REGION_KEYS = ["provincename", "cityname"]
 
@@ -62,12 +62,14 @@ def with_filled_appname(log: DataFrame, app_dict: DataFrame) -> DataFrame:
 
     Blank names with no dictionary entry become null. The dictionary has one row
     per app id, so the left join neither adds nor drops log rows; Spark broadcasts
-    it when its measured size is under the broadcast threshold.
+    it when its measured size is under the broadcast threshold. Rows that keep
+    their own name join on spread, never-matching keys (see ``lookup_key``).
     """
     d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
-    joined = log.join(d, log["appid"] == d["_dict_appid"], "left")
+    keyed = log.withColumn("_app_key", lookup_key(F.col("appid"), ~not_blank("appname"), "sessionid", "requestdate"))
+    joined = keyed.join(d, keyed["_app_key"] == d["_dict_appid"], "left")
     filled = F.when(not_blank("appname"), F.col("appname")).otherwise(F.col("_dict_appname"))
-    return joined.withColumn("appname", filled).drop("_dict_appid", "_dict_appname")
+    return joined.withColumn("appname", filled).drop("_app_key", "_dict_appid", "_dict_appname")
 
 
 def media_kpis(log: DataFrame, app_dict: DataFrame, rules: str = CORE) -> DataFrame:

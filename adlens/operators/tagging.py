@@ -3,7 +3,9 @@
 The log is read once. The two lookups, app names by app id and business areas by
 geohash cell, are left joins against tables with one row per key, so they never
 add or drop rows; Spark broadcasts them when their measured size allows and
-falls back to a shuffle join otherwise. All rules then become one array per row
+falls back to a shuffle join otherwise. Rows that need no lookup (an app name is
+present, the point is outside the box) join on spread, never-matching keys, so
+in a shuffle join they cannot pile into the partition of one hot or null key. All rules then become one array per row
 that a single generator turns into emission rows ``(rule, pos, tag, word)``.
 Keyword emissions carry their token in ``word`` so the stop-word filter is one
 anti join; other emissions have a null ``word`` and always pass it.
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as R
 from adlens.functions.geo import geohash, in_box
 from adlens.functions.ids import primary_user_id
-from adlens.functions.text import parse_coordinate
+from adlens.functions.text import lookup_key, not_blank, parse_coordinate
 
 _ENTRY_LIST = "array<struct<rule:int,pos:int,tag:string,word:string>>"
 
@@ -52,16 +54,19 @@ def tag_emissions(log: DataFrame, keep: list[Column | str], rules=R.ALL_RULES,
         if app_dict is None:
             raise ValueError("the app rule needs an app dictionary")
         d = app_dict.select(F.col("appid").alias("_d_appid"), F.col("appname").alias("_d_appname"))
-        df = df.join(d, df["appid"] == d["_d_appid"], "left")
+        needed = ~not_blank("appname") & not_blank("appid")
+        df = df.withColumn("_app_key", lookup_key(F.col("appid"), needed, "sessionid", "requestdate"))
+        df = df.join(d, df["_app_key"] == d["_d_appid"], "left")
         dict_name = F.col("_d_appname")
     areas = F.array().cast("array<string>")
     if R.AREAS in rules:
         if geo_cache is None:
             raise ValueError("the area rule needs an area cache")
         df = with_cell(df)
+        df = df.withColumn("_cell_key", lookup_key(F.col("_cell"), F.lit(True), "sessionid", "requestdate"))
         g = geo_cache.select(F.col("geohash").alias("_g_cell"), F.col("areas").alias("_g_areas"))
-        df = df.join(g, df["_cell"] == g["_g_cell"], "left")
-        areas = F.coalesce(F.col("_g_areas"), areas)
+        df = df.join(g, df["_cell_key"] == g["_g_cell"], "left")
+        areas = F.when(F.col("_cell").isNotNull(), F.coalesce(F.col("_g_areas"), areas)).otherwise(areas)
 
     fixed: list[Column] = []
     lists: list[Column] = []
