@@ -27,3 +27,30 @@ def _duplicates() -> str:
 
 
 DUPLICATE_ROWS = _duplicates()
+
+
+# A number as Double.parseDouble reads it: trimmed of characters up to U+0020, a
+# decimal literal with optional exponent and d/f suffix, or NaN / Infinity exactly.
+_JAVA_DOUBLE = r"[+-]?(NaN|Infinity|(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"
+
+
+def _typed_log() -> str:
+    from adlens.schema import LOG_FIELDS
+    cols = []
+    for i, (name, kind) in enumerate(LOG_FIELDS):
+        f = f"f[{i + 1}]"
+        if kind == "string":
+            cols.append(f'coalesce({f}, \'\') AS "{name}"')
+        elif kind == "int":
+            cols.append(f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN coalesce(TRY_CAST({f} AS INTEGER), 0) "
+                        f'ELSE 0 END AS "{name}"')
+        else:
+            t = f"regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+            cols.append(f"CASE WHEN regexp_full_match({t}, '{_JAVA_DOUBLE}') "
+                        f"THEN coalesce(TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE), 0.0) "
+                        f'ELSE 0.0 END AS "{name}"')
+    body = ",\n  ".join(cols)
+    return f"SELECT {body}\nFROM (SELECT {_FIELDS} AS f FROM adlog_lines) WHERE len(f) >= 85"
+
+
+TYPED_LOG = _typed_log()

@@ -47,6 +47,7 @@ MORE = [
     (jobs.poi_type_counts, geocode_sql.POI_TYPE_COUNTS),
     (jobs.geo_cache_refresh, geocode_sql.REFRESHED_CACHE),
     (jobs.log_duplicate_rows, lines_sql.DUPLICATE_ROWS),
+    (jobs.etl_typed_log, lines_sql.TYPED_LOG),
     (jobs.components_sql_export, identity_sql.COMPONENTS_EXPORT),
 ]
 
