@@ -5,8 +5,9 @@ geohash cell, are left joins against tables with one row per key, so they never
 add or drop rows; Spark broadcasts them when their measured size allows and
 falls back to a shuffle join otherwise. Rows that need no lookup (an app name is
 present, the point is outside the box) join on spread, never-matching keys, so
-in a shuffle join they cannot pile into the partition of one hot or null key. All rules then become one array per row
-that a single generator turns into emission rows ``(rule, pos, tag, word)``.
+in a shuffle join they cannot pile into the partition of one hot or null key.
+All rules then become one array per row that a single generator turns into
+emission rows ``(rule, pos, tag, word)``.
 Keyword emissions carry their token in ``word`` so the stop-word filter is one
 anti join; other emissions have a null ``word`` and always pass it.
 """
@@ -178,14 +179,14 @@ def keyword_heavy_hitters(log: DataFrame, stopwords: DataFrame, share: float = 0
 def apply_tag_rules(df: DataFrame, rules: list[Column], keep: list[Column | str]) -> DataFrame:
     """Run any list of tag rules and emit one row per tag: ``keep`` + ``tag``, ``weight``.
 
-    Each rule is a Column holding an array of tag texts or of (tag, weight)
-    structs for the row (null or empty for none); rules run in the given order,
-    a text tag weighs 1, and repeats are kept.
+    Each rule is a Column holding the row's array of tag texts (null or empty for
+    none); rules run in the given order, each tag weighs 1 and repeats are kept.
+    Rules that give their own weights go to :func:`apply_weighted_rules`.
     """
     entries = []
     for rule in rules:
         as_structs = F.transform(F.coalesce(rule.cast("array<string>"), F.array().cast("array<string>")),
-                                 lambda t: F.struct(t.alias("tag"), F.lit(1).cast("bigint").alias("weight")))
+                                 lambda t: F.named_struct(F.lit("tag"), t, F.lit("weight"), F.lit(1).cast("bigint")))
         entries.append(as_structs)
     merged = F.filter(F.concat(*entries), lambda e: e["tag"].isNotNull())
     return df.select(*keep, F.inline(merged))
