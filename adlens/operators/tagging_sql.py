@@ -121,3 +121,15 @@ DAILY_USER_TAG_WEIGHTS = f"""
 SELECT k.user_key, k.day, e.tag, count(*) AS weight
 FROM {_KEYED_DAYS} k JOIN {emissions(ALL, log=_KEYED_DAYS)} e ON k.rid = e.rid
 GROUP BY 1, 2, 3"""
+
+_NEW_PROFILES = (f"(SELECT user_key, list({{'tag': tag, 'weight': weight}} ORDER BY tag, weight) AS tags "
+                 f"FROM ({USER_TAG_WEIGHTS}) GROUP BY user_key)")
+
+DAILY_UPSERT = f"""
+WITH new AS {_NEW_PROFILES}
+SELECT user_key, day, tags FROM profile_history WHERE day <> '2026-06-07'
+UNION ALL
+SELECT user_key, day, tags FROM profile_history h
+WHERE day = '2026-06-07' AND NOT EXISTS (SELECT 1 FROM new n WHERE n.user_key = h.user_key)
+UNION ALL
+SELECT user_key, '2026-06-07' AS day, tags FROM new"""

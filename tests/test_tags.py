@@ -20,6 +20,7 @@ CASES = [
     (jobs.profile_user_tags, S.USER_TAG_WEIGHTS),
     (jobs.profile_from_stored_dict, S.USER_TAG_WEIGHTS_FROM_REGISTRY),
     (jobs.profile_tag_strings, S.PROFILE_TAG_STRINGS),
+    (jobs.profile_daily_upsert, S.DAILY_UPSERT),
     (jobs.user_primary_id, S.PRIMARY_USER_ID),
     (jobs.user_all_ids, S.ALL_USER_IDS),
     (jobs.user_id_coverage, S.ID_COVERAGE),
