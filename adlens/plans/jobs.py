@@ -36,34 +36,42 @@ DIFF_DAY_B = "2026-06-07"
 # Reports ------------------------------------------------------------------------------
 
 def report_region_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per province and city (core rules), the flagship report."""
     return kpi.region_kpis(I.log(spark, d), CORE)
 
 
 def report_region_kpis_sql(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per province and city under the looser SQL rule set."""
     return kpi.region_kpis(I.log(spark, d), SQL)
 
 
 def report_carrier_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per mobile carrier name (exact text, null as '')."""
     return kpi.column_kpis(I.log(spark, d), "ispname")
 
 
 def report_network_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per network type name (exact text, null as '')."""
     return kpi.column_kpis(I.log(spark, d), "networkmannername")
 
 
 def report_os_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per operating-system version (exact text, null as '')."""
     return kpi.column_kpis(I.log(spark, d), "osversion")
 
 
 def report_client_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per platform code (null as 0)."""
     return kpi.client_kpis(I.log(spark, d))
 
 
 def report_media_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per app name, blank names filled from the app dictionary."""
     return kpi.media_kpis(I.log(spark, d), I.app_dict(spark, d))
 
 
 def report_region_app_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per province and app name, blank names filled from the dictionary."""
     return kpi.region_app_kpis(I.log(spark, d), I.app_dict(spark, d))
 
 
@@ -73,11 +81,13 @@ def report_app_daily_kpis(spark: SparkSession, d: str) -> DataFrame:
 
 
 def report_daily_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per calendar day of the request time (null for unreadable days)."""
     return kpi.daily_kpis(I.log(spark, d))
 
 
 def report_region_counts(spark: SparkSession, d: str, jdbc_url: str | None = None,
                          jdbc_table: str = "region_counts", jdbc_properties: dict | None = None) -> DataFrame:
+    """Rows per province and city; with ``jdbc_url`` also appended to a SQL table."""
     counts = kpi.region_counts(I.log(spark, d))
     if jdbc_url:
         sinks.append_jdbc(counts, jdbc_url, jdbc_table, jdbc_properties)
@@ -85,6 +95,7 @@ def report_region_counts(spark: SparkSession, d: str, jdbc_url: str | None = Non
 
 
 def report_region_json(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Rows per province and city, also written as JSON with one folder per province and city."""
     counts = kpi.region_counts(I.log(spark, d))
     out = out or run_folder(spark, "report_region_json")
     sinks.write_partitioned_json(counts, out, kpi.REGION_KEYS)
@@ -92,30 +103,36 @@ def report_region_json(spark: SparkSession, d: str, out: str | None = None) -> D
 
 
 def report_region_lines(spark: SparkSession, d: str) -> DataFrame:
+    """The region report as text lines '(province,city),v1,...,v9'."""
     return kpi.report_lines(kpi.region_kpis(I.log(spark, d)))
 
 
 def kpi_row_measures(spark: SparkSession, d: str) -> DataFrame:
+    """The nine core measures of every single log row."""
     return kpi.row_kpis(I.log(spark, d), CORE)
 
 
 def kpi_row_measures_sql(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures of every single log row under the SQL rule set."""
     return kpi.row_kpis(I.log(spark, d), SQL)
 
 
 # Streams ------------------------------------------------------------------------------
 
 def report_kpis_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The region report kept current while the log is read as a stream."""
     run = run_folder(spark, "report_kpis_stream")
     return streams.region_kpis_stream(spark, table_path(d, ADLOG), f"{run}/table", f"{run}/checkpoint")
 
 
 def report_hourly_kpis_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The nine measures per event-time hour from the log read as a stream."""
     run = run_folder(spark, "report_hourly_kpis_stream")
     return streams.hourly_kpis_stream(spark, table_path(d, ADLOG), f"{run}/table", f"{run}/checkpoint")
 
 
 def profile_stream_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Daily (user, day, tag, weight) profiles merged batch by batch from the log as a stream."""
     run = run_folder(spark, "profile_stream_upsert")
     return streams.profile_stream(spark, table_path(d, ADLOG), f"{run}/table", f"{run}/checkpoint",
                                   I.app_dict(spark, d), I.stopwords(spark, d), I.geo_cache(spark, d))
@@ -128,79 +145,97 @@ def _rule_counts(spark: SparkSession, d: str, rules, **side) -> DataFrame:
 
 
 def tag_ad_slot_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the slot type (LC) and slot name (LN) tags."""
     return _rule_counts(spark, d, [R.SLOT_TYPE, R.SLOT_NAME])
 
 
 def tag_channel_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the ad channel (CN) tags."""
     return _rule_counts(spark, d, [R.CHANNEL])
 
 
 def tag_app_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the app (APP) tags, names filled from the dictionary."""
     return _rule_counts(spark, d, [R.APP], app_dict=I.app_dict(spark, d))
 
 
 def tag_keyword_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the keyword (K) tags after length and stop-word filtering."""
     return tagging.keyword_counts(I.log(spark, d), I.stopwords(spark, d))
 
 
 def tag_device_os_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the platform (D0001000n) tags."""
     return _rule_counts(spark, d, [R.CLIENT])
 
 
 def tag_device_network_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the network (D0002000n) tags."""
     return _rule_counts(spark, d, [R.NETWORK])
 
 
 def tag_device_carrier_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the carrier (D0003000n) tags."""
     return _rule_counts(spark, d, [R.CARRIER])
 
 
 def tag_location_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of the province (ZP) and city (ZC) tags."""
     return _rule_counts(spark, d, [R.LOCATION])
 
 
 def business_area_tags(spark: SparkSession, d: str) -> DataFrame:
+    """Emissions of business-area tags of in-box points, looked up per geohash cell."""
     return geo.area_tag_counts(I.log(spark, d), I.geo_cache(spark, d))
 
 
 def log_row_tags(spark: SparkSession, d: str) -> DataFrame:
+    """Every log row's tags in rule order."""
     return tagging.row_tags(I.log(spark, d), I.app_dict(spark, d), I.stopwords(spark, d),
                             I.geo_cache(spark, d))
 
 
 def keyword_top_tags(spark: SparkSession, d: str) -> DataFrame:
+    """The 100 keyword tags with most emissions, ranked."""
     return tagging.top_keywords(I.log(spark, d), I.stopwords(spark, d))
 
 
 def keyword_heavy_hitters_approx(spark: SparkSession, d: str) -> DataFrame:
+    """Keyword tags with at least 0.1% of all keyword emissions."""
     return tagging.keyword_heavy_hitters(I.log(spark, d), I.stopwords(spark, d))
 
 
 # Users and profiles -------------------------------------------------------------------
 
 def user_primary_id(spark: SparkSession, d: str) -> DataFrame:
+    """Each row's primary user key: its first non-blank device id, prefixed."""
     return I.log(spark, d).select("sessionid", primary_user_id().alias("user_key"))
 
 
 def user_all_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Each row's prefixed device ids in priority order."""
     return I.log(spark, d).select("sessionid", all_user_ids().alias("ids"))
 
 
 def user_id_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Rows in total, rows passing the loose id filter and rows with a usable id."""
     return stats.id_coverage(I.log(spark, d))
 
 
 def profile_user_tags(spark: SparkSession, d: str) -> DataFrame:
+    """Weighted tag profile per primary user key, all rules applied."""
     return tagging.user_tag_weights(I.log(spark, d), I.app_dict(spark, d), I.stopwords(spark, d),
                                     I.geo_cache(spark, d))
 
 
 def profile_from_stored_dict(spark: SparkSession, d: str) -> DataFrame:
+    """User profiles without business areas, app names from the published registry."""
     registry = I.app_registry(spark, d).select("appid", "appname")
     return tagging.user_tag_weights(I.log(spark, d), registry, I.stopwords(spark, d))
 
 
 def profile_tag_strings(spark: SparkSession, d: str) -> DataFrame:
+    """Each user's profile as the stored text 'tag,weight,tag,weight'."""
     return profiles.tag_strings(profile_user_tags(spark, d))
 
 
@@ -211,16 +246,19 @@ def user_segment_clusters(spark: SparkSession, d: str, k: int = segments.DEFAULT
 
 def profile_history_rollup(spark: SparkSession, d: str, first_day: str = ROLLUP_FIRST_DAY,
                            last_day: str = ROLLUP_LAST_DAY) -> DataFrame:
+    """Stored daily tag weights summed per user and tag over a range of days."""
     return profiles.history_rollup(I.history(spark, d), first_day, last_day)
 
 
 def profile_day_diff(spark: SparkSession, d: str, day_a: str = DIFF_DAY_A,
                      day_b: str = DIFF_DAY_B) -> DataFrame:
+    """Tags whose summed weight differs for a user between two stored days."""
     return profiles.day_diff(I.history(spark, d), day_a, day_b)
 
 
 def profile_daily_upsert(spark: SparkSession, d: str, day: str = UPSERT_DAY,
                          table: str | None = None) -> DataFrame:
+    """The stored profile table after writing today's profiles under ``day``."""
     run = run_folder(spark, "profile_daily_upsert")
     table = table or f"{run}/profiles"
     seed = I.history(spark, d).select("user_key", "day", "tags")
@@ -231,6 +269,7 @@ def profile_daily_upsert(spark: SparkSession, d: str, day: str = UPSERT_DAY,
 # Identity -----------------------------------------------------------------------------
 
 def identity_edges(spark: SparkSession, d: str) -> DataFrame:
+    """Links from each row's first device id to each of its ids."""
     return identity.identity_edges(I.log(spark, d))
 
 
@@ -240,30 +279,37 @@ def identity_vertices(spark: SparkSession, d: str) -> DataFrame:
 
 
 def identity_components(spark: SparkSession, d: str) -> DataFrame:
+    """Each device id with its person: the smallest id connected to it."""
     return identity.identity_components(I.log(spark, d))
 
 
 def profile_unified(spark: SparkSession, d: str) -> DataFrame:
+    """One tag profile per resolved person, each of their ids added at weight 0."""
     return identity.unified_profiles(I.log(spark, d), I.app_dict(spark, d), I.stopwords(spark, d))
 
 
 def profile_unified_preview(spark: SparkSession, d: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the unified profiles by (component, tag)."""
     return profile_unified(spark, d).orderBy("component", "tag").limit(n)
 
 
 def identity_numeric_keys(spark: SparkSession, d: str) -> DataFrame:
+    """The smallest 32-bit string hash among each person's ids."""
     return identity.numeric_keys(identity_components(spark, d))
 
 
 def identity_hot_ids(spark: SparkSession, d: str) -> DataFrame:
+    """The 50 ids on most rows with their distinct partner ids (placeholder detection)."""
     return identity.hot_ids(I.log(spark, d))
 
 
 def component_size_histogram(spark: SparkSession, d: str) -> DataFrame:
+    """How many persons have each number of device ids."""
     return identity.size_histogram(identity_components(spark, d))
 
 
 def identity_components_incremental(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
+    """Components maintained day by day, with each id's first day."""
     state = state or f"{run_folder(spark, 'identity_components_incremental')}/labels"
     return identity.incremental_components(I.log(spark, d), state)
 
@@ -271,24 +317,29 @@ def identity_components_incremental(spark: SparkSession, d: str, state: str | No
 # Person graph -------------------------------------------------------------------------
 
 def member_vertices(spark: SparkSession, d: str) -> DataFrame:
+    """Typed person vertices parsed from 'id name age' lines."""
     return I.members(spark, d)
 
 
 def member_components(spark: SparkSession, d: str) -> DataFrame:
+    """Each person id with the smallest id linked to it."""
     return members.member_components(I.members(spark, d), I.member_links(spark, d))
 
 
 def member_component_attrs(spark: SparkSession, d: str) -> DataFrame:
+    """Each parsed person row with its component, name and age."""
     v = I.members(spark, d)
     return members.component_attrs(v, members.member_components(v, I.member_links(spark, d)))
 
 
 def component_members(spark: SparkSession, d: str) -> DataFrame:
+    """The (name, age) list of the persons in each component."""
     return members.component_members(member_component_attrs(spark, d))
 
 
 def components_sql_export(spark: SparkSession, d: str, jdbc_url: str | None = None,
                           jdbc_table: str = "components", jdbc_properties: dict | None = None) -> DataFrame:
+    """Each component with its member list as JSON text; with ``jdbc_url`` also inserted into a SQL table."""
     rows = members.members_as_json(component_members(spark, d))
     if jdbc_url:
         sinks.insert_jdbc_batched(rows, jdbc_url, jdbc_table, properties=jdbc_properties)
@@ -298,10 +349,12 @@ def components_sql_export(spark: SparkSession, d: str, jdbc_url: str | None = No
 # Raw text and dictionaries ------------------------------------------------------------
 
 def scan_log_fields(spark: SparkSession, d: str) -> DataFrame:
+    """Every raw log line split into its comma-separated fields."""
     return _scan_fields(I.log_lines(spark, d))
 
 
 def etl_rejected_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Raw lines dropped by the conversion for having fewer than 85 fields."""
     return rejected_lines(I.log_lines(spark, d))
 
 
@@ -313,18 +366,22 @@ def etl_typed_log(spark: SparkSession, d: str, out: str | None = None) -> DataFr
 
 
 def log_duplicate_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Typed log rows occurring more than once, with their number of copies."""
     return stats.duplicate_rows(I.log(spark, d))
 
 
 def app_dict_parsed(spark: SparkSession, d: str) -> DataFrame:
+    """The app dictionary text parsed into one name per app id (last line wins)."""
     return I.app_dict(spark, d)
 
 
 def app_dict_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """App ids mapped to several names, with the winning name."""
     return _dict_conflicts(read_table(spark, d, APP_DICT_LINES))
 
 
 def stopword_set(spark: SparkSession, d: str) -> DataFrame:
+    """The distinct stop words."""
     return I.stopwords(spark, d)
 
 
@@ -341,14 +398,17 @@ def dict_publish_upsert(spark: SparkSession, d: str, store: str | None = None) -
 # Geo ----------------------------------------------------------------------------------
 
 def log_geo_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct in-box point with its geohash cell and row count."""
     return geo.geo_cells(I.log(spark, d))
 
 
 def geo_point_areas(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct in-box point with the cached areas of its cell."""
     return geo.point_areas(I.log(spark, d), I.geo_cache(spark, d))
 
 
 def geo_cache_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and cells of in-box points per cache status: hit, empty or miss."""
     return geo.cache_coverage(I.log(spark, d), I.geo_cache(spark, d))
 
 
@@ -363,31 +423,38 @@ def geo_cache_refresh(spark: SparkSession, d: str, store: str | None = None) ->
 
 
 def geocode_business_areas(spark: SparkSession, d: str) -> DataFrame:
+    """The business-area names of each geocoder answer (never null)."""
     return business_areas(I.responses(spark, d)).select("request_id", "areas")
 
 
 def geocode_response_status(spark: SparkSession, d: str) -> DataFrame:
+    """Geocoder answers per outcome: malformed, failed, no_regeocode, no_pois or ok."""
     return (response_status(I.responses(spark, d)).groupBy("outcome")
             .agg(F.count(F.lit(1)).alias("responses")))
 
 
 def poi_area_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Points of interest per business area, ascending by count."""
     return poi.area_counts(I.responses(spark, d))
 
 
 def poi_type_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Point-of-interest categories ('type:'+name), ascending by count."""
     return poi.type_counts(I.responses(spark, d))
 
 
 # Approximate statistics ---------------------------------------------------------------
 
 def region_unique_users_approx(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct users per province and city (sketch, exact for small groups)."""
     return stats.unique_users(I.log(spark, d), ["provincename", "cityname"])
 
 
 def app_unique_users_approx(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct users per app id (sketch, exact for small groups)."""
     return stats.unique_users(I.log(spark, d), ["appid"])
 
 
 def winprice_quantiles_approx(spark: SparkSession, d: str) -> DataFrame:
+    """Count, median, 90th and 99th percentile of winning prices per ad platform."""
     return stats.winprice_quantiles(I.log(spark, d))
