@@ -107,3 +107,21 @@ def test_report_lines_match_the_rows_they_render(spark):
     expected = sorted(f"({r.provincename},{r.cityname})," + ",".join(jvm_double_text(float(r[m])) for m in MEASURE_NAMES)
                       for r in rows)
     assert sorted(r.line for r in jobs.report_region_lines(spark, d).collect()) == expected
+
+
+def test_formatter_loads_where_the_package_is_not_installed(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from adlens.functions.formatting import jvm_double_text
+    blob = tmp_path / "fmt.pkl"
+    blob.write_bytes(cloudpickle.dumps(jvm_double_text))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    code = "import pickle,sys; f=pickle.load(open(sys.argv[1],'rb')); print(f(1e7))"
+    out = subprocess.run([sys.executable, "-c", code, str(blob)], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=120)
+    assert out.returncode == 0, out.stderr
+    assert out.stdout.strip() == "1.0E7"
