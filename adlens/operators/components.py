@@ -66,7 +66,7 @@ def _materialize(e: DataFrame, path: str) -> DataFrame:
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          src: str = "src", dst: str = "dst", vertex: str = "id",
-                         max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = DEFAULT_MAX_ROUNDS, write_labels: bool = True) -> DataFrame:
     """Label every vertex with the smallest vertex reachable from it, itself included.
 
     ``edges`` holds undirected links ``src``-``dst`` (repeats, reversed pairs and
@@ -74,7 +74,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     Returns ``(id, component)`` with one row per distinct vertex, read from a
     table written in the run folder, so later joins reuse the labels instead of
     recomputing them. Raises :class:`RoundLimitExceeded` rather than returning
-    partial labels.
+    partial labels. A caller that writes the labels itself right away can pass
+    ``write_labels=False`` to get the labelling plan instead.
     """
     spark = edges.sparkSession
     work = run_folder(spark, "components")
@@ -95,5 +96,5 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
             labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
             result = (ids.join(labels, "id", "left")
                       .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
-            return _materialize(result, f"{work}/labels")
+            return _materialize(result, f"{work}/labels") if write_labels else result
     raise RoundLimitExceeded(f"connected components did not converge in {max_rounds} rounds")

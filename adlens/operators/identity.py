@@ -135,7 +135,7 @@ def incremental_components(log: DataFrame, state_root: str,
         rows = with_batch.where(F.col("_batch").eqNullSafe(F.lit(label)))
         new_edges = identity_edges(rows)
         if state is None:
-            result = (connected_components(new_edges, max_rounds=max_rounds)
+            result = (connected_components(new_edges, max_rounds=max_rounds, write_labels=False)
                       .withColumn("first_batch", F.lit(label).cast("string")))
         else:
             # Only components reached by the batch's links can change; they are
@@ -145,7 +145,7 @@ def incremental_components(log: DataFrame, state_root: str,
             touched = state.join(touched_ids, "id", "left_semi").select("component").distinct()
             affected = state.join(touched, "component", "left_semi")
             edges = new_edges.unionByName(affected.select(F.col("id").alias("src"), F.col("component").alias("dst")))
-            solved = connected_components(edges, max_rounds=max_rounds)
+            solved = connected_components(edges, max_rounds=max_rounds, write_labels=False)
             known = affected.select("id", "first_batch", F.lit(True).alias("_known"))
             redone = (solved.join(known, "id", "left")
                       .select("id", "component",
