@@ -51,7 +51,8 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 counts += _bucket_counts(held)
                 held = []
         counts += _bucket_counts(held)
-    for k, block in enumerate(np.split(counts, BLOCKS)):
+    # One byte a counter: 255 in a single task already marks a shingle as frequent.
+    for k, block in enumerate(np.split(np.minimum(counts, 255).astype(np.uint8), BLOCKS)):
         yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "counts": [block.tobytes()]})
 
 
@@ -66,7 +67,7 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[k] = total.get(k, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.uint64)
+            total[k] = total.get(k, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.uint64)
     for k, counts in total.items():
         yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "counts": [counts.tobytes()]})
 
@@ -158,13 +159,9 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (query, member, n) that reach the threshold, as links (src, dst)."""
     parts = pairs.groupBy("query").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
     members = (pairs.select("query", F.col("member").alias("set_id")).join(parts, "query")
-               .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
-               .join(sets, "set_id").select("query", "part", F.lit(False).alias("asks"), "set_id", "shingles"))
-    queries = (parts.withColumnRenamed("query", "set_id").join(sets, "set_id")
-               .select(F.col("set_id").alias("query"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                       F.lit(True).alias("asks"), "set_id", "shingles"))
-    used = members.select("query", "part").distinct()
-    return (members.unionByName(queries.join(used, ["query", "part"], "left_semi"))
+               .select("query", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "set_id", F.lit(False).alias("asks")))
+    queries = members.select("query", "part", F.col("query").alias("set_id"), F.lit(True).alias("asks")).distinct()
+    return (members.unionByName(queries).join(sets, "set_id")
             .groupBy("query", "part").applyInArrow(_compare, "src long, dst long"))
 
 
@@ -182,26 +179,28 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     summary = tables.stored(shingle_summary(docs, doc_id, text, levels), "shingle_summary")
 
     entries = summary.select("set_id", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
-    masks = [int(x) for x in np.random.default_rng(7).integers(1 << 62, size=LEADERS)]
-    firsts = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in masks]
-    held = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"),
-                                           F.array(*firsts).alias("leaders"))
-            .where("a < b").select("shingle", F.array_distinct("leaders").alias("leaders")))
-    shared = tables.stored(entries.join(held, "shingle").groupBy("shingle", "set_id", "n")
-                           .agg(F.first("leaders").alias("leaders")), "shared_shingles")
-
+    several = entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
+    shared = tables.stored(entries.join(several.select("shingle"), "shingle", "left_semi").distinct(), "shared_shingles")
     ids = shared.select("set_id").distinct()
-    chosen = (summary.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("chosen"))
-              .withColumnRenamed("chosen", "doc_id"))
     ordered = F.arrow_udf(lambda column: _lists([_ordered(x, levels.value) for x in texts.shingle_sets(column)]),
                           "array<long>").asNondeterministic()
-    sets = tables.stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(chosen, "doc_id")
-                         .select("set_id", ordered("text").alias("shingles")), "shared_sets")
 
-    led = (shared.select("set_id", "n", F.explode("leaders").alias("leader")).where("set_id <> leader")
-           .groupBy("set_id", "n", "leader").count().where(F.col("count") * LEADER_SHARE > F.col("n"))
-           .select(F.col("leader").alias("query"), F.col("set_id").alias("member"), "n"))
-    links = tables.stored(verified(led, sets), "links_to_leaders")
+    def links_among(pairs: DataFrame) -> DataFrame:
+        pairs = tables.stored(pairs, "set_pairs")
+        wanted = pairs.select(F.explode(F.array("query", "member")).alias("set_id")).distinct()
+        chosen = tables.stored(summary.join(wanted, "set_id", "left_semi").groupBy("set_id")
+                               .agg(F.min("doc_id").alias("doc_id")), "chosen_documents")
+        found = tables.rows_of(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), chosen, "doc_id")
+        sets = tables.stored(found.select("set_id", ordered("text").alias("shingles")), "shingle_sets")
+        return tables.stored(verified(pairs, sets), "set_links")
+
+    masks = [int(x) for x in np.random.default_rng(7).integers(1 << 62, size=LEADERS)]
+    firsts = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in masks]
+    leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*firsts)).alias("leaders"))
+    links = links_among(shared.join(leaders, "shingle").select("set_id", "n", F.explode("leaders").alias("leader"))
+                        .where("set_id <> leader").groupBy("set_id", "n", "leader").count()
+                        .where(F.col("count") * LEADER_SHARE > F.col("n"))
+                        .select(F.col("leader").alias("query"), F.col("set_id").alias("member"), "n"))
     joined = connected_components(links, ids, vertex="set_id").withColumnRenamed("id", "set_id")
 
     ends = (summary.where("n > 0").select("set_id", F.element_at("prefix", -1).alias("end"))
@@ -213,12 +212,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     other = apart.select("shingle", *[F.col(c).alias(f"{c}_") for c in apart.columns[1:]])
     # Shingles beyond the leading part of the set whose part ends first are all that a
     # pair can share besides what was counted.
-    pairs = (apart.join(other, "shingle")
-             .where("component <> component_ and (n < n_ or n = n_ and set_id < set_id_) and 4 * n >= 3 * n_")
-             .groupBy(F.col("set_id_").alias("query"), F.col("set_id").alias("member"), "n", "n_",
-                      F.expr("if(end <= end_, rest, rest_)").alias("rest")).count()
-             .where("7 * (count + rest) >= 3 * (n + n_)").select("query", "member", "n"))
-    more = tables.stored(verified(pairs, sets), "links_across")
+    more = links_among(apart.join(other, "shingle")
+                       .where("component <> component_ and (n < n_ or n = n_ and set_id < set_id_) and 4 * n >= 3 * n_")
+                       .groupBy(F.col("set_id_").alias("query"), F.col("set_id").alias("member"), "n", "n_",
+                                F.expr("if(end <= end_, rest, rest_)").alias("rest")).count()
+                       .where("7 * (count + rest) >= 3 * (n + n_)").select("query", "member", "n"))
 
     final = connected_components(links.unionByName(more), ids, vertex="set_id").withColumnRenamed("id", "set_id")
     classes = (summary.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from adlens.session import run_folder
 
+# The most ids (of some 16 bytes each) that are sent to every executor.
+BROADCAST_IDS = 500_000
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -26,10 +29,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Later steps read the files, so a lost executor never repeats the work before them.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``df`` joined with ``ids`` on ``key``. Few ids are sent to the wide rows; many meet them in a shuffle."""
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if few else ids, key)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model is fitted on."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
