@@ -119,6 +119,7 @@ def fitted(docs: DataFrame, labels: DataFrame, label: str = "quality", fit_docs:
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", label)
     model = (sample.repartition(1).sortWithinPartitions("doc_id").select("text", label)
              .mapInArrow(fit, "scale binary, weights binary, a double, b double").first())
+    model = model or next(fit(iter([]))).to_pylist()[0]  # nothing to learn from: every score is 0.5
     sent = docs.sparkSession.sparkContext.broadcast(
         tuple(np.frombuffer(model[k], np.float32).astype(np.float64) for k in ("scale", "weights")))
     a, b = model["a"], model["b"]
