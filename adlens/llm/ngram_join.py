@@ -8,9 +8,10 @@ their union. The steps:
 2. Linked sets must share a shingle among the first quarter of each set, so only that
    part is shuffled, and shingles that a single set holds drop out at once.
 3. Every set is first compared with a few leaders it shares many of those shingles with.
-   This joins large groups of near copies with a few comparisons per set. Pairs that are
-   still apart afterwards, and may yet link, are compared next.
-4. Comparisons run per query set against a prefix tree of the other sets in that order.
+   This joins large groups of near copies with a few comparisons per set. A set that may
+   yet link into another component then asks that component as a whole; the smaller
+   component asks the larger one, so no pairs are listed within a group.
+4. Comparisons run a query set against a prefix tree of other sets in that order.
    Sets that begin alike share the work on their common part, and a branch ends when
    even a full match of what remains could not reach the threshold.
 
@@ -32,8 +33,9 @@ from adlens.operators.components import connected_components
 # The counting table: this many counters, whatever the size of the corpus.
 SKETCH_BITS = 22
 BLOCKS = 64
-# Members of one query set are compared in parts of about this many shingles.
+# A prefix tree holds sets of about this many shingles in all, and this many queries walk it in one task.
 PART_SHINGLES = 1 << 20
+PART_QUERIES = 256
 # For each shared shingle, up to this many of the sets that hold it are leaders: the first
 # ones in as many different orders. A set is compared with a leader at once if it meets
 # it in over 1/LEADER_SHARE of its shingles; all other pairs are considered afterwards.
@@ -73,14 +75,19 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequency_levels(docs: DataFrame, text: str) -> np.ndarray:
-    """For each counter, 0 or how many doublings its shingles lie above the average; at most 7."""
+    """For each counter, 0 or how far it stands out from what chance puts into one, in doublings; at most 7.
+
+    Counters differ by chance by about the root of their usual value, so a shingle shows
+    once it is in a few times that many documents.
+    """
     kind = "block int, counts binary"
     rows = (docs.select(text).mapInArrow(_count_shingles, kind).repartition(BLOCKS, "block")
             .mapInArrow(_add_blocks, kind).collect())
     counts = np.zeros((BLOCKS, (1 << SKETCH_BITS) // BLOCKS))
     for row in rows:
         counts[row["block"]] += np.frombuffer(row["counts"], np.uint64)
-    return np.minimum(np.log2(1 + counts.ravel() / (2 * counts.mean() + 8)), 7).astype(np.uint8)
+    usual = np.median(counts)
+    return np.minimum(np.log2(1 + np.maximum(counts.ravel() - usual, 0) / (3 * np.sqrt(usual) + 2)), 7).astype(np.uint8)
 
 
 def _ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -115,16 +122,14 @@ def shingle_summary(docs: DataFrame, doc_id: str, text: str, levels) -> DataFram
 def matches(query: np.ndarray, members: list[np.ndarray]) -> list[int]:
     """Indices of the members whose Jaccard similarity with ``query`` is at least 0.75.
 
-    The members are walked in the order of a depth-first search of their prefix tree:
-    each starts where it leaves the path of the one before. ``overlap[j]`` is the number
+    The members are sorted, which is the order of a depth-first search of their prefix
+    tree: each starts where it leaves the path of the one before. ``overlap[j]`` is the number
     of shared shingles after the first j of the current path.
     """
-    order = sorted(range(len(members)), key=lambda k: members[k].astype(">i8").tobytes())
     found, size, longest = [], len(query), max(map(len, members), default=0)
     overlap = np.zeros(longest + 1, np.int64)
     before, alive = np.zeros(0, np.int64), longest
-    for k in order:
-        own = members[k]
+    for k, own in enumerate(members):
         shared = min(len(before), len(own))
         differs = np.flatnonzero(before[:shared] != own[:shared])
         start = int(differs[0]) if len(differs) else shared
@@ -148,21 +153,26 @@ def matches(query: np.ndarray, members: list[np.ndarray]) -> list[int]:
 
 def _compare(group: pa.Table) -> pa.Table:
     sets = [np.asarray(x.values) for x in group["shingles"].combine_chunks()]
-    ids, asks = group["set_id"].to_pylist(), group["asks"].to_pylist()
-    query = asks.index(True)
-    rest = [k for k, x in enumerate(asks) if not x]
-    found = [ids[rest[k]] for k in matches(sets[query], [sets[k] for k in rest])]
-    return pa.table({"src": pa.array([ids[query]] * len(found), pa.int64()), "dst": pa.array(found, pa.int64())})
-
-
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (query, member, n) that reach the threshold, as links (src, dst)."""
-    parts = pairs.groupBy("query").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
-    members = (pairs.select("query", F.col("member").alias("set_id")).join(parts, "query")
-               .select("query", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "set_id", F.lit(False).alias("asks")))
-    queries = members.select("query", "part", F.col("query").alias("set_id"), F.lit(True).alias("asks")).distinct()
-    return (members.unionByName(queries).join(sets, "set_id")
-            .groupBy("query", "part").applyInArrow(_compare, "src long, dst long"))
+    ids, asks = np.asarray(group["set_id"]), np.asarray(group["asks"])
+    rest = np.flatnonzero(~asks)
+    rest = rest[sorted(range(len(rest)), key=lambda k: sets[rest[k]].astype(">i8").tobytes())]
+    members, src, dst = [sets[k] for k in rest], [], []
+    for k in np.flatnonzero(asks):
+        found = matches(sets[k], members)
+        src += [ids[k]] * len(found)
+        dst += ids[rest[found]].tolist() if found else []
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
+def verified(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (src, dst) between the queries (tree, set_id) and the members (tree, set_id, n) of the same tree."""
+    share = lambda by: F.pmod(F.xxhash64("set_id"), by).cast("int")
+    parts = (members.groupBy("tree").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
+             .join(queries.groupBy("tree").agg(F.ceil(F.count(F.lit(1)) / PART_QUERIES).cast("int").alias("turns")), "tree"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    rows = (members.join(parts, "tree").select("tree", share(F.col("parts")).alias("part"), every("turns").alias("turn"), "set_id", F.lit(False).alias("asks"))
+            .unionByName(queries.join(parts, "tree").select("tree", every("parts").alias("part"), share(F.col("turns")).alias("turn"), "set_id", F.lit(True).alias("asks"))))
+    return rows.join(sets, "set_id").groupBy("tree", "part", "turn").applyInArrow(_compare, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,38 +195,48 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ordered = F.arrow_udf(lambda column: _lists([_ordered(x, levels.value) for x in texts.shingle_sets(column)]),
                           "array<long>").asNondeterministic()
 
-    def links_among(pairs: DataFrame) -> DataFrame:
-        pairs = tables.stored(pairs, "set_pairs")
-        wanted = pairs.select(F.explode(F.array("query", "member")).alias("set_id")).distinct()
+    def links_among(queries: DataFrame, members: DataFrame) -> DataFrame:
+        queries, members = tables.stored(queries, "tree_queries"), tables.stored(members, "tree_members")
+        wanted = queries.select("set_id").unionByName(members.select("set_id")).distinct()
         chosen = tables.stored(summary.join(wanted, "set_id", "left_semi").groupBy("set_id")
                                .agg(F.min("doc_id").alias("doc_id")), "chosen_documents")
         found = tables.rows_of(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), chosen, "doc_id")
         sets = tables.stored(found.select("set_id", ordered("text").alias("shingles")), "shingle_sets")
-        return tables.stored(verified(pairs, sets), "set_links")
+        return tables.stored(verified(queries, members, sets), "set_links")
 
     masks = [int(x) for x in np.random.default_rng(7).integers(1 << 62, size=LEADERS)]
     firsts = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in masks]
     leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*firsts)).alias("leaders"))
-    links = links_among(shared.join(leaders, "shingle").select("set_id", "n", F.explode("leaders").alias("leader"))
-                        .where("set_id <> leader").groupBy("set_id", "n", "leader").count()
-                        .where(F.col("count") * LEADER_SHARE > F.col("n"))
-                        .select(F.col("leader").alias("query"), F.col("set_id").alias("member"), "n"))
+    led = (shared.join(leaders, "shingle").select("set_id", "n", F.explode("leaders").alias("tree"))
+           .where("set_id <> tree").groupBy("set_id", "n", "tree").count()
+           .where(F.col("count") * LEADER_SHARE > F.col("n")).drop("count"))
+    links = links_among(led.select("tree", F.col("tree").alias("set_id")).distinct(), led)
     joined = connected_components(links, ids, vertex="set_id").withColumnRenamed("id", "set_id")
 
-    ends = (summary.where("n > 0").select("set_id", F.element_at("prefix", -1).alias("end"))
-            .groupBy("set_id").agg(F.first("end").alias("end")))
-    apart = (shared.join(joined.join(ends, "set_id"), "set_id")
-             .select("shingle", "set_id", "n", "end", F.expr("(3 * n + 3) div 4 - 1").alias("rest"), "component"))
+    ends = (summary.where("n > 0").select("set_id", "n", F.element_at("prefix", -1).alias("end"))
+            .groupBy("set_id", "n").agg(F.first("end").alias("end")))
+    placed = tables.stored(joined.join(ends, "set_id"), "placed_sets")
+    groups = placed.groupBy("component").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"),
+        F.min("end").alias("first_end"), F.max("end").alias("last_end"))
+    apart = shared.join(placed.select("set_id", "component"), "set_id").select("shingle", "set_id", "component")
     mixed = apart.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    apart = tables.stored(apart.join(mixed.select("shingle"), "shingle", "left_semi"), "shingles_across")
-    other = apart.select("shingle", *[F.col(c).alias(f"{c}_") for c in apart.columns[1:]])
-    # Shingles beyond the leading part of the set whose part ends first are all that a
-    # pair can share besides what was counted.
-    more = links_among(apart.join(other, "shingle")
-                       .where("component <> component_ and (n < n_ or n = n_ and set_id < set_id_) and 4 * n >= 3 * n_")
-                       .groupBy(F.col("set_id_").alias("query"), F.col("set_id").alias("member"), "n", "n_",
-                                F.expr("if(end <= end_, rest, rest_)").alias("rest")).count()
-                       .where("7 * (count + rest) >= 3 * (n + n_)").select("query", "member", "n"))
+    apart = tables.stored(apart.join(mixed.select("shingle"), "shingle", "left_semi")
+                          .join(groups.select("component", "sets"), "component"), "shingles_across")
+    held_by = apart.select("shingle", F.col("component").alias("tree"), F.col("sets").alias("larger")).distinct()
+    meets = (apart.join(held_by, "shingle").where("sets < larger or sets = larger and component < tree")
+             .groupBy("set_id", "tree").count())
+    # What the two sets of a link share is among the shingles counted here and those beyond
+    # the leading part of the set whose part ends first. Sizes are at most a quarter apart.
+    asking = (meets.join(placed.select("set_id", "n", "end"), "set_id").join(groups.withColumnRenamed("component", "tree"), "tree")
+              .where("4 * most >= 3 * n and 3 * least <= 4 * n")
+              .where("""end <= last_end and 7 * (count + (3 * n + 3) div 4 - 1) >= 3 * n + 3 * greatest(least, 0.75 * n)
+                        or first_end <= end and 7 * count >= 3 * n - 2.25 * least(most, n / 0.75)""")
+              .select("tree", "set_id"))
+    asking = tables.stored(asking, "asking_sets")
+    asked = (placed.withColumnRenamed("component", "tree").join(asking.select("tree").distinct(), "tree", "left_semi")
+             .select("tree", "set_id", "n"))
+    more = links_among(asking, asked)
 
     final = connected_components(links.unionByName(more), ids, vertex="set_id").withColumnRenamed("id", "set_id")
     classes = (summary.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))

@@ -45,6 +45,7 @@ def test_tree_walk_finds_the_same_members_as_set_comparison():
         query = np.unique(draw.integers(60, size=40))
         members = [np.unique(np.concatenate([draw.permutation(query)[:draw.integers(1, len(query) + 1)],
                                              draw.integers(60, size=draw.integers(6))])) for _ in range(12)]
+        members.sort(key=lambda m: m.tolist())
         expected = {k for k, m in enumerate(members)
                     if 100 * len(np.intersect1d(m, query)) >= 75 * len(np.union1d(m, query))}
         assert set(ngram_join.matches(query, members)) == expected
