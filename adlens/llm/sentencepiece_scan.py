@@ -11,7 +11,7 @@ Scores are whole numbers, so sums do not depend on where a text is cut.
 
 Two neighbouring characters that no piece holds side by side always end up in different
 pieces. The stretches between such places (mostly words) are encoded alone, and each
-distinct one once per task.
+distinct one once per worker process.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16
 UNIT = 1 << 20  # scores are held in this fraction of a natural logarithm
 NEVER = -(1 << 60)
-CACHED = 1 << 19  # distinct stretches a task remembers
+CACHED = 1 << 19  # distinct stretches a worker remembers
 PAIR_BITS = 22
 
 
@@ -44,7 +44,7 @@ class Vocabulary(NamedTuple):
     byte_ids: list[int]
     byte_score: int
     longest: int
-    spelled: dict[int, bytes]
+    spelled: list[bytes]
 
 
 def load_vocabulary(path: str, by_rank: bool = True) -> Vocabulary:
@@ -64,9 +64,10 @@ def load_vocabulary(path: str, by_rank: bool = True) -> Vocabulary:
     single = {int(model.id_to_piece(k)[3:5], 16): k for k in range(model.get_piece_size()) if model.is_byte(k)}
     if len(single) != 256:
         raise ValueError("the model has no byte pieces, so it cannot spell every text")
+    spelled = {k: t.encode() for k, t in text.items()} | {k: bytes([b]) for b, k in single.items()}
     return Vocabulary({t: k for k, t in text.items()}, scores, [single[b] for b in range(256)],
                       min(scores.values()) - 10 * UNIT, max(map(len, scores)),
-                      {k: t.encode() for k, t in text.items()} | {k: bytes([b]) for b, k in single.items()})
+                      [spelled.get(k, b"") for k in range(model.get_piece_size())])
 
 
 def _hashed_pairs(text: str) -> np.ndarray:
@@ -75,11 +76,11 @@ def _hashed_pairs(text: str) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts, or chunks of texts, with one vocabulary."""
+    """Encodes texts, or chunks of texts, with one vocabulary. Ids are held as 32-bit numbers in bytes."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        self.known: dict[str, tuple[list[int], int]] = {}
+        self.known: dict[str, bytes] = {}
         self.side_by_side = np.zeros(1 << PAIR_BITS, bool)  # a false hit only makes a stretch longer
         self.reach: dict[str, int] = {}  # the longest piece by its first two characters
         for piece in vocabulary.ids:
@@ -106,7 +107,7 @@ class Encoder:
                     best[to], back[to] = so_far + score, at
         return best, back
 
-    def spelled(self, text: str, back: list[int], start: int, end: int) -> list[int]:
+    def spelled(self, text: str, back: list[int], start: int, end: int) -> bytes:
         """The ids on the best way from ``start`` to ``end``."""
         out: list[int] = []
         while end > start:
@@ -116,14 +117,13 @@ class Encoder:
             else:
                 out += [self.v.byte_ids[b] for b in reversed(piece.encode())]
             end = back[end]
-        return out[::-1]
+        return np.array(out[::-1], np.int32).tobytes()
 
-    def stretch(self, text: str) -> tuple[list[int], int]:
-        """Ids and score of a stretch that no piece leaves."""
+    def stretch(self, text: str) -> bytes:
+        """The ids of a stretch that no piece leaves."""
         found = self.known.get(text)
         if found is None:
-            best, back = self.best(text, 0, len(text))
-            found = self.spelled(text, back, 0, len(text)), best[-1]
+            found = self.spelled(text, self.best(text, 0, len(text))[1], 0, len(text))
             if len(text) < 64:
                 if len(self.known) >= CACHED:
                     self.known.clear()
@@ -136,12 +136,15 @@ class Encoder:
         return [at for at in found if at <= size]
 
     def matrix(self, text: str, size: int) -> np.ndarray:
-        """The chunk's transfer matrix. ``text``: its ``size`` characters and those a last piece can cover."""
+        """The chunk's transfer matrix. ``text``: its ``size`` characters and those a last piece can cover.
+
+        What lies between the first and the last place that no piece crosses is part of
+        every way through the chunk. Its score is left out, as it cannot change a choice.
+        """
         reach = self.v.longest
         out = np.full((reach, reach), NEVER)
         breaks = self.breaks(text, size)
         first, last = (breaks[0], breaks[-1]) if breaks else (size, size)
-        middle = sum(self.stretch(text[a:b])[1] for a, b in zip(breaks, breaks[1:]))
         right = self.best(text, last, size)[0] if breaks else None
         for a in range(min(reach, len(text) + 1)):
             if a >= size:
@@ -152,22 +155,21 @@ class Encoder:
             elif a <= first:
                 own = np.array(right[size:size + reach])
                 head = self.best(text[:first], a, first)[0][first]
-                out[a, :len(own)] = np.where(own == NEVER, NEVER, own + head + middle)
+                out[a, :len(own)] = np.where(own == NEVER, NEVER, own + head)
         return out
 
-    def chunk(self, text: str, size: int, enter: int, leave: int) -> list[int]:
+    def chunk(self, text: str, size: int, enter: int, leave: int) -> bytes:
         """Ids of the pieces that begin in the chunk, given the reach at both of its borders."""
         if enter >= size:
-            return []
+            return b""
         breaks = [at for at in self.breaks(text, size) if at >= enter]
         if not breaks:
             return self.spelled(text, self.best(text, enter, size)[1], enter, size + leave)
-        out = list(self.stretch(text[enter:breaks[0]])[0]) if enter < breaks[0] else []
-        for a, b in zip(breaks, breaks[1:]):
-            out += self.stretch(text[a:b])[0]
+        places = breaks if enter == breaks[0] else [enter, *breaks]
+        out = [self.stretch(text[a:b]) for a, b in zip(places, places[1:])]
         if size + leave > breaks[-1]:
-            out += self.spelled(text, self.best(text, breaks[-1], size)[1], breaks[-1], size + leave)
-        return out
+            out.append(self.spelled(text, self.best(text, breaks[-1], size)[1], breaks[-1], size + leave))
+        return b"".join(out)
 
 
 def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -186,8 +188,10 @@ def border_reaches(matrices: list[np.ndarray]) -> list[int]:
     return reaches[::-1]
 
 
-def _id_lists(rows: list[list[int] | None]) -> pa.Array:
-    return pa.array(rows, pa.list_(pa.int32()))
+def _id_lists(rows: list[bytes | None]) -> pa.Array:
+    ends = np.cumsum([0, *(len(r or b"") // 4 for r in rows)]).astype(np.int32)
+    offsets = pa.array(ends, mask=np.array([*(r is None for r in rows), False]))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join([r or b"" for r in rows]), np.int32)))
 
 
 def _borders(group: pa.Table) -> pa.Table:
@@ -198,13 +202,14 @@ def _borders(group: pa.Table) -> pa.Table:
                      "leave": pa.array(reaches[1:], pa.int32())})
 
 
-def decoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """A function from a column of ids to the text they spell."""
+    sent = spark.sparkContext.broadcast(vocabulary)
 
     def decode(column: pa.Array) -> pa.Array:
-        spelled = vocabulary.spelled
-        return pa.array([None if ids is None else b"".join([spelled[k] for k in ids])[1:].decode("utf-8", "replace")
-                         for ids in column.to_pylist()], pa.string())
+        spelled = sent.value.spelled
+        return pa.array([b"".join([spelled[k] for k in np.asarray(ids.values).tolist()])[1:].decode("utf-8", "replace")
+                         if ids.is_valid else None for ids in column], pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()
 
@@ -216,25 +221,18 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text: str
     An empty text has no ids, a null text has null. Characters without a piece are spelled
     in bytes, so decoding gives back every text exactly. Repeated rows stay repeated.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    made: list[Encoder] = []  # one per task, so it remembers stretches from batch to batch
-
-    def one() -> Encoder:
-        if not made:
-            made.append(Encoder(sent.value))
-        return made[0]
+    # A worker process keeps the value it was sent, and with it the stretches it has seen.
+    sent = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def whole(column: pa.Array) -> pa.Array:
-        encoder = one()
-        return _id_lists([None if t is None else encoder.chunk(" " + t, len(t) + 1, 0, 0) if t else [] for t in column.to_pylist()])
+        encode = sent.value.chunk
+        return _id_lists([None if t is None else encode(" " + t, len(t) + 1, 0, 0) if t else b"" for t in column.to_pylist()])
 
     def matrix(column: pa.Array, sizes: pa.Array) -> pa.Array:
-        encoder = one()
-        return pa.array([encoder.matrix(t, n).tobytes() for t, n in zip(column.to_pylist(), sizes.to_pylist())], pa.binary())
+        return pa.array([sent.value.matrix(t, n).tobytes() for t, n in zip(column.to_pylist(), sizes.to_pylist())], pa.binary())
 
     def part(column: pa.Array, sizes: pa.Array, enter: pa.Array, leave: pa.Array) -> pa.Array:
-        encoder = one()
-        return _id_lists([encoder.chunk(*x) for x in zip(*(c.to_pylist() for c in (column, sizes, enter, leave)))])
+        return _id_lists([sent.value.chunk(*x) for x in zip(*(c.to_pylist() for c in (column, sizes, enter, leave)))])
 
     docs = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
     is_long = F.coalesce(F.length("text") >= chunk_chars, F.lit(False))
@@ -260,7 +258,7 @@ def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, exact) for every document; ``exact``: decoding gives back the text."""
     vocabulary = load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    back = decoder(vocabulary)(F.col("ids"))
+    back = decoder(docs.sparkSession, vocabulary)(F.col("ids"))
     return (encoded(docs, vocabulary, ["doc_id", "text_hash"])
             .select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids", (F.xxhash64(back) == F.col("text_hash")).alias("exact")))
 

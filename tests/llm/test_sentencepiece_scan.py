@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from adlens.llm import sentencepiece_scan as scan
@@ -39,7 +40,7 @@ def test_chunks_of_any_size_give_back_the_text_at_the_best_score(spark, vocabula
     texts += [" " * 90, "".join(draw.choice("ab \n漢é") for _ in range(400))]
     for chunk in (20, 333, 1 << 16):
         rows = scan.encoded(documents(spark, texts), vocabulary, ["doc_id"], chunk_chars=chunk)
-        back = rows.select("doc_id", "ids", scan.decoder(vocabulary)("ids").alias("back")).collect()
+        back = rows.select("doc_id", "ids", scan.decoder(spark, vocabulary)("ids").alias("back")).collect()
         assert {r.doc_id: r.back for r in back} == dict(enumerate(texts))
         for r in back:
             if texts[r.doc_id]:
@@ -61,7 +62,7 @@ def test_pieces_match_the_library_when_it_uses_the_same_scores(vocabulary, tmp_p
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     encoder = scan.Encoder(vocabulary)
     text = " ".join(words(5, 400))
-    assert encoder.chunk(" " + text, len(text) + 1, 0, 0) == library.encode(text)
+    assert np.frombuffer(encoder.chunk(" " + text, len(text) + 1, 0, 0), np.int32).tolist() == library.encode(text)
 
 
 def test_empty_table(spark, vocabulary):
