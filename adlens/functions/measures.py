@@ -4,10 +4,10 @@ Two rule sets exist. The core rules are the default; the SQL rules count raw and
 valid requests for any processnode of at least 1 or 2, and count wins and money
 without requiring the bid flag.
 
-Counts are 0/1 flags summed as bigint. Money is summed exactly: each price is
-taken as a decimal, scaled by 1/1000, summed as a decimal and only then turned
-into a double, so the result does not depend on the order of the rows. Null,
-NaN and infinite prices contribute nothing.
+Counts are 0/1 flags summed as bigint. Prices are summed as decimals, so the result
+does not depend on the order of the rows; what a decimal cannot hold of a price (all of
+a price of 10^10 or more, digits beyond the 18th after the point) is summed as a double
+beside them. Null, NaN and infinite prices contribute nothing.
 """
 
 from __future__ import annotations
@@ -74,10 +74,13 @@ def row_measures(rules: str = CORE) -> list[Column]:
     return out
 
 
-def _price_milli(price: str, cond: Column) -> Column:
-    # decimal(27,6) holds any log price exactly; times 0.001 stays exact at scale 9.
-    dec = F.col(price).try_cast("decimal(27,6)")
-    return F.when(cond & _finite(price), dec * F.lit(0.001).cast("decimal(3,3)"))
+def _price_sum(price: str, cond: Column) -> Column:
+    """The sum of all finite prices where ``cond`` holds, divided by 1000."""
+    counted = cond & _finite(price)
+    exact = F.when(F.abs(price) < 1e10, F.col(price).try_cast("decimal(28,18)"))
+    rest = F.col(price) - F.coalesce(exact.cast("double"), F.lit(0.0))
+    parts = [F.coalesce(F.sum(F.when(counted, x)).cast("double"), F.lit(0.0)) for x in (exact, rest)]
+    return (parts[0] + parts[1]) / 1000
 
 
 def measure_aggregates(rules: str = CORE) -> list[Column]:
@@ -86,8 +89,5 @@ def measure_aggregates(rules: str = CORE) -> list[Column]:
     out = [F.coalesce(F.sum(F.when(cond[n], F.lit(1)).otherwise(F.lit(0))), F.lit(0))
            .cast("bigint").alias(n) for n in COUNT_NAMES]
     for name, price in (("spend", "winprice"), ("cost", "adpayment")):
-        out.append(
-            F.coalesce(F.sum(_price_milli(price, cond["money"])).cast("double"), F.lit(0.0))
-            .alias(name)
-        )
+        out.append(_price_sum(price, cond["money"]).alias(name))
     return out

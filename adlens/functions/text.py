@@ -19,10 +19,6 @@ def not_blank(c: Column | str) -> Column:
     return F.coalesce(col_of(c).rlike(_NON_SPACE), F.lit(False))
 
 
-def is_blank(c: Column | str) -> Column:
-    return ~not_blank(c)
-
-
 def key_text(c: Column | str) -> Column:
     """A grouping key as exact text, with null read as the empty string."""
     return F.coalesce(col_of(c), F.lit(""))
@@ -63,17 +59,17 @@ def parse_coordinate(c: Column | str) -> Column:
 
 
 # Join keys given to rows that need no lookup start with this character, which no
-# real key holds, so they never match and spread over this many values.
+# real key holds, so they never match.
 NO_LOOKUP_PREFIX = "\u0000"
-NO_LOOKUP_SPREAD = 1024
 
 
-def lookup_key(key: Column, needed: Column, *spread_by: Column | str) -> Column:
-    """``key`` where a row needs the lookup, else a never-matching key spread by a hash.
+def lookup_key(key: Column, needed: Column) -> Column:
+    """``key`` where a row needs the lookup, else a never-matching key that spreads the rows.
 
     In a left join this keeps the same rows and matches, but rows that cannot or
     need not match (a null key, or a row whose value is already present) no longer
-    share one key, so they cannot pile into one partition of a shuffle join.
+    share one key, so they cannot pile into one partition of a shuffle join. They are
+    spread by the partition they were read in, which takes no further column.
     """
-    spread = F.pmod(F.xxhash64(*[col_of(c) for c in spread_by]), F.lit(NO_LOOKUP_SPREAD)).cast("string")
-    return F.when(needed & key.isNotNull(), key).otherwise(F.concat(F.lit(NO_LOOKUP_PREFIX), spread))
+    return F.when(needed & key.isNotNull(), key).otherwise(
+        F.concat(F.lit(NO_LOOKUP_PREFIX), F.spark_partition_id().cast("string")))

@@ -80,13 +80,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     spark = edges.sparkSession
     work = run_folder(spark, "components")
     s, d = F.col(src), F.col(dst)
-    e = (edges.where(s.isNotNull() & d.isNotNull() & (s != d))
-         .select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo")).distinct())
-    e = _materialize(e, f"{work}/round=0")
-    ids = edges.select(s.alias("id")).unionByName(edges.select(d.alias("id")))
+    # A vertex, and the known end of a link with a null end, count as links to themselves.
+    pairs = edges.select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo"))
     if vertices is not None:
-        ids = ids.unionByName(vertices.select(F.col(vertex).alias("id")))
-    ids = ids.where(F.col("id").isNotNull()).distinct()
+        pairs = pairs.unionByName(vertices.select(F.col(vertex).alias("hi"), F.col(vertex).alias("lo")))
+    pairs = _materialize(pairs.where(F.col("hi").isNotNull()).distinct(), f"{work}/round=0")
+    ids = pairs.select(F.col("hi").alias("id")).unionByName(pairs.select(F.col("lo").alias("id"))).distinct()
+    e = pairs.where(F.col("hi") != F.col("lo"))
 
     # The first check is skipped: the input edges are rarely stars, and if they are,
     # one round leaves them unchanged and the check after it stops the loop.

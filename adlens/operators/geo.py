@@ -78,10 +78,3 @@ def refresh_cache(log: DataFrame, geo_cache: DataFrame, responses: DataFrame) ->
             .agg(F.min_by("areas", F.struct("lon", "lat", "request_id")).alias("areas")))
     kept = geo_cache.select("geohash", "areas").join(best.select("geohash"), "geohash", "left_anti")
     return kept.unionByName(best)
-
-
-def filter_geo_box(log: DataFrame, box: tuple[float, float, float, float] | None = None) -> DataFrame:
-    """Log rows whose coordinates read as numbers inside the box (lon_lo, lon_hi, lat_lo, lat_hi)."""
-    from adlens.functions.geo import CHINA_BOX, in_box
-    from adlens.functions.text import parse_coordinate
-    return log.where(in_box(parse_coordinate("long"), parse_coordinate("lat"), box or CHINA_BOX))

@@ -18,7 +18,10 @@ from adlens.functions import tags as R
 from adlens.functions.hashing import java_string_hash
 from adlens.functions.ids import all_user_ids
 from adlens.operators.components import DEFAULT_MAX_ROUNDS, connected_components
-from adlens.operators.tagging import tag_emissions
+from adlens.operators.profiles import tag_strings
+from adlens.operators.tagging import tag_emissions, tag_rules, unit_tags
+from adlens.session import run_folder
+from adlens.sources.versions import finished
 
 
 def rows_with_ids(log: DataFrame, *keep: str) -> DataFrame:
@@ -50,7 +53,7 @@ def unified_profiles(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame,
         labels = identity_components(log)
     rules = tuple(r for r in R.ALL_RULES if r != R.AREAS)
     keyed = log.withColumn("_first", F.get(all_user_ids(), 0)).where(F.col("_first").isNotNull())
-    per_first = (tag_emissions(keyed, ["_first"], rules, app_dict, stopwords)
+    per_first = (tag_emissions(keyed, ["_first"], rules, app_dict=app_dict, stopwords=stopwords)
                  .groupBy("_first", "tag").agg(F.count(F.lit(1)).alias("weight")))
     tagged = (per_first.join(labels, per_first["_first"] == labels["id"])
               .select("component", "tag", "weight"))
@@ -64,6 +67,20 @@ def numeric_keys(labels: DataFrame) -> DataFrame:
     return labels.groupBy("component").agg(F.min(java_string_hash(F.col("id"))).alias("numeric_id"))
 
 
+def keyed_tag_strings(unified: DataFrame, labels: DataFrame) -> DataFrame:
+    """(numeric_id, tags): unified profiles per numeric key, as text 'tag,weight,...' sorted by tag."""
+    keyed = (unified.join(numeric_keys(labels), "component").groupBy("numeric_id", "tag").agg(F.sum("weight").alias("weight")))
+    return tag_strings(keyed, "numeric_id")
+
+
+def person_history(history: DataFrame, labels: DataFrame) -> DataFrame:
+    """(component, day, tag, weight): stored daily profiles summed per person; an unknown user is a person."""
+    weights = (history.select("user_key", "day", F.explode("tags").alias("t")).where("t.tag is not null")
+               .groupBy("user_key", "day", "t.tag").agg(F.sum(F.coalesce("t.weight", F.lit(0))).alias("weight")))
+    return (weights.join(labels.withColumnRenamed("id", "user_key"), "user_key", "left")
+            .groupBy(F.coalesce("component", "user_key").alias("component"), "day", "tag").agg(F.sum("weight").alias("weight")))
+
+
 def size_histogram(labels: DataFrame) -> DataFrame:
     """(size, components): how many components have each number of ids."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -73,15 +90,15 @@ def size_histogram(labels: DataFrame) -> DataFrame:
 def hot_ids(log: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` ids carried by most rows, with their row count and distinct partner ids.
 
-    Row counts are a partial aggregation over all ids; partners are only worked
-    out for the ``n`` hot ids (a broadcast of at most ``n`` rows), from the rows
-    that carry them.
+    Rows are first counted per distinct list of ids. That table is written once and
+    answers both questions; partners are only worked out for the ``n`` hot ids.
     """
-    r = rows_with_ids(log)
-    counts = r.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-    top = counts.orderBy(F.col("rows").desc(), F.col("id").asc()).limit(n)
-    carrying = r.select("ids", F.explode("ids").alias("id"))
-    hot = carrying.join(F.broadcast(top.select("id")), "id")
+    path = run_folder(log.sparkSession, "id_lists")
+    rows_with_ids(log).groupBy("ids").agg(F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    carrying = log.sparkSession.read.parquet(path).select("ids", "rows", F.explode("ids").alias("id"))
+    top = (carrying.groupBy("id").agg(F.sum("rows").alias("rows"))
+           .orderBy(F.col("rows").desc(), F.col("id").asc()).limit(n))
+    hot = carrying.select("ids", "id").join(F.broadcast(top.select("id")), "id")  # n rows
     partners = (hot.select("id", F.explode("ids").alias("partner"))
                 .where(F.col("partner") != F.col("id")).distinct()
                 .groupBy("id").agg(F.count(F.lit(1)).alias("partners")))
@@ -96,12 +113,12 @@ def request_batch(requestdate: str = "requestdate"):
     return F.when(F.length(c) >= 10, F.substring(c, 1, 10))
 
 
-def _stored_batches(spark, state_root: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(state_root)
-    except AnalysisException:
-        return None
+_LINKS = "src string, dst string, batch string"
+
+
+def _earliest(batch: str = "first_batch"):
+    """The first batch label in text order, null last."""
+    return F.min(F.struct(F.col(batch).isNull(), F.col(batch).alias("label")))["label"]
 
 
 def incremental_components(log: DataFrame, state_root: str,
@@ -109,82 +126,56 @@ def incremental_components(log: DataFrame, state_root: str,
     """Maintain id components batch by batch, storing the labels after each batch.
 
     Batches are the day labels of :func:`request_batch` in ascending text order,
-    with the rows of short request times last. A batch can only change the
+    with the rows of short request times last. The log is read once, for its distinct links
+    per batch; links of earlier runs are known from ``state_root/links`` and left out, so a
+    run takes up new batches and late rows of stored ones alike. A batch can only change the
     components its links reach: those are solved again from their stored labels
     (every id linked to its component, one link per id) plus the new links, and
-    every other component is carried over as stored. Labels are written to
-    ``state_root/batch=<n>``; a rerun resumes after the last stored batch.
-    Returns (id, component, first_batch) after the final batch.
+    every other component is carried over as stored. After each batch the labels are
+    stored under ``state_root/labels`` and then its links; a run that stopped between the two
+    does that batch again. Returns (id, component, first_batch) after the final batch.
     """
     spark = log.sparkSession
-    with_batch = log.withColumn("_batch", request_batch())
-    labels_found = [r[0] for r in with_batch.select("_batch").distinct().collect()]
-    ordered = sorted(x for x in labels_found if x is not None)
-    if None in labels_found:
-        ordered.append(None)
-
-    stored = _stored_batches(spark, state_root)
-    done = -1
-    if stored is not None:
-        done = stored.agg(F.max("batch")).first()[0]
-    state = None
-    if done >= 0:
-        state = spark.read.parquet(f"{state_root}/batch={done}").drop("attempt")
-    for index in range(done + 1, len(ordered)):
-        label = ordered[index]
-        rows = with_batch.where(F.col("_batch").eqNullSafe(F.lit(label)))
-        new_edges = identity_edges(rows)
-        if state is None:
-            result = (connected_components(new_edges, max_rounds=max_rounds, write_labels=False)
-                      .withColumn("first_batch", F.lit(label).cast("string")))
-        else:
-            # Only components reached by the batch's links can change; they are
-            # solved again from their stored stars plus the new links.
-            touched_ids = (new_edges.select(F.col("src").alias("id"))
-                           .unionByName(new_edges.select(F.col("dst").alias("id"))).distinct())
-            touched = state.join(touched_ids, "id", "left_semi").select("component").distinct()
-            affected = state.join(touched, "component", "left_semi")
-            edges = new_edges.unionByName(affected.select(F.col("id").alias("src"), F.col("component").alias("dst")))
-            solved = connected_components(edges, max_rounds=max_rounds, write_labels=False)
-            known = affected.select("id", "first_batch", F.lit(True).alias("_known"))
-            redone = (solved.join(known, "id", "left")
-                      .select("id", "component",
-                              F.when(F.col("_known"), F.col("first_batch"))
-                              .otherwise(F.lit(label).cast("string")).alias("first_batch")))
-            kept = state.join(touched, "component", "left_anti").select("id", "component", "first_batch")
-            result = kept.unionByName(redone)
-        # Each attempt writes its own folder: an interrupted attempt leaves no
-        # committed files, so the batch's labels are those of the attempt that finished.
-        path = f"{state_root}/batch={index}/attempt={uuid.uuid4().hex}"
-        result.write.mode("errorifexists").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        return spark.createDataFrame([], "id string, component string, first_batch string")
+    links = (rows_with_ids(log, request_batch().alias("batch"))
+             .select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"), "batch").distinct())
+    known = finished(spark, f"{state_root}/links")
+    if known:
+        seen = spark.read.schema(_LINKS).parquet(*known).select(F.col("src").alias("s"), F.col("dst").alias("d"), F.col("batch").alias("b"))
+        links = links.join(seen, (F.col("src") == F.col("s")) & (F.col("dst") == F.col("d"))
+                           & F.col("batch").eqNullSafe(F.col("b")), "left_anti")
+    path = run_folder(spark, "new_links")
+    links.write.partitionBy("batch").parquet(path)
+    links = spark.read.schema(_LINKS).parquet(path)
+    batches = sorted((r[0] for r in links.select("batch").distinct().collect()), key=lambda b: (b is None, b or ""))
+
+    stored = finished(spark, f"{state_root}/labels")
+    state = spark.read.parquet(stored[-1]) if stored else spark.createDataFrame(
+        [], "id string, component string, first_batch string")
+    for number, label in enumerate(batches, len(stored)):
+        own = links.where(F.col("batch").eqNullSafe(F.lit(label))).select("src", "dst")
+        ids = own.select("src").unionByName(own.select(F.col("dst").alias("src"))).distinct().withColumnRenamed("src", "id")
+        touched = state.join(ids, "id", "left_semi").select("component").distinct()
+        affected = state.join(touched, "component", "left_semi")
+        stars = affected.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+        solved = connected_components(own.unionByName(stars), max_rounds=max_rounds, write_labels=False)
+        first = (affected.select("id", "first_batch")
+                 .unionByName(ids.withColumn("first_batch", F.lit(label).cast("string")))
+                 .groupBy("id").agg(_earliest().alias("first_batch")))
+        result = (state.join(touched, "component", "left_anti").select("id", "component", "first_batch")
+                  .unionByName(solved.join(first, "id").select("id", "component", "first_batch")))
+        name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        result.write.parquet(f"{state_root}/labels/{name}")
+        own.withColumn("batch", F.lit(label).cast("string")).write.parquet(f"{state_root}/links/{name}")
+        state = spark.read.parquet(f"{state_root}/labels/{name}")
     return state
 
 
 def identity_vertices(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(id, tags): one row per id per log row; only the row's first id carries the
-    row's tags (all rules except business areas), so each row's tags count once.
-
-    Tags are gathered per row by a row number given at the scan, never per id, so
-    a placeholder id on many rows does not form one large group. Every row emits
-    at least its channel and device tags, so the gathering keeps every row.
-    """
+    row's tags (all rules except business areas), so each row's tags count once."""
     rules = tuple(r for r in R.ALL_RULES if r != R.AREAS)
-    numbered = (log.withColumn("_row", F.monotonically_increasing_id())
-                .withColumn("_ids", all_user_ids()).where(F.size("_ids") > 0))
-    gathered = (tag_emissions(numbered, ["_row", "_ids"], rules, app_dict, stopwords)
-                .groupBy("_row")
-                .agg(F.first("_ids").alias("ids"),
-                     F.sort_array(F.collect_list(F.struct("rule", "pos", "tag"))).alias("_t")))
-    tag_list = F.transform("_t", lambda e: F.named_struct(F.lit("tag"), e["tag"], F.lit("weight"), F.lit(1)))
-    per_id = gathered.select(F.posexplode("ids").alias("pos", "id"), tag_list.alias("_tags"))
+    log, columns = tag_rules(log, rules, app_dict, stopwords)
+    tagged = (log.select(all_user_ids().alias("ids"), unit_tags(log, columns).alias("row_tags"))
+              .select("row_tags", F.posexplode("ids").alias("pos", "id")))
     empty = F.array().cast("array<struct<tag:string,weight:int>>")
-    return per_id.select("id", F.when(F.col("pos") == 0, F.col("_tags")).otherwise(empty).alias("tags"))
-
-
-def filter_has_user_id(log: DataFrame) -> DataFrame:
-    """Rows where some id column is neither null nor '' (white-space ids pass)."""
-    from adlens.functions.ids import has_any_id_text
-    return log.where(has_any_id_text())
+    return tagged.select("id", F.when(F.col("pos") == 0, F.col("row_tags")).otherwise(empty).alias("tags"))

@@ -66,7 +66,7 @@ def with_filled_appname(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     their own name join on spread, never-matching keys (see ``lookup_key``).
     """
     d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
-    keyed = log.withColumn("_app_key", lookup_key(F.col("appid"), ~not_blank("appname"), "sessionid", "requestdate"))
+    keyed = log.withColumn("_app_key", lookup_key(F.col("appid"), ~not_blank("appname")))
     joined = keyed.join(d, keyed["_app_key"] == d["_dict_appid"], "left")
     filled = F.when(not_blank("appname"), F.col("appname")).otherwise(F.col("_dict_appname"))
     return joined.withColumn("appname", filled).drop("_app_key", "_dict_appid", "_dict_appname")

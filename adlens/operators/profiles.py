@@ -7,10 +7,12 @@ list holds one entry per distinct tag (already summed), never one per log row.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.sources.sinks import new_snapshot_label
+from adlens.sources.versions import read_parts, write_parts
+
 TAG_LIST = "array<struct<tag:string,weight:bigint>>"
 
 
@@ -20,12 +22,12 @@ def tag_lists(profiles: DataFrame, key: str = "user_key") -> DataFrame:
     return profiles.groupBy(key).agg(F.sort_array(F.collect_list(pairs)).alias("tags"))
 
 
-def tag_strings(profiles: DataFrame) -> DataFrame:
-    """(user_key, tags) with tags as the text 'tag,weight,tag,weight', sorted by tag."""
-    lists = tag_lists(profiles)
+def tag_strings(profiles: DataFrame, key: str = "user_key") -> DataFrame:
+    """(key, tags) with tags as the text 'tag,weight,tag,weight', sorted by tag."""
+    lists = tag_lists(profiles, key)
     text = F.array_join(F.transform("tags", lambda p: F.concat(p["tag"], F.lit(","),
                                                                p["weight"].cast("string"))), ",")
-    return lists.select("user_key", text.alias("tags"))
+    return lists.select(key, text.alias("tags"))
 
 
 def _stored_tags(history: DataFrame) -> DataFrame:
@@ -74,33 +76,19 @@ def merge_day(stored: DataFrame, profiles: DataFrame, day: str) -> DataFrame:
 STORED_SCHEMA = f"user_key string, tags {TAG_LIST}, day string"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STORED_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_daily_profiles(spark: SparkSession, table_path: str, profiles: DataFrame, day: str,
-                          staging_path: str, seed: DataFrame | None = None) -> DataFrame:
-    """Store ``profiles`` under ``day`` in a profile table partitioned by day.
+                          seed: DataFrame | None = None) -> DataFrame:
+    """Store ``profiles`` under ``day`` in a profile table kept in parts by day.
 
     The table is created if absent (from ``seed`` when given). The new content of
-    the day is computed from the stored day and written to ``staging_path``
-    first (a new folder; the write fails if it exists), then swapped in with a
-    dynamic partition overwrite, so the job never overwrites the files it reads
-    and other days are not touched. Rerunning with
+    the day is computed from the stored day and written as a new version of it; other days
+    are not touched, and a write that stopped midway changes nothing. Rerunning with
     the same inputs leaves the same table. Returns the whole table.
     """
-    stored = _read_or_none(spark, table_path)
+    stored = read_parts(spark, table_path, STORED_SCHEMA)
     if stored is None:
-        base = seed if seed is not None else spark.createDataFrame([], f"user_key string, day string, tags {TAG_LIST}")
-        (base.select("user_key", "day", F.col("tags").cast(TAG_LIST))
-         .write.mode("errorifexists").partitionBy("day").parquet(table_path))
-        stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
-    merged = merge_day(stored, profiles, day)
-    merged.write.mode("errorifexists").parquet(staging_path)
-    staged = spark.read.schema(merged.schema).parquet(staging_path)
-    (staged.select("user_key", "tags", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))
-    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select("user_key", "day", "tags")
+        base = seed if seed is not None else spark.createDataFrame([], STORED_SCHEMA)
+        write_parts(base.select("user_key", "day", F.col("tags").cast(TAG_LIST)), table_path, "day", new_snapshot_label())
+        stored = read_parts(spark, table_path, STORED_SCHEMA)
+    write_parts(merge_day(stored, profiles, day), table_path, "day", new_snapshot_label())
+    return read_parts(spark, table_path, STORED_SCHEMA).select("user_key", "day", "tags")

@@ -1,35 +1,28 @@
 """Audience segments: users grouped by the similarity of their tag profiles.
 
-Each user's profile becomes a fixed-width vector: every tag is hashed into one of
-``dims`` slots and contributes log(1 + weight), so a few heavy tags (or a
-placeholder user's huge counts) do not swamp the rest. Vectors are scaled to unit
-length, which makes k-means on them group users by cosine similarity. Vectors
-are built with SQL array functions and clustered with Spark ML's distributed
-k-means (k-means|| initialisation), so no step leaves the JVM.
+Each user's profile becomes a sparse vector: every tag is hashed into one of ``dims``
+slots and contributes the number of binary digits of its weight, so a few heavy tags (or
+a placeholder user's huge counts) do not swamp the rest. Vectors are scaled to unit
+length, which makes k-means on them group users by cosine similarity.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEGMENTS = 8
-DEFAULT_DIMS = 128
+DEFAULT_DIMS = 1 << 17
 
 
 def profile_vectors(profiles: DataFrame, dims: int = DEFAULT_DIMS) -> DataFrame:
-    """(user_key, features): hashed, log-damped, unit-length tag vectors."""
-    slots = (profiles.groupBy("user_key", F.pmod(F.xxhash64("tag"), F.lit(dims)).cast("int").alias("slot"))
-             .agg(F.sum(F.log1p(F.col("weight").cast("double"))).alias("v")))
-    per_user = slots.groupBy("user_key").agg(F.collect_list(F.struct("slot", "v")).alias("cells"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(dims - 1)),
-        lambda i: F.aggregate(F.filter("cells", lambda c: c["slot"] == i), F.lit(0.0), lambda acc, c: acc + c["v"]))
-    vec = per_user.select("user_key", array_to_vector(dense).alias("raw"))
-    return Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(vec).select("user_key", "features")
+    """(user_key, features): hashed, damped, unit-length tag vectors."""
+    repeats = F.length(F.bin(F.greatest("weight", F.lit(1)))).cast("int")
+    tags = profiles.groupBy("user_key").agg(F.flatten(F.collect_list(F.array_repeat("tag", repeats))).alias("tags"))
+    counted = HashingTF(numFeatures=dims, inputCol="tags", outputCol="raw").transform(tags)
+    return Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(counted).select("user_key", "features")
 
 
 def segment_users(profiles: DataFrame, k: int = DEFAULT_SEGMENTS, dims: int = DEFAULT_DIMS,

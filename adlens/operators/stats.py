@@ -9,35 +9,22 @@ from adlens.functions.ids import all_user_ids, has_any_id_text, primary_user_id
 from adlens.functions.measures import measure_conditions
 from adlens.functions.text import key_text
 
-# HyperLogLog++ relative standard deviation for distinct users.
-USERS_RSD = 0.01
+# Registers of the user sketch as a power of two: a standard error of 0.8 %.
+USERS_LOG_K = 14
 # Quantile sketch accuracy: the rank error is at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10000
 
 
-# Groups whose sketch estimate is below this are counted exactly: a sketch with few
-# users can be off by one collision, which is a large relative error.
-EXACT_BELOW = 1000
-
-
-def unique_users(log: DataFrame, keys: list[str], rsd: float = USERS_RSD,
-                 exact_below: int = EXACT_BELOW) -> DataFrame:
+def unique_users(log: DataFrame, keys: list[str], log_k: int = USERS_LOG_K) -> DataFrame:
     """Distinct primary user keys per key combination (exact text, null as '').
 
-    Every group gets a HyperLogLog++ sketch, merged partially next to the scan, so
-    a group holding a third of the rows costs one sketch per partition. Groups
-    estimated under ``exact_below`` users are then counted exactly from their
-    own rows only, so small groups carry no collision error; the work of the
-    exact pass is bounded by ``exact_below`` distinct users per small group.
+    Every group is one sketch, merged partially next to the scan, so a group holding a
+    third of the rows costs one sketch per partition.
     """
     keyed = (log.select(*[key_text(k).alias(k) for k in keys], primary_user_id().alias("_user"))
              .where(F.col("_user").isNotNull()))
-    est = keyed.groupBy(*keys).agg(F.approx_count_distinct("_user", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (keyed.join(small, keys, "left_semi").select(*keys, "_user").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("users")))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("_user", log_k))
+    return keyed.groupBy(*keys).agg(users.cast("double").alias("users"))
 
 
 def winprice_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -54,9 +41,14 @@ def winprice_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
 
 def duplicate_rows(log: DataFrame) -> DataFrame:
     """Rows occurring more than once (all columns equal, null equal to null and NaN
-    to NaN, as grouping compares them) with their number of copies."""
+    to NaN, as grouping compares them) with their number of copies.
+
+    A 64-bit hash of each row is counted first; whole rows are compared only where a hash repeats.
+    """
     cols = log.columns
-    return (log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = log.withColumn("_hash", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    return (hashed.join(repeated, "_hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2).select("sessionid", "requestdate", "copies"))
 
 

@@ -1,35 +1,30 @@
 """Tag emission: every tag rule applied to every log row in one pass.
 
-The log is read once. The two lookups, app names by app id and business areas by
-geohash cell, are left joins against tables with one row per key, so they never
-add or drop rows; Spark broadcasts them when their measured size allows and
-falls back to a shuffle join otherwise. Rows that need no lookup (an app name is
-present, the point is outside the box) join on spread, never-matching keys, so
-in a shuffle join they cannot pile into the partition of one hot or null key.
-All rules then become one array per row that a single generator turns into
-emission rows ``(rule, pos, tag, word)``.
-Keyword emissions carry their token in ``word`` so the stop-word filter is one
-anti join; other emissions have a null ``word`` and always pass it.
+A rule is a Column that gives a row's tags; :func:`apply_tag_rules` runs any list of
+rules, the built-in ones of :func:`tag_rules` included. The log is read once. The two
+lookups, app names by app id and business areas by geohash cell, are left joins against
+tables with one row per key, so they never add or drop rows; Spark broadcasts them when
+their measured size allows and falls back to a shuffle join otherwise. Rows that need no
+lookup (an app name is present, the point is outside the box) join on spread,
+never-matching keys, so in a shuffle join they cannot pile into the partition of one hot
+or null key. Stop words are a short list, checked inside the row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.functions import tags as R
 from adlens.functions.geo import geohash, in_box
 from adlens.functions.ids import primary_user_id
 from adlens.functions.text import lookup_key, not_blank, parse_coordinate
 
-_ENTRY_LIST = "array<struct<rule:int,pos:int,tag:string,word:string>>"
+# The stop words become part of the plan; a longer list is an error.
+MAX_STOPWORDS = 100_000
 
-
-def _entry(rule: int, pos: int | Column, tag: Column, word: Column | None = None) -> Column:
-    pos_col = F.lit(pos) if isinstance(pos, int) else pos
-    word_col = word if word is not None else F.lit(None).cast("string")
-    return F.struct(F.lit(rule).alias("rule"), pos_col.cast("int").alias("pos"),
-                    tag.alias("tag"), word_col.alias("word"))
+WEIGHTED = "array<struct<tag:string,weight:bigint>>"
 
 
 def with_cell(log: DataFrame) -> DataFrame:
@@ -39,72 +34,71 @@ def with_cell(log: DataFrame) -> DataFrame:
             .withColumn("_cell", F.when(in_box("_lon", "_lat"), geohash("_lon", "_lat"))))
 
 
-def tag_emissions(log: DataFrame, keep: list[Column | str], rules=R.ALL_RULES,
-                  app_dict: DataFrame | None = None, stopwords: DataFrame | None = None,
-                  geo_cache: DataFrame | None = None) -> DataFrame:
-    """One row per tag emitted by ``rules`` for each log row: ``keep`` columns plus
-    ``rule``, ``pos`` (order within the rule) and ``tag``.
+def _without(tokens: Column, stopwords: DataFrame) -> Column:
+    words = [r[0] for r in stopwords.select("word").limit(MAX_STOPWORDS + 1).collect() if r[0] is not None]
+    if len(words) > MAX_STOPWORDS:
+        raise ValueError(f"over {MAX_STOPWORDS} stop words")
+    return F.filter(tokens, lambda t: ~t.isin(words)) if words else tokens
+
+
+def tag_rules(log: DataFrame, rules=R.ALL_RULES, app_dict: DataFrame | None = None,
+              stopwords: DataFrame | None = None, geo_cache: DataFrame | None = None) -> tuple[DataFrame, list[Column]]:
+    """The built-in ``rules`` in their fixed order, and the log with the looked-up columns they read.
 
     ``app_dict`` (appid, appname) is needed for the app rule, ``stopwords`` (word)
     for the keyword rule and ``geo_cache`` (geohash, areas) for the area rule.
     """
-    rules = set(rules)
-    df = log
-    dict_name = F.lit(None).cast("string")
+    for rule, side, name in ((R.APP, app_dict, "app dictionary"), (R.KEYWORDS, stopwords, "stop-word table"),
+                             (R.AREAS, geo_cache, "area cache")):
+        if rule in rules and side is None:
+            raise ValueError(f"a rule needs the {name}")
     if R.APP in rules:
-        if app_dict is None:
-            raise ValueError("the app rule needs an app dictionary")
         d = app_dict.select(F.col("appid").alias("_d_appid"), F.col("appname").alias("_d_appname"))
-        needed = ~not_blank("appname") & not_blank("appid")
-        df = df.withColumn("_app_key", lookup_key(F.col("appid"), needed, "sessionid", "requestdate"))
-        df = df.join(d, df["_app_key"] == d["_d_appid"], "left")
-        dict_name = F.col("_d_appname")
-    areas = F.array().cast("array<string>")
+        log = log.withColumn("_app_key", lookup_key(F.col("appid"), ~not_blank("appname") & not_blank("appid")))
+        log = log.join(d, log["_app_key"] == d["_d_appid"], "left")
     if R.AREAS in rules:
-        if geo_cache is None:
-            raise ValueError("the area rule needs an area cache")
-        df = with_cell(df)
-        df = df.withColumn("_cell_key", lookup_key(F.col("_cell"), F.lit(True), "sessionid", "requestdate"))
+        log = with_cell(log)
+        log = log.withColumn("_cell_key", lookup_key(F.col("_cell"), F.lit(True)))
         g = geo_cache.select(F.col("geohash").alias("_g_cell"), F.col("areas").alias("_g_areas"))
-        df = df.join(g, df["_cell_key"] == g["_g_cell"], "left")
-        areas = F.when(F.col("_cell").isNotNull(), F.coalesce(F.col("_g_areas"), areas)).otherwise(areas)
-
-    fixed: list[Column] = []
-    lists: list[Column] = []
-    if R.SLOT_TYPE in rules:
-        fixed.append(_entry(R.SLOT_TYPE, 0, R.slot_type_tag()))
-    if R.SLOT_NAME in rules:
-        fixed.append(_entry(R.SLOT_NAME, 0, R.slot_name_tag()))
-    if R.CHANNEL in rules:
-        fixed.append(_entry(R.CHANNEL, 0, R.channel_tag()))
-    if R.APP in rules:
-        fixed.append(_entry(R.APP, 0, R.app_tag(dict_name)))
-    before_keywords = F.array(*fixed) if fixed else F.array().cast(_ENTRY_LIST)
-    if R.KEYWORDS in rules:
-        if stopwords is None:
-            raise ValueError("the keyword rule needs a stop-word table")
-        lists.append(F.transform(R.keyword_tokens(),
-                                 lambda t, i: _entry(R.KEYWORDS, i, F.concat(F.lit("K"), t), t)))
-    after: list[Column] = []
-    if R.CLIENT in rules:
-        after.append(_entry(R.CLIENT, 0, R.client_tag()))
-    if R.NETWORK in rules:
-        after.append(_entry(R.NETWORK, 0, R.network_tag()))
-    if R.CARRIER in rules:
-        after.append(_entry(R.CARRIER, 0, R.carrier_tag()))
-    if R.LOCATION in rules:
-        after.append(_entry(R.LOCATION, 0, R.province_tag()))
-        after.append(_entry(R.LOCATION, 1, R.city_tag()))
-    parts = [before_keywords, *lists, F.array(*after) if after else F.array().cast(_ENTRY_LIST)]
-    if R.AREAS in rules:
-        parts.append(F.transform(areas, lambda a, i: _entry(R.AREAS, i, a)))
-    entries = F.filter(F.concat(*parts), lambda e: e["tag"].isNotNull())
+        log = log.join(g, log["_cell_key"] == g["_g_cell"], "left")
+    columns = {
+        R.SLOT_TYPE: lambda: F.array(R.slot_type_tag()),
+        R.SLOT_NAME: lambda: F.array(R.slot_name_tag()),
+        R.CHANNEL: lambda: F.array(R.channel_tag()),
+        R.APP: lambda: F.array(R.app_tag(F.col("_d_appname"))),
+        R.KEYWORDS: lambda: F.transform(_without(R.keyword_tokens(), stopwords), lambda t: F.concat(F.lit("K"), t)),
+        R.CLIENT: lambda: F.array(R.client_tag()),
+        R.NETWORK: lambda: F.array(R.network_tag()),
+        R.CARRIER: lambda: F.array(R.carrier_tag()),
+        R.LOCATION: lambda: F.array(R.province_tag(), R.city_tag()),
+        R.AREAS: lambda: F.col("_g_areas"),
+    }
+    return log, [columns[rule]() for rule in R.ALL_RULES if rule in rules]
+
+
+def row_tag_list(log: DataFrame, rules: list[Column]) -> Column:
+    """All tags of a row as (tag, weight) structs, in the order of the rules.
+
+    A rule gives an array of tag texts, which weigh 1, or of (tag, weight) structs. A null
+    array, and an entry without a tag, give nothing; repeats are kept.
+    """
+    lists = []
+    for rule in rules:
+        entry = log.select(rule.alias("r")).schema["r"].dataType.elementType
+        if not isinstance(entry, T.StructType):
+            rule = F.transform(rule, lambda t: F.struct(t.alias("tag"), F.lit(1).cast("bigint").alias("weight")))
+        lists.append(F.coalesce(rule.cast(WEIGHTED), F.array().cast(WEIGHTED)))
+    return F.filter(F.concat(*lists), lambda e: e["tag"].isNotNull())
+
+
+def apply_tag_rules(log: DataFrame, rules: list[Column], keep: list[Column | str]) -> DataFrame:
+    """One row per tag that ``rules`` give for a log row: ``keep``, ``tag`` and ``weight``."""
+    return log.select(*keep, F.inline(row_tag_list(log, rules)))
 
-    exploded = df.select(*keep, F.inline(entries))
-    if R.KEYWORDS in rules:
-        sw = stopwords.select(F.col("word").alias("_stop"))
-        exploded = exploded.join(sw, exploded["word"] == sw["_stop"], "left_anti")
-    return exploded.drop("word")
+
+def tag_emissions(log: DataFrame, keep: list[Column | str], rules=R.ALL_RULES, **side: DataFrame) -> DataFrame:
+    """One row per tag of the built-in ``rules``; ``side`` holds the tables that :func:`tag_rules` takes."""
+    return apply_tag_rules(*tag_rules(log, rules, **side), keep)
 
 
 def tag_counts(emissions: DataFrame) -> DataFrame:
@@ -112,22 +106,15 @@ def tag_counts(emissions: DataFrame) -> DataFrame:
     return emissions.groupBy("tag").agg(F.count(F.lit(1)).alias("emissions"))
 
 
-def row_tags(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame) -> DataFrame:
-    """Every log row with its tags in rule order as (tag, weight 1) structs.
+def unit_tags(log: DataFrame, rules: list[Column]) -> Column:
+    """A row's tags as stored in row-level results, with a 32-bit weight."""
+    return F.transform(row_tag_list(log, rules), lambda e: F.struct(e["tag"].alias("tag"), e["weight"].cast("int").alias("weight")))
 
-    Rows are numbered at the scan so the emissions of one row can be gathered
-    again after the stop-word filter; the gathering groups by that unique number,
-    so no group is larger than one row's tags.
-    """
-    numbered = log.withColumn("_row", F.monotonically_increasing_id())
-    em = tag_emissions(numbered, ["_row", "sessionid"], R.ALL_RULES, app_dict, stopwords, geo_cache)
-    gathered = em.groupBy("_row").agg(
-        F.first("sessionid").alias("sessionid"),
-        F.sort_array(F.collect_list(F.struct("rule", "pos", "tag"))).alias("_t"),
-    )
-    tags = F.transform("_t", lambda e: F.named_struct(F.lit("tag"), e["tag"], F.lit("weight"), F.lit(1)))
-    # Every row emits at least its channel and device tags, so no row is lost in the gathering.
-    return gathered.select("sessionid", tags.alias("tags"))
+
+def row_tags(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame) -> DataFrame:
+    """Every log row with its tags in rule order as (tag, weight 1) structs."""
+    log, rules = tag_rules(log, R.ALL_RULES, app_dict, stopwords, geo_cache)
+    return log.select("sessionid", unit_tags(log, rules).alias("tags"))
 
 
 def keyed_log(log: DataFrame) -> DataFrame:
@@ -144,8 +131,12 @@ def user_tag_weights(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame,
     reduced next to the scan before anything is shuffled.
     """
     rules = R.ALL_RULES if geo_cache is not None else tuple(r for r in R.ALL_RULES if r != R.AREAS)
-    em = tag_emissions(keyed_log(log), ["user_key"], rules, app_dict, stopwords, geo_cache)
-    return em.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
+    return rule_weights(*tag_rules(keyed_log(log), rules, app_dict, stopwords, geo_cache))
+
+
+def rule_weights(keyed: DataFrame, rules: list[Column]) -> DataFrame:
+    """(user_key, tag, weight): any list of rules over keyed log rows, summed per user and tag."""
+    return apply_tag_rules(keyed, rules, ["user_key"]).groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
 
 
 def keyword_counts(log: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -174,27 +165,3 @@ def keyword_heavy_hitters(log: DataFrame, stopwords: DataFrame, share: float = 0
     total = counts.agg(F.sum("emissions")).scalar()
     return (counts.where(F.col("emissions") >= F.lit(share) * total)
             .select("tag", F.col("emissions").cast("double").alias("emissions")))
-
-
-def apply_tag_rules(df: DataFrame, rules: list[Column], keep: list[Column | str]) -> DataFrame:
-    """Run any list of tag rules and emit one row per tag: ``keep`` + ``tag``, ``weight``.
-
-    Each rule is a Column holding the row's array of tag texts (null or empty for
-    none); rules run in the given order, each tag weighs 1 and repeats are kept.
-    Rules that give their own weights go to :func:`apply_weighted_rules`.
-    """
-    entries = []
-    for rule in rules:
-        as_structs = F.transform(F.coalesce(rule.cast("array<string>"), F.array().cast("array<string>")),
-                                 lambda t: F.named_struct(F.lit("tag"), t, F.lit("weight"), F.lit(1).cast("bigint")))
-        entries.append(as_structs)
-    merged = F.filter(F.concat(*entries), lambda e: e["tag"].isNotNull())
-    return df.select(*keep, F.inline(merged))
-
-
-def apply_weighted_rules(df: DataFrame, rules: list[Column], keep: list[Column | str]) -> DataFrame:
-    """As :func:`apply_tag_rules` for rules that already give (tag, weight) structs."""
-    typed = [F.coalesce(r.cast("array<struct<tag:string,weight:bigint>>"),
-                        F.array().cast("array<struct<tag:string,weight:bigint>>")) for r in rules]
-    merged = F.filter(F.concat(*typed), lambda e: e["tag"].isNotNull())
-    return df.select(*keep, F.inline(merged))

@@ -7,12 +7,13 @@ checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as R
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.functions.measures import CORE, SQL
+from adlens.functions.text import not_blank
 from adlens.operators import geo, identity, kpi, members, poi, profiles, segments, stats, tagging
 from adlens.plans import inputs as I
 from adlens.session import run_folder
@@ -234,6 +235,24 @@ def profile_from_stored_dict(spark: SparkSession, d: str) -> DataFrame:
     return tagging.user_tag_weights(I.log(spark, d), registry, I.stopwords(spark, d))
 
 
+def device_rule() -> Column:
+    """'DV' + the device model, at weight 1."""
+    return F.array(F.when(not_blank("device"), F.concat(F.lit("DV"), F.col("device"))))
+
+
+def clicked_keyword_rule() -> Column:
+    """'Q' + each keyword, at weight 3 on effective clicks and 1 elsewhere."""
+    clicked = F.coalesce((F.col("requestmode") == 3) & (F.col("iseffective") == 1), F.lit(False))
+    tokens = F.filter(F.split("keywords", r"\|", -1), lambda t: t != "")
+    return F.transform(tokens, lambda t: F.struct(F.concat(F.lit("Q"), t).alias("tag"),
+                                                  F.when(clicked, 3).otherwise(1).cast("bigint").alias("weight")))
+
+
+def profile_custom_rules(spark: SparkSession, d: str, rules: list[Column] | None = None) -> DataFrame:
+    """User profiles from the caller's own rules; by default devices and clicked keywords."""
+    return tagging.rule_weights(tagging.keyed_log(I.log(spark, d)), rules or [device_rule(), clicked_keyword_rule()])
+
+
 def profile_tag_strings(spark: SparkSession, d: str) -> DataFrame:
     """Each user's profile as the stored text 'tag,weight,tag,weight'."""
     return profiles.tag_strings(profile_user_tags(spark, d))
@@ -259,11 +278,9 @@ def profile_day_diff(spark: SparkSession, d: str, day_a: str = DIFF_DAY_A,
 def profile_daily_upsert(spark: SparkSession, d: str, day: str = UPSERT_DAY,
                          table: str | None = None) -> DataFrame:
     """The stored profile table after writing today's profiles under ``day``."""
-    run = run_folder(spark, "profile_daily_upsert")
-    table = table or f"{run}/profiles"
+    table = table or f"{run_folder(spark, 'profile_daily_upsert')}/profiles"
     seed = I.history(spark, d).select("user_key", "day", "tags")
-    return profiles.upsert_daily_profiles(spark, table, profile_user_tags(spark, d), day,
-                                          staging_path=f"{run}/staging", seed=seed)
+    return profiles.upsert_daily_profiles(spark, table, profile_user_tags(spark, d), day, seed=seed)
 
 
 # Identity -----------------------------------------------------------------------------
@@ -298,6 +315,24 @@ def identity_numeric_keys(spark: SparkSession, d: str) -> DataFrame:
     return identity.numeric_keys(identity_components(spark, d))
 
 
+def profile_unified_tag_strings(spark: SparkSession, d: str, table: str | None = None) -> DataFrame:
+    """Unified profiles as stored text 'tag,weight,tag,weight', one row per numeric person key.
+
+    Persons whose keys collide share a row, since the store holds one record per key.
+    The rows are written as a new snapshot of the store and read back.
+    """
+    table = table or f"{run_folder(spark, 'profile_unified_tag_strings')}/profiles"
+    labels = identity_components(spark, d)
+    unified = identity.unified_profiles(I.log(spark, d), I.app_dict(spark, d), I.stopwords(spark, d), labels)
+    sinks.write_snapshot(identity.keyed_tag_strings(unified, labels), table)
+    return sinks.latest_snapshot(spark, table)
+
+
+def person_profile_history(spark: SparkSession, d: str) -> DataFrame:
+    """Stored daily profiles merged per resolved person and day."""
+    return identity.person_history(I.history(spark, d), identity_components(spark, d))
+
+
 def identity_hot_ids(spark: SparkSession, d: str) -> DataFrame:
     """The 50 ids on most rows with their distinct partner ids (placeholder detection)."""
     return identity.hot_ids(I.log(spark, d))

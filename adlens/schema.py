@@ -52,9 +52,3 @@ USER_ID_PRIORITY: list[tuple[str, str]] = [
     ("imeisha1", "IMS"), ("macsha1", "MCS"), ("openudidsha1", "ODS"), ("androididsha1", "ADS"),
     ("idfasha1", "IDS"),
 ]
-
-USER_ID_COLUMNS: list[str] = [c for c, _ in USER_ID_PRIORITY]
-
-# Columns read by the measure rules.
-MEASURE_INPUTS = ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
-                  "adorderid", "winprice", "adpayment"]

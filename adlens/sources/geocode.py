@@ -34,7 +34,7 @@ def _objects(array_text: Column) -> Column:
     """Items of a JSON array that are objects, each as raw JSON text."""
     items = F.from_json(array_text, "array<string>")
     return F.filter(F.coalesce(items, F.array().cast("array<string>")),
-                    lambda x: F.coalesce(x.startswith("{"), F.lit(False)))
+                    lambda x: F.coalesce(x.startswith("{"), F.lit(False)) & _is_object(x))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -100,15 +100,3 @@ def poi_items(responses: DataFrame) -> DataFrame:
     items = F.transform(_objects(F.col("pois_text")),
                         lambda o: F.from_json(o, "struct<businessarea:string,type:string>"))
     return p.select("request_id", items.alias("items"))
-
-
-def read_geocode_text(spark, path: str) -> DataFrame:
-    """Reverse-geocoder answers stored as text, one JSON document per line, as
-    (request_id, body); request ids number the lines."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("request_id"),
-                                        F.col("value").alias("body"))
-
-
-def valid_responses(responses: DataFrame) -> DataFrame:
-    """Responses that count: a JSON object with a non-zero status and a non-empty result."""
-    return parse_responses(responses).where(F.col("counts")).select(*responses.columns)

@@ -25,32 +25,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load one table; Spark prunes columns and pushes filters into the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def scan_log_parquet(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
-    """Load a typed log; with ``view`` it is also registered as a temporary SQL view."""
-    log = spark.read.parquet(path)
-    if view:
-        log.createOrReplaceTempView(view)
-    return log
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A table stored as one small file (one row group) is scanned by a single task,
-    so every per-row step before the first shuffle would run on one core. Such a
-    scan holds at most cores x ``spark.sql.files.maxPartitionBytes`` of data, so
-    a round-robin repartition to the default parallelism is a small, bounded
-    shuffle; scans of large tables already have enough partitions and are left
-    as they are. Column pruning and filters still reach the file scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_fact_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Load a table whose rows carry per-row work (log, raw lines, geocoder answers)."""
-    return spread_small_scan(read_table(spark, tables_dir, name))

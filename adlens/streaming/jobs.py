@@ -5,7 +5,7 @@ each micro-batch. The reports keep their running totals in Spark's checkpointed
 state (one row per group, so the state stays small); every row counts however
 late it arrives unless a ``lateness`` bound is given. Profiles are too large for
 streaming state: each micro-batch is merged straight into the stored day
-partitions instead.
+parts instead.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from adlens.functions.text import key_text
 from adlens.operators.kpi import REGION_KEYS, request_day
 from adlens.operators.tagging import keyed_log, tag_emissions
 from adlens.schema import LOG_SCHEMA
-from adlens.streaming.upsert import merge_increments, read_latest, run_to_completion, upsert_totals
+from adlens.sources.sinks import latest_snapshot
+from adlens.sources.versions import read_parts
+from adlens.streaming.upsert import merge_increments, run_to_completion, upsert_totals
 
 _TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -39,7 +41,7 @@ _MEASURE_DDL = ", ".join(f"{m} bigint" for m in MEASURE_NAMES[:7]) + ", spend do
 
 def _result(spark: SparkSession, table_path: str, ddl: str, cols: list[str]) -> DataFrame:
     """The newest snapshot of a stream's result table (empty before any row arrived)."""
-    latest = read_latest(spark, table_path)
+    latest = latest_snapshot(spark, table_path)
     if latest is None:
         return spark.createDataFrame([], ddl)
     return latest.select(*cols)
@@ -108,4 +110,6 @@ def profile_stream(spark: SparkSession, log_path: str, table_path: str, checkpoi
     schema = "user_key string, tag string, weight bigint, last_batch bigint, day string"
     run_to_completion(em, checkpoint, merge_increments(table_path, ["user_key", "day", "tag"], "day", schema),
                       output_mode="append")
-    return spark.read.schema(schema).parquet(table_path).select("user_key", "day", "tag", "weight")
+    stored = read_parts(spark, table_path, schema)
+    stored = spark.createDataFrame([], schema) if stored is None else stored
+    return stored.select("user_key", "day", "tag", "weight")

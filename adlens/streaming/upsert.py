@@ -3,10 +3,10 @@
 A streaming aggregation in update mode hands each micro-batch the groups it
 changed, with their new absolute totals; Spark keeps the running totals in its
 checkpointed state store. Writing absolute totals is idempotent: if a batch is
-replayed after a failure, the same totals are written again. An unpartitioned
-result table is kept as snapshots, one per batch, each the previous snapshot
-merged with the batch; a partitioned one is staged in a fresh folder and then
-swapped in partition by partition. No write overwrites what it reads.
+replayed after a failure, the same totals are written again. A result table is kept as
+snapshots, one per batch, each the previous finished snapshot merged with the batch. A
+table too large for that is kept in parts, of which a batch writes new versions. No write
+touches what another one stored, and readers see finished writes only.
 """
 
 from __future__ import annotations
@@ -14,63 +14,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.session import run_folder
 from adlens.sources.sinks import latest_snapshot, write_snapshot
+from adlens.sources.versions import read_parts, write_parts
 
 
-def read_table_or_none(spark, table_path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at ``table_path``, or None when it does not exist yet. A schema keeps
-    partition columns as declared instead of as the types Spark would guess."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    try:
-        return reader.parquet(table_path)
-    except AnalysisException:
-        return None
+def _label(batch_id: int) -> str:
+    return f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def _staging(table_path: str, batch_id: int) -> str:
-    return f"{table_path}.staging/batch={batch_id}-{uuid.uuid4().hex}"
-
-
-def read_latest(spark, table_path: str) -> DataFrame | None:
-    """The newest snapshot of a snapshot table, or None before the first one."""
-    try:
-        return latest_snapshot(spark, table_path)
-    except AnalysisException:
-        return None
-
-
-def upsert_totals(table_path: str, keys: list[str], partition_by: str | None = None,
-                  schema: str | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges updated totals into ``table_path``.
-
-    Without ``partition_by`` the table is a snapshot table (read it with
-    :func:`read_latest`); with it, a table partitioned by that column.
-    """
+def upsert_totals(table_path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges updated totals into the snapshots at ``table_path``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if partition_by is None:
-            current = read_latest(spark, table_path)
-        else:
-            current = read_table_or_none(spark, table_path, schema)
-        if current is not None and partition_by is not None:
-            touched = batch.select(partition_by).distinct()
-            current = current.join(touched, partition_by, "left_semi")
+        current = latest_snapshot(batch.sparkSession, table_path)
         merged = batch if current is None else (
             current.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-        if partition_by is None:
-            write_snapshot(merged, table_path, label=f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-            return
-        staging = _staging(table_path, batch_id)
-        merged.write.mode("errorifexists").parquet(staging)
-        staged = spark.read.schema(merged.schema).parquet(staging)
-        cols = [c for c in staged.columns if c != partition_by] + [partition_by]
-        (staged.select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table_path))
+        write_snapshot(merged, table_path, label=_label(batch_id))
 
     return merge
 
@@ -90,36 +53,32 @@ def merge_increments(table_path: str, keys: list[str], partition_by: str, schema
                      ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function adding each batch's weights into a partitioned table.
 
-    The batch is summed per key; only the partitions it touches are read, merged
-    with a full outer join and swapped in through a staging folder. Every stored
-    row carries the id of the last batch added into it, so a batch replayed after
-    a failure adds nothing to rows it already reached: the merge is exactly once
-    without keeping the totals in streaming state.
+    The batch is summed per key and written once; only the parts it touches are read,
+    merged with a full outer join and stored as their new version, all parts of a batch in
+    one write. Every stored row carries the id of the last batch added into it, so a batch
+    replayed after a failure adds nothing to rows it already reached: the merge is exactly
+    once without keeping the totals in streaming state.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        inc = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_inc"))
+        path = run_folder(spark, "increments")
+        batch.groupBy(*keys).agg(F.sum("weight").alias("_inc")).write.parquet(path)
+        inc = spark.read.parquet(path)
         parts = [r[0] for r in inc.select(partition_by).distinct().collect()]
         if not parts:
             return
-        current = read_table_or_none(spark, table_path, schema)
+        current = read_parts(spark, table_path, schema)
         if current is None:
-            merged = inc.select(*keys, F.col("_inc").alias("weight"), F.lit(batch_id).alias("last_batch"))
+            merged = inc.select(*keys, F.col("_inc").alias("weight"), F.lit(batch_id).cast("bigint").alias("last_batch"))
         else:
-            cur = current.where(F.col(partition_by).isin(parts))
-            j = cur.join(inc, keys, "full_outer")
+            j = current.where(F.col(partition_by).isin(parts)).join(inc, keys, "full_outer")
             already = F.coalesce(F.col("last_batch") >= batch_id, F.lit(False))
             weight = (F.coalesce(F.col("weight"), F.lit(0))
                       + F.when(already, F.lit(0)).otherwise(F.coalesce(F.col("_inc"), F.lit(0))))
             stamp = F.when(F.col("_inc").isNotNull(), F.greatest(F.coalesce(F.col("last_batch"), F.lit(-1)),
                                                                   F.lit(batch_id))).otherwise(F.col("last_batch"))
             merged = j.select(*keys, weight.cast("bigint").alias("weight"), stamp.cast("bigint").alias("last_batch"))
-        staging = _staging(table_path, batch_id)
-        merged.write.mode("errorifexists").parquet(staging)
-        staged = spark.read.schema(merged.schema).parquet(staging)
-        cols = [c for c in staged.columns if c != partition_by] + [partition_by]
-        (staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(table_path))
+        write_parts(merged, table_path, partition_by, _label(batch_id))
 
     return merge

@@ -34,31 +34,24 @@ def _union_find(edges, vertices=()):
     return {v: min(u for u in parent if find(u) == find(v)) for v in parent}
 
 
-def test_graph_with_two_components(spark):
-    # Made-up graph: twelve people and ten links forming two groups.
-    v = spark.createDataFrame([(i, f"p{i}", a) for i, a in
-                               [(1, 35), (2, 34), (6, 31), (9, 30), (133, 30), (138, 36), (16, 35), (44, 27),
-                                (21, 28), (5, 60), (7, 55), (158, 55)]], "id bigint, name string, age int")
-    e = spark.createDataFrame([(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138),
-                               (5, 158), (7, 158)], "src_id bigint, dst_id bigint")
+def test_ring_and_path_are_two_components(spark):
+    # Made-up graph: a ring of even ids, a path of odd ids, a person without links.
+    v = spark.createDataFrame([(i, f"name{i}", 20 + i) for i in range(40, 53)], "id bigint, name string, age int")
+    ring = [(40, 44), (44, 48), (48, 52), (52, 42), (42, 40)]
+    path = [(51, 49), (49, 47), (47, 45)]
+    e = spark.createDataFrame(ring + path, "src_id bigint, dst_id bigint")
     got = _labels(members.member_components(v, e))
-    assert {k for k, c in got.items() if c == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, c in got.items() if c == 5} == {5, 7, 158}
+    assert got == {40: 40, 42: 40, 44: 40, 48: 40, 52: 40, 45: 45, 47: 45, 49: 45, 51: 45, 41: 41, 43: 43, 46: 46, 50: 50}
 
 
-def test_malformed_vertex_and_dangling_link(spark):
-    # Made-up person lines separated by tabs and spaces; id 13 has no age.
-    lines = spark.createDataFrame([("1\tann 20",), ("3 bob\t33",), ("5\tcid\t20",), ("7 dan 60",),
-                                   ("9\teve 20",), ("11 fay 30",), ("13 gus",)], "value string")
+def test_links_to_persons_without_a_line_join_components_but_not_attributes(spark):
+    # Made-up person lines; the last one has no age, and no line names person 300.
+    lines = spark.createDataFrame([("100 ida 41",), ("200\tned 42",), ("250 zoe",)], "value string")
     v = parse_member_lines(lines)
-    assert v.count() == 6
-    e = spark.createDataFrame([(1, 3), (11, 9), (9, 3), (5, 7), (13, 3)], "src_id bigint, dst_id bigint")
+    e = spark.createDataFrame([(100, 300), (300, 200), (250, 250)], "src_id bigint, dst_id bigint")
     labels = members.member_components(v, e)
-    got = _labels(labels)
-    assert {k for k, c in got.items() if c == 1} == {1, 3, 9, 11, 13}
-    assert {k for k, c in got.items() if c == 5} == {5, 7}
-    attrs = members.component_attrs(v, labels)
-    assert sorted(r.id for r in attrs.collect()) == [1, 3, 5, 7, 9, 11]
+    assert _labels(labels) == {100: 100, 200: 100, 300: 100, 250: 250}
+    assert sorted(r.id for r in members.component_attrs(v, labels).collect()) == [100, 200]
 
 
 def test_member_line_rules(spark):

@@ -125,3 +125,12 @@ def test_formatter_loads_where_the_package_is_not_installed(tmp_path):
                          capture_output=True, text=True, timeout=120)
     assert out.returncode == 0, out.stderr
     assert out.stdout.strip() == "1.0E7"
+
+
+def test_no_finite_price_is_lost(spark):
+    won = dict(iseffective=1, isbilling=1, isbid=1, iswin=1, adorderid=5)
+    prices = [1e22, 4e-7, 1234.5, float("nan"), float("inf"), None]
+    log = log_rows(spark, *[{**won, "winprice": p, "adpayment": p if p != 1e22 else 4e-7} for p in prices])
+    row = kpi.region_kpis(log).first()
+    assert row.spend == pytest.approx(1e19, rel=1e-12)
+    assert row.cost == pytest.approx((1234.5 + 8e-7) / 1000, rel=1e-14)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from adlens.operators import profiles
 from adlens.plans import inputs as I
 from adlens.plans import jobs
-from adlens.sources import sinks
+from adlens.sources import sinks, versions
 from tests.conftest import tables
 
 
@@ -66,4 +66,32 @@ def test_daily_upsert_replaces_only_the_written_users_of_the_day(spark, scratch)
     before = _rows(after)
     again = jobs.profile_daily_upsert(spark, d, day=day, table=table)
     assert _rows(again) == before
-    assert any(p.startswith("day=") for p in os.listdir(table))
+
+
+def test_unfinished_writes_are_not_read(spark, scratch):
+    df = lambda *days: spark.createDataFrame([(f"u{d}", d, 1) for d in days], "user string, day string, n long")
+    snaps, parts = f"{scratch}/snaps", f"{scratch}/parts"
+    assert sinks.latest_snapshot(spark, snaps) is None
+    assert versions.read_parts(spark, parts, "user string, n long, day string") is None
+    sinks.write_snapshot(df("a", "b"), snaps, label="1")
+    versions.write_parts(df("a", "b"), parts, "day", "1")
+    for root, name in ((snaps, "snapshot=2"), (parts, "version=2")):
+        df("a").write.parquet(f"{root}/{name}") if root == snaps else versions.write_parts(df("a").withColumn("n", F.lit(9)), root, "day", "2")
+        os.remove(f"{root}/{name}/_SUCCESS")  # as if the write had stopped
+    assert sinks.latest_snapshot(spark, snaps).count() == 2
+    read = lambda: sorted((r.day, r.n) for r in versions.read_parts(spark, parts, "user string, n long, day string").collect())
+    assert read() == [("a", 1), ("b", 1)]
+    versions.write_parts(df("b").withColumn("n", F.lit(5)), parts, "day", "3")
+    assert read() == [("a", 1), ("b", 5)]
+    # An empty newest snapshot is the current one.
+    sinks.write_snapshot(df("a").limit(0), snaps, label="4")
+    assert sinks.latest_snapshot(spark, snaps).count() == 0
+
+
+def test_stopped_first_profile_write_keeps_the_history(spark, scratch):
+    table = f"{scratch}/profiles"
+    seed = spark.createDataFrame([("u", "2026-01-01", [("t", 2)])], "user_key string, day string, " + f"tags {profiles.TAG_LIST}")
+    os.makedirs(f"{table}/version=0/day=2026-01-01")  # as if the first write had stopped
+    new = spark.createDataFrame([("v", "x", 1)], "user_key string, tag string, weight long")
+    after = profiles.upsert_daily_profiles(spark, table, new, "2026-01-02", seed=seed)
+    assert sorted((r.user_key, r.day) for r in after.collect()) == [("u", "2026-01-01"), ("v", "2026-01-02")]

@@ -70,15 +70,27 @@ def test_profile_stream_resumes_without_double_counting(spark, scratch):
     assert_same_rows(result, tagging_sql.DAILY_USER_TAG_WEIGHTS, folder)
 
 
-def test_incremental_components_restart_from_stored_batch(spark, scratch):
-    folder = tables("odd")
-    state = os.path.join(scratch, "labels")
-    full = jobs.identity_components_incremental(spark, folder, state=state)
-    stored = sorted(os.listdir(state))
-    assert len([s for s in stored if s.startswith("batch=")]) >= 2
-    # Restarting with every batch stored resumes after the last one and changes nothing.
-    again = jobs.identity_components_incremental(spark, folder, state=state)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+def test_incremental_components_take_up_new_days_and_late_rows(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from adlens.operators.identity import identity_components, incremental_components, request_batch
+    log = I.log(spark, tables("odd")).withColumn("_late", F.crc32("sessionid") % 7 == 0)
+    days = sorted(r[0] for r in log.select(request_batch()).distinct().collect() if r[0] is not None)
+    state = os.path.join(scratch, "state")
+    # Some days are there at first, without their late rows; the rest arrives before the second run.
+    early = log.where(request_batch().isin(days[1:-2]) & ~F.col("_late")).drop("_late")
+    incremental_components(early, state)
+    done = len(os.listdir(f"{state}/labels"))
+    assert done == len(days) - 3
+    whole = log.drop("_late")
+    result = incremental_components(whole, state)
+    assert_same_rows(result, identity_sql.INCREMENTAL_COMPONENTS, tables("odd"))
+    labels = {r.id: r.component for r in identity_components(whole).collect()}
+    assert {r.id: r.component for r in result.collect()} == labels
+    # Nothing new: nothing is stored, the labels stay.
+    stored = sorted(os.listdir(f"{state}/labels"))
+    assert incremental_components(whole, state).count() == len(labels)
+    assert sorted(os.listdir(f"{state}/labels")) == stored
 
 
 def test_every_stored_batch_equals_components_of_the_rows_so_far(spark, scratch):
@@ -88,13 +100,13 @@ def test_every_stored_batch_equals_components_of_the_rows_so_far(spark, scratch)
     from adlens.operators.identity import incremental_components, request_batch
     from tests.test_components import _union_find
     log = I.log(spark, tables("sf0.001"))
-    state = os.path.join(scratch, "labels")
+    state = os.path.join(scratch, "state")
     incremental_components(log, state)
     rows = log.select(request_batch().alias("b"), all_user_ids().alias("ids")).where(F.size("ids") > 0).collect()
     labels = sorted({r.b for r in rows if r.b is not None}) + ([None] if any(r.b is None for r in rows) else [])
+    stored = sorted(os.listdir(f"{state}/labels"))
+    assert len(stored) == len(labels)
     for index, label in enumerate(labels):
-        seen = [r.ids for r in rows if r.b in labels[:index + 1]]
-        edges = [(ids[0], i) for ids in seen for i in ids]
-        expected = _union_find(edges)
-        stored = {r.id: r.component for r in spark.read.parquet(f"{state}/batch={index}").collect()}
-        assert stored == expected, label
+        edges = [(r.ids[0], i) for r in rows if r.b in labels[:index + 1] for i in r.ids]
+        got = {r.id: r.component for r in spark.read.parquet(f"{state}/labels/{stored[index]}").collect()}
+        assert got == _union_find(edges), label

@@ -8,7 +8,7 @@ from tests.rows import log_rows
 def _tags(spark, rows, rules, **side):
     em = tagging.tag_emissions(log_rows(spark, *rows), ["sessionid"], rules, **side)
     out = {}
-    for r in em.orderBy("sessionid", "rule", "pos").collect():
+    for r in em.collect():
         out.setdefault(r.sessionid, []).append(r.tag)
     return out
 
@@ -39,10 +39,10 @@ def test_app_names_fall_back_to_the_dictionary_then_the_id(spark):
 
 
 def test_keywords_keep_three_to_eight_characters_and_drop_stop_words(spark):
-    stop = spark.createDataFrame([("TV版",), ("电视剧",)], "word string")
-    rows = [{"sessionid": "k", "keywords": "ab|abc|abc|12345678|123456789|TV版||电视剧 |x"},
+    stop = spark.createDataFrame([("促销品",), ("样例词",)], "word string")
+    rows = [{"sessionid": "k", "keywords": "ab|abc|abc|12345678|123456789|促销品||样例词 |x"},
             {"sessionid": "n", "keywords": None}]
-    assert _tags(spark, rows, [R.KEYWORDS], stopwords=stop) == {"k": ["Kabc", "Kabc", "K12345678", "K电视剧 "]}
+    assert _tags(spark, rows, [R.KEYWORDS], stopwords=stop) == {"k": ["Kabc", "Kabc", "K12345678", "K样例词 "]}
 
 
 def test_device_codes_match_exactly(spark):
@@ -67,10 +67,10 @@ def test_location_tags_skip_blank_names(spark, province, city, expected):
 def test_row_tags_follow_rule_order(spark):
     app_dict = spark.createDataFrame([("a1", "One")], "appid string, appname string")
     stop = spark.createDataFrame([("stop",)], "word string")
-    cache = spark.createDataFrame([("wx4ew8q6", ["Harbor", "Market"])], "geohash string, areas array<string>")
+    cache = spark.createDataFrame([("y0000000", ["Harbor", "Market"])], "geohash string, areas array<string>")
     row = {"sessionid": "r", "adspacetype": 2, "adspacetypename": "n", "adplatformproviderid": 7,
            "appid": "a1", "keywords": "stop|word", "client": 2, "networkmannername": "4G", "ispname": "x",
-           "provincename": "P", "cityname": "C", "long": "116.310003", "lat": "39.991957"}
+           "provincename": "P", "cityname": "C", "long": "90.0", "lat": "45.0"}
     out = tagging.row_tags(log_rows(spark, row), app_dict, stop, cache).first()
     assert [t.tag for t in out.tags] == ["LC02", "LNn", "CN7", "APPOne", "Kword", "D00010002", "D00020002",
                                          "D00030004", "ZPP", "ZCC", "Harbor", "Market"]
