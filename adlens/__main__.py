@@ -3,7 +3,9 @@
 Commands:
 
 * ``region-report TABLES_DIR``        print the province and city report, one line per group
-* ``etl LINES_PARQUET OUT``           convert raw log lines to the typed log (Snappy Parquet)
+* ``etl LINES OUT``                   convert raw log text files to the typed log (Snappy Parquet);
+                                      with ``--parquet``, LINES is a table of lines instead
+* ``app-dict FILES OUT``              parse app dictionary text files into one name per app id (Parquet)
 * ``run JOB TABLES_DIR OUT``          run any named job and write its rows as Parquet to OUT
 * ``jobs``                            list the named jobs
 """
@@ -16,6 +18,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from adlens.plans import jobs as named
+from adlens.sources.dictionaries import parse_app_dict
+from adlens.sources.log_text import typed_log, write_typed_log
+from adlens.sources.raw_text import log_lines, numbered_lines
 
 
 def _jobs() -> dict:
@@ -31,6 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     e = sub.add_parser("etl")
     e.add_argument("lines")
     e.add_argument("out")
+    e.add_argument("--parquet", action="store_true")
+    a = sub.add_parser("app-dict")
+    a.add_argument("files")
+    a.add_argument("out")
     j = sub.add_parser("run")
     j.add_argument("job")
     j.add_argument("tables_dir")
@@ -47,8 +56,10 @@ def main(argv: list[str] | None = None) -> None:
         for row in named.report_region_lines(spark, args.tables_dir).toLocalIterator():
             print(row.line)
     elif args.cmd == "etl":
-        from adlens.sources.log_text import typed_log, write_typed_log
-        write_typed_log(typed_log(spark.read.parquet(args.lines)), args.out)
+        lines = spark.read.parquet(args.lines) if args.parquet else log_lines(spark, args.lines)
+        write_typed_log(typed_log(lines), args.out)
+    elif args.cmd == "app-dict":
+        parse_app_dict(numbered_lines(spark, args.files)).write.parquet(args.out)
     elif args.cmd == "run":
         _jobs()[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.out)
 

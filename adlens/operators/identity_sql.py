@@ -60,6 +60,16 @@ tagged AS (SELECT c.component, e.tag, count(*) AS weight
 all_rows AS (SELECT * FROM tagged UNION ALL SELECT component, id, 0 FROM comp)
 SELECT component, tag, CAST(sum(weight) AS BIGINT) AS weight FROM all_rows GROUP BY 1, 2"""
 
+UNIFIED_TAG_STRINGS = f"""
+WITH keys AS ({NUMERIC_KEYS}),
+summed AS (SELECT numeric_id, tag, sum(weight) AS weight FROM ({UNIFIED_PROFILES}) JOIN keys USING (component) GROUP BY 1, 2)
+SELECT numeric_id, string_agg(tag || ',' || CAST(weight AS BIGINT), ',' ORDER BY tag) AS tags FROM summed GROUP BY numeric_id"""
+
+PERSON_HISTORY = f"""
+WITH entries AS (SELECT user_key, day, unnest(tags) AS t FROM profile_history)
+SELECT coalesce(c.component, e.user_key) AS component, e.day, e.t.tag AS tag, CAST(sum(coalesce(e.t.weight, 0)) AS BIGINT) AS weight
+FROM entries e LEFT JOIN {components(EDGES)} c ON c.id = e.user_key WHERE e.t.tag IS NOT NULL GROUP BY 1, 2, 3"""
+
 UNIFIED_PREVIEW = f"SELECT * FROM ({UNIFIED_PROFILES}) ORDER BY component, tag LIMIT 20"
 
 _MEMBER_LINKS = "SELECT src_id AS src, dst_id AS dst FROM member_links"

@@ -100,6 +100,16 @@ PROFILE_TAG_STRINGS = f"""
 SELECT user_key, string_agg(tag || ',' || weight, ',' ORDER BY tag) AS tags
 FROM ({USER_TAG_WEIGHTS}) GROUP BY user_key"""
 
+# Device models at weight 1, and keywords at weight 3 on effective clicks.
+CUSTOM_RULE_WEIGHTS = f"""
+WITH tags AS (
+  SELECT user_key, 'DV' || device AS tag, 1 AS weight FROM {_KEYED} WHERE {not_blank('device')}
+  UNION ALL
+  SELECT user_key, 'Q' || word, weight FROM (
+    SELECT user_key, unnest(string_split(keywords, '|')) AS word,
+           CASE WHEN requestmode = 3 AND iseffective = 1 THEN 3 ELSE 1 END AS weight FROM {_KEYED}) WHERE word <> '')
+SELECT user_key, tag, CAST(sum(weight) AS BIGINT) AS weight FROM tags GROUP BY 1, 2"""
+
 PRIMARY_USER_ID = f"SELECT sessionid, {PRIMARY_ID} AS user_key FROM adlog"
 
 ALL_USER_IDS = f"SELECT sessionid, {ALL_IDS} AS ids FROM adlog"

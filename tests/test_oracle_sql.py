@@ -1,6 +1,6 @@
 import pytest
 
-from adlens.operators import dictionaries_sql, geo_sql, geocode_sql, identity_sql, lines_sql, profiles_sql
+from adlens.operators import dictionaries_sql, geo_sql, geocode_sql, identity_sql, lines_sql, profiles_sql, tagging_sql
 from adlens.plans import jobs
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -25,6 +25,9 @@ CASES = [
     (jobs.identity_numeric_keys, identity_sql.NUMERIC_KEYS),
     (jobs.identity_hot_ids, identity_sql.HOT_IDS),
     (jobs.profile_unified, identity_sql.UNIFIED_PROFILES),
+    (jobs.profile_unified_tag_strings, identity_sql.UNIFIED_TAG_STRINGS),
+    (jobs.person_profile_history, identity_sql.PERSON_HISTORY),
+    (jobs.profile_custom_rules, tagging_sql.CUSTOM_RULE_WEIGHTS),
     (jobs.profile_unified_preview, identity_sql.UNIFIED_PREVIEW),
     (jobs.member_components, identity_sql.MEMBER_COMPONENTS),
     (jobs.member_component_attrs, identity_sql.MEMBER_COMPONENT_ATTRS),
