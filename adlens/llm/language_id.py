@@ -73,8 +73,10 @@ def profiles(docs: DataFrame, fit_docs: int = FIT_DOCS) -> DataFrame:
     """(lang, ngram, rank) from rows of (doc_id, text, lang) that have both text and lang."""
     docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    if sizes.limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
+        raise ValueError(f"over {MAX_LANGUAGES} languages to learn")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("docs") < fit_docs
-    counts = (docs.join(sizes, "lang").where(drawn).select("text", "lang")
+    counts = (docs.join(F.broadcast(sizes), "lang").where(drawn).select("text", "lang")
               .mapInArrow(_count_by_language, "lang string, ngram long, n long")
               .groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
@@ -89,10 +91,8 @@ def fitted(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Callable[[Column], Colu
     nothing could be learned, are ``und`` with score 0. Equally near languages: the first
     in code-point order.
     """
-    rows = profiles(docs, fit_docs).limit(MAX_LANGUAGES * PROFILE_NGRAMS + 1).collect()
+    rows = profiles(docs, fit_docs).collect()  # at most PROFILE_NGRAMS for each of MAX_LANGUAGES
     langs = sorted({r["lang"] for r in rows})
-    if len(langs) > MAX_LANGUAGES or len(rows) > MAX_LANGUAGES * PROFILE_NGRAMS:
-        raise ValueError(f"over {MAX_LANGUAGES} languages to learn")
     ngrams = np.unique(np.array([r["ngram"] for r in rows], np.int64))
     ranks = np.full((len(langs), len(ngrams) + 1), -1, np.int32)  # the last column: n-grams in no profile
     index = {lang: k for k, lang in enumerate(langs)}

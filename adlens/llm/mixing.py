@@ -133,7 +133,7 @@ def mixed_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     times = (mix(_sized(docs), seed).withColumn("times", F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + draw).cast("int"))
              .groupBy("doc_id").agg(F.max("times").alias(names[1])).where(F.col(names[1]) > 0)
              .withColumnRenamed("doc_id", names[0]))
-    return (docs.join(times, docs["doc_id"] == times[names[0]])
+    return (docs.join(times, docs["doc_id"].eqNullSafe(times[names[0]]))
             .withColumn(names[1], F.explode(F.sequence(F.lit(1), F.col(names[1])))).select(*[docs[c] for c in docs.columns]))
 
 

@@ -247,7 +247,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the near duplicates: the row with the smallest id of each class stays."""
+    """``docs`` without the near duplicates: the document with the smallest id of each class stays.
+
+    Rows that share an id are one document. Rows with a null id stay.
+    """
     gone = tables.free_name(docs, "gone")
     extra = near_duplicates(docs, doc_id, text).where("doc_id <> component_id").select(F.col("doc_id").alias(gone))
     return docs.join(extra, docs[doc_id] == extra[gone], "left_anti")

@@ -132,13 +132,12 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     classes = nodes.join(others, "node", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
-    usable = F.expr(VALID) & F.col("vec_id").isNotNull()
-    key = lambda c: F.when(usable, F.col(c))
-    lone = F.when(~F.coalesce(usable, F.lit(False)), F.xxhash64("vec_id"))  # spreads the rows without partners
-    return (vectors.select("vec_id", key("label").alias("label"), key("embedding").alias("embedding"), lone.alias("lone"))
-            .join(classes.withColumn("lone", F.lit(None).cast("long")).withColumnRenamed("label", "l")
-                  .withColumnRenamed("embedding", "e").drop("lone"),
-                  (F.col("label") == F.col("l")) & (F.col("embedding") == F.col("e")), "left")
+    # Rows that link with nothing have no class; a key of their own spreads them over all tasks.
+    usable = F.coalesce(F.expr(VALID) & F.col("vec_id").isNotNull(), F.lit(False))
+    lone = F.when(usable, F.lit(0)).otherwise(F.xxhash64("vec_id").bitwiseOR(F.lit(1)))
+    classes = classes.select(F.col("label").alias("l"), F.col("embedding").alias("e"), F.lit(0).alias("z"), "n_links", "component_id")
+    return (vectors.withColumn("lone", lone)
+            .join(classes, (F.col("lone") == F.col("z")) & (F.col("label") == F.col("l")) & (F.col("embedding") == F.col("e")), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
