@@ -1 +1 @@
-"""Column expressions shared by the jobs. Everything here stays inside the JVM."""
+"""Column expressions shared by the jobs. All but the formatter of report lines stay inside the JVM."""
