@@ -41,6 +41,7 @@ PART_QUERIES = 256
 # it in over 1/LEADER_SHARE of its shingles; all other pairs are considered afterwards.
 LEADERS = 8
 LEADER_SHARE = 20
+LEADER_ROUNDS = 2
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +189,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     levels = spark.sparkContext.broadcast(frequency_levels(docs, text))
     summary = tables.stored(shingle_summary(docs, doc_id, text, levels), "shingle_summary")
 
-    entries = summary.select("set_id", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
+    # ``left``: the shingles of the set from this one on.
+    entries = (summary.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
+               .select("shingle", "set_id", "n", (F.col("n") - F.col("at")).alias("left")).repartition("shingle"))
     several = entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
     shared = tables.stored(entries.join(several.select("shingle"), "shingle", "left_semi").distinct(), "shared_shingles")
     ids = shared.select("set_id").distinct()
@@ -204,36 +207,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         sets = tables.stored(found.select("set_id", ordered("text").alias("shingles")), "shingle_sets")
         return tables.stored(verified(queries, members, sets), "set_links")
 
-    masks = [int(x) for x in np.random.default_rng(7).integers(1 << 62, size=LEADERS)]
-    firsts = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in masks]
-    leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*firsts)).alias("leaders"))
-    led = (shared.join(leaders, "shingle").select("set_id", "n", F.explode("leaders").alias("tree"))
-           .where("set_id <> tree").groupBy("set_id", "n", "tree").count()
-           .where(F.col("count") * LEADER_SHARE > F.col("n")).drop("count"))
-    links = links_among(led.select("tree", F.col("tree").alias("set_id")).distinct(), led)
-    joined = connected_components(links, ids, vertex="set_id").withColumnRenamed("id", "set_id")
-
-    ends = (summary.where("n > 0").select("set_id", "n", F.element_at("prefix", -1).alias("end"))
-            .groupBy("set_id", "n").agg(F.first("end").alias("end")))
-    placed = tables.stored(joined.join(ends, "set_id"), "placed_sets")
-    groups = placed.groupBy("component").agg(
-        F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"),
-        F.min("end").alias("first_end"), F.max("end").alias("last_end"))
-    apart = shared.join(placed.select("set_id", "component"), "set_id").select("shingle", "set_id", "component")
-    mixed = apart.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    apart = tables.stored(apart.join(mixed.select("shingle"), "shingle", "left_semi")
-                          .join(groups.select("component", "sets"), "component"), "shingles_across")
-    held_by = apart.select("shingle", F.col("component").alias("tree"), F.col("sets").alias("larger")).distinct()
-    meets = (apart.join(held_by, "shingle").where("sets < larger or sets = larger and component < tree")
-             .groupBy("set_id", "tree").count())
-    # What the two sets of a link share is among the shingles counted here and those beyond
-    # the leading part of the set whose part ends first. Sizes are at most a quarter apart.
-    asking = (meets.join(placed.select("set_id", "n", "end"), "set_id").join(groups.withColumnRenamed("component", "tree"), "tree")
-              .where("4 * most >= 3 * n and 3 * least <= 4 * n")
-              .where("""end <= last_end and 7 * (count + (3 * n + 3) div 4 - 1) >= 3 * n + 3 * greatest(least, 0.75 * n)
-                        or first_end <= end and 7 * count >= 3 * n - 2.25 * least(most, n / 0.75)""")
-              .select("tree", "set_id"))
-    asking = tables.stored(asking, "asking_sets")
+    # Each round has leaders of its own and takes only the shingles that components still share.
+    links, current = None, shared
+    for seed in range(LEADER_ROUNDS):
+        masks = [int(x) for x in np.random.default_rng(seed).integers(1 << 62, size=LEADERS)]
+        firsts = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in masks]
+        leaders = current.groupBy("shingle").agg(F.array_distinct(F.array(*firsts)).alias("leaders"))
+        led = (current.join(leaders, "shingle").select("set_id", "n", F.explode("leaders").alias("tree"))
+               .where("set_id <> tree").groupBy("set_id", "n", "tree").count()
+               .where(F.col("count") * LEADER_SHARE > F.col("n")).drop("count"))
+        found = links_among(led.select("tree", F.col("tree").alias("set_id")).distinct(), led)
+        links = found if links is None else links.unionByName(found)
+        joined = connected_components(links, ids, vertex="set_id").withColumnRenamed("id", "set_id")
+        within = shared.join(joined, "set_id")
+        mixed = within.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+        current = tables.stored(within.join(mixed.select("shingle"), "shingle", "left_semi"), "shingles_across")
+
+    placed = tables.stored(joined.join(summary.where("n > 0").select("set_id", "n").distinct(), "set_id"), "placed_sets")
+    apart = current.join(placed.groupBy("component").agg(F.count(F.lit(1)).alias("sets")), "component")
+    held_by = (apart.groupBy("shingle", F.col("component").alias("tree"), F.col("sets").alias("larger"))
+               .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("most_left")))
+    # The first shingle that a linked pair shares leaves both sets enough to reach the threshold, and
+    # one is at most a third larger than the other. Frequent shingles come too late in a set for that.
+    near = F.expr("""(sets < larger or sets = larger and component < tree) and 4 * most >= 3 * n and 3 * least <= 4 * n
+                     and 7 * least(left, most_left) >= 3 * n + 3 * greatest(least, 0.75 * n)""")
+    asking = tables.stored(apart.join(held_by, "shingle").where(near).select("tree", "set_id").distinct(), "asking_sets")
     asked = (placed.withColumnRenamed("component", "tree").join(asking.select("tree").distinct(), "tree", "left_semi")
              .select("tree", "set_id", "n"))
     more = links_among(asking, asked)
