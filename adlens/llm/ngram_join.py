@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm import tables, texts
@@ -191,9 +191,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     # ``left``: the shingles of the set from this one on.
     entries = (summary.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-               .select("shingle", "set_id", "n", (F.col("n") - F.col("at")).alias("left")).repartition("shingle"))
-    several = entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
-    shared = tables.stored(entries.join(several.select("shingle"), "shingle", "left_semi").distinct(), "shared_shingles")
+               .select("shingle", "set_id", "n", (F.col("n") - F.col("at")).cast("int").alias("left")))
+    same = Window.partitionBy("shingle")  # one shuffle of the leading parts finds and keeps what several sets hold
+    shared = tables.stored(entries.withColumn("several", F.min("set_id").over(same) < F.max("set_id").over(same))
+                           .where("several").drop("several").distinct(), "shared_shingles")
     ids = shared.select("set_id").distinct()
     ordered = F.arrow_udf(lambda column: _lists([_ordered(x, levels.value) for x in texts.shingle_sets(column)]),
                           "array<long>").asNondeterministic()
