@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import tables, texts
@@ -191,10 +191,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     # ``left``: the shingles of the set from this one on.
     entries = (summary.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-               .select("shingle", "set_id", "n", (F.col("n") - F.col("at")).cast("int").alias("left")))
-    same = Window.partitionBy("shingle")  # one shuffle of the leading parts finds and keeps what several sets hold
-    shared = tables.stored(entries.withColumn("several", F.min("set_id").over(same) < F.max("set_id").over(same))
-                           .where("several").drop("several").distinct(), "shared_shingles")
+               .select("shingle", "set_id", "n", (F.col("n") - F.col("at")).cast("int").alias("left")).repartition("shingle"))
+    # The always-true tests keep all columns in use, so Spark shuffles the entries once for both sides of the join.
+    several = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("n"),
+                                              F.max("left").alias("left")).where("a < b and n > 0 and left > 0"))
+    shared = tables.stored(entries.join(several.select("shingle"), "shingle", "left_semi").distinct(), "shared_shingles")
     ids = shared.select("set_id").distinct()
     ordered = F.arrow_udf(lambda column: _lists([_ordered(x, levels.value) for x in texts.shingle_sets(column)]),
                           "array<long>").asNondeterministic()
@@ -204,7 +205,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         wanted = queries.select("set_id").unionByName(members.select("set_id")).distinct()
         chosen = tables.stored(summary.join(wanted, "set_id", "left_semi").groupBy("set_id")
                                .agg(F.min("doc_id").alias("doc_id")), "chosen_documents")
-        found = tables.rows_of(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), chosen, "doc_id")
+        found = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+                 .join(tables.sent_if_few(chosen), "doc_id"))
         sets = tables.stored(found.select("set_id", ordered("text").alias("shingles")), "shingle_sets")
         return tables.stored(verified(queries, members, sets), "set_links")
 
@@ -251,8 +253,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Rows that share an id are one document. Rows with a null id stay.
     """
     gone = tables.free_name(docs, "gone")
-    extra = near_duplicates(docs, doc_id, text).where("doc_id <> component_id").select(F.col("doc_id").alias(gone))
-    return docs.join(extra, docs[doc_id] == extra[gone], "left_anti")
+    extra = tables.stored(near_duplicates(docs, doc_id, text).where("doc_id <> component_id")
+                          .select(F.col("doc_id").alias(gone)), "near_duplicates")
+    return docs.join(tables.sent_if_few(extra), docs[doc_id] == extra[gone], "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

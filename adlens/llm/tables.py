@@ -33,10 +33,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rows_of(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """``df`` joined with ``ids`` on ``key``. Few ids are sent to the wide rows; many meet them in a shuffle."""
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if few else ids, key)
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids`` for a join with wide rows: few are sent to the wide rows, many meet them in a shuffle."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
 
 def is_held_out(doc_id: Column) -> Column:
