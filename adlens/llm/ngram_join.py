@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import tables, texts
@@ -40,7 +40,7 @@ PART_QUERIES = 256
 # ones in as many different orders. A set is compared with a leader at once if it meets
 # it in over 1/LEADER_SHARE of its shingles; all other pairs are considered afterwards.
 LEADERS = 8
-LEADER_SHARE = 20
+LEADER_SHARE = 8
 LEADER_ROUNDS = 2
 
 
@@ -97,6 +97,10 @@ def _ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.sort((level << np.uint64(60)) | (shingles >> np.uint64(4))).astype(np.int64)
 
 
+def _set_id(shingles: np.ndarray) -> int:
+    return int(texts.mixed(texts.mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0] >> np.uint64(1))
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
@@ -110,7 +114,7 @@ def shingle_summary(docs: DataFrame, doc_id: str, text: str, levels) -> DataFram
         for shingles in texts.shingle_sets(column):
             n = len(shingles)
             sizes.append(n)
-            ids.append(int(texts.mixed(texts.mixed(shingles).sum(keepdims=True) + np.uint64(n))[0] >> np.uint64(1)))
+            ids.append(_set_id(shingles))
             leading.append(_ordered(shingles, levels.value)[:n - (3 * n + 3) // 4 + 1] if n else np.zeros(0, np.int64))
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(leading)],
                                           ["n", "set_id", "prefix"])
@@ -165,6 +169,18 @@ def _compare(group: pa.Table) -> pa.Table:
     return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
 
+def ordered_sets(docs: DataFrame, text: str, levels) -> DataFrame:
+    """(set_id, wanted, shingles): the whole set of every text in the global order."""
+
+    def ordered(column: pa.Array) -> pa.Array:
+        sets = list(texts.shingle_sets(column))
+        return pa.StructArray.from_arrays([pa.array(map(_set_id, sets), pa.int64()), _lists([_ordered(x, levels.value) for x in sets])],
+                                          ["set_id", "shingles"])
+
+    made = F.arrow_udf(ordered, "set_id long, shingles array<long>").asNondeterministic()
+    return docs.select("wanted", made(F.col(text)).alias("s")).select("s.set_id", "wanted", "s.shingles")
+
+
 def verified(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (src, dst) between the queries (tree, set_id) and the members (tree, set_id, n) of the same tree."""
     share = lambda by: F.pmod(F.xxhash64("set_id"), by).cast("int")
@@ -173,7 +189,21 @@ def verified(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFra
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     rows = (members.join(parts, "tree").select("tree", share(F.col("parts")).alias("part"), every("turns").alias("turn"), "set_id", F.lit(False).alias("asks"))
             .unionByName(queries.join(parts, "tree").select("tree", every("parts").alias("part"), share(F.col("turns")).alias("turn"), "set_id", F.lit(True).alias("asks"))))
-    return rows.join(sets, "set_id").groupBy("tree", "part", "turn").applyInArrow(_compare, "src long, dst long")
+    # Few rows are sent to the sets, which then move once, to their trees.
+    rows = tables.sent_if_few(tables.stored(rows, "tree_rows"))
+    return sets.join(rows, "set_id").groupBy("tree", "part", "turn").applyInArrow(_compare, "src long, dst long")
+
+
+def _enough(shared: Column) -> Column:
+    """Whether a set of ``n`` shingles can link with one of ``least`` to ``most``, if their leading parts share so many.
+
+    Linked sets of n and m shingles share at least 3/7 (n + m). Beyond the leading part that ends
+    first in the global order they share at most 3/4 of that set, so the rest lies in both leading
+    parts. As a function of m this bound is lowest at one of the ends.
+    """
+    bound = lambda m: 12 * (F.col("n") + m) - 21 * F.greatest(F.col("n").cast("double"), m)
+    fewest, most = F.greatest(F.col("least"), 0.75 * F.col("n")), F.least(F.col("most"), 4 * F.col("n") / 3)
+    return 28 * shared > F.least(bound(fewest), bound(most))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,16 +219,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     levels = spark.sparkContext.broadcast(frequency_levels(docs, text))
     summary = tables.stored(shingle_summary(docs, doc_id, text, levels), "shingle_summary")
 
-    # ``left``: the shingles of the set from this one on.
-    entries = (summary.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-               .select("shingle", "set_id", "n", (F.col("n") - F.col("at")).cast("int").alias("left")).repartition("shingle"))
-    # The always-true tests keep all columns in use, so Spark shuffles the entries once for both sides of the join.
-    several = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("n"),
-                                              F.max("left").alias("left")).where("a < b and n > 0 and left > 0"))
-    shared = tables.stored(entries.join(several.select("shingle"), "shingle", "left_semi").distinct(), "shared_shingles")
+    entries = summary.select("set_id", "n", F.explode("prefix").alias("shingle")).select("shingle", "set_id", "n").repartition("shingle")
+    # The always-true test keeps all columns in use, and an inner join stays above the shuffle (a
+    # semi join would be moved below it), so Spark shuffles the entries once for both of its sides.
+    several = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("most"))
+               .where("a < b and most > 0").select("shingle"))
+    shared = tables.stored(entries.join(several, "shingle").distinct(), "shared_shingles")
     ids = shared.select("set_id").distinct()
-    ordered = F.arrow_udf(lambda column: _lists([_ordered(x, levels.value) for x in texts.shingle_sets(column)]),
-                          "array<long>").asNondeterministic()
 
     def links_among(queries: DataFrame, members: DataFrame) -> DataFrame:
         queries, members = tables.stored(queries, "tree_queries"), tables.stored(members, "tree_members")
@@ -206,8 +233,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         chosen = tables.stored(summary.join(wanted, "set_id", "left_semi").groupBy("set_id")
                                .agg(F.min("doc_id").alias("doc_id")), "chosen_documents")
         found = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-                 .join(tables.sent_if_few(chosen), "doc_id"))
-        sets = tables.stored(found.select("set_id", ordered("text").alias("shingles")), "shingle_sets")
+                 .join(tables.sent_if_few(chosen.withColumnRenamed("set_id", "wanted")), "doc_id"))
+        # Another text may stand under the same id.
+        sets = ordered_sets(found, "text", levels).where("set_id = wanted").drop("wanted")
         return tables.stored(verified(queries, members, sets), "set_links")
 
     # Each round has leaders of its own and takes only the shingles that components still share.
@@ -227,14 +255,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         current = tables.stored(within.join(mixed.select("shingle"), "shingle", "left_semi"), "shingles_across")
 
     placed = tables.stored(joined.join(summary.where("n > 0").select("set_id", "n").distinct(), "set_id"), "placed_sets")
-    apart = current.join(placed.groupBy("component").agg(F.count(F.lit(1)).alias("sets")), "component")
+    apart = (current.join(placed.groupBy("component").agg(F.count(F.lit(1)).alias("sets")), "component")
+             .join(current.groupBy("set_id").agg(F.count(F.lit(1)).alias("open")), "set_id"))
     held_by = (apart.groupBy("shingle", F.col("component").alias("tree"), F.col("sets").alias("larger"))
-               .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("most_left")))
-    # The first shingle that a linked pair shares leaves both sets enough to reach the threshold, and
-    # one is at most a third larger than the other. Frequent shingles come too late in a set for that.
-    near = F.expr("""(sets < larger or sets = larger and component < tree) and 4 * most >= 3 * n and 3 * least <= 4 * n
-                     and 7 * least(left, most_left) >= 3 * n + 3 * greatest(least, 0.75 * n)""")
-    asking = tables.stored(apart.join(held_by, "shingle").where(near).select("tree", "set_id").distinct(), "asking_sets")
+               .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("open").alias("most_open")))
+    # The smaller component asks. One set of a linked pair is at most a third larger than the other, and
+    # their leading parts share enough shingles: see ``_enough``. That holds for all that a set still
+    # shares with other components, and for what it shares with the one it asks.
+    near = F.expr("(sets < larger or sets = larger and component < tree) and 4 * most >= 3 * n and 3 * least <= 4 * n")
+    asking = tables.stored(
+        apart.join(held_by, "shingle").where(near & _enough(F.least("open", "most_open")))
+        .groupBy("tree", "set_id", "n").agg(F.count(F.lit(1)).alias("both"), F.min("least").alias("least"), F.max("most").alias("most"))
+        .where(_enough(F.col("both"))).select("tree", "set_id"), "asking_sets")
     asked = (placed.withColumnRenamed("component", "tree").join(asking.select("tree").distinct(), "tree", "left_semi")
              .select("tree", "set_id", "n"))
     more = links_among(asking, asked)
