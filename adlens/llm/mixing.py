@@ -1,11 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
-The documents of a source are laid end to end in a seeded order and cut into blocks of
-equally many words. The mix has a fixed number of blocks in several shards. The blocks
-of the first k shards go to the sources with the highest quotients target / (2i + 1),
-so each shard has whole quotas that keep to the targets. A seeded order of each
-source's blocks then fills its quotas; a source whose target exceeds its size goes
-through its blocks a second time.
+The mix has several shards of equally many words. The words of the first k shards go
+to the sources with the highest quotients target / (2i + 1), so each shard has whole
+quotas that keep to the targets, however small a source is beside the others. The
+documents of each source, laid end to end in a seeded order, then fill its quotas; a
+source whose target exceeds its size goes through its documents a second time.
 """
 
 from __future__ import annotations
@@ -19,13 +18,10 @@ from adlens.llm import tables
 WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
-BLOCKS = 1 << 17
 SHARDS = 16
 SEED = 11
 # Documents are ordered within this many hash buckets per source, so no task holds a whole source.
 BUCKETS = 1 << 12
-# Steps through a source's blocks: primes above BLOCKS, so every block comes up once per pass.
-STEPS = (611953, 746773, 882377, 1015843)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -55,15 +51,14 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .select("source", "source_size", F.least(cap.cast("double"), weight * F.col("level")).alias("target")))
 
 
-def block_quotas(targets: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``targets`` with ``block_words`` and ``filled``: the source's blocks in the first 1, 2, ... shards."""
+def word_quotas(targets: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``targets`` with ``filled``: the source's words in the first 1, 2, ... shards."""
     everyone = Window.partitionBy(F.lit(0))
     words = F.sum("target").over(everyone)
     by_shard = Window.partitionBy("shard")
     votes = (targets.withColumn("words", words).withColumn("sources", F.count(F.lit(1)).over(everyone))
-             .withColumn("block_words", F.greatest(F.lit(1), F.ceil(F.col("words") / BLOCKS)).cast("long"))
              .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
-             .withColumn("seats", F.round(F.col("words") / F.col("block_words") * F.col("shard") / shards).cast("long")))
+             .withColumn("seats", F.round(F.col("words") * F.col("shard") / shards).cast("long")))
     # Quotients no smaller than half of 1/d number floor(target * d + 1/2). These two choices of
     # d give too few seats and too many, so only the few quotients between them are ranked.
     count = lambda d: F.coalesce(F.floor(F.col("target") * d / F.col("words") + 0.5), F.lit(0)).cast("long")
@@ -74,10 +69,10 @@ def block_quotas(targets: DataFrame, shards: int = SHARDS) -> DataFrame:
     won = (votes.where("most > sure").withColumn("i", F.explode(F.expr("sequence(sure, most - 1)")))
            .withColumn("quotient", F.col("target") / (2 * F.col("i") + 1)).where("quotient > 0")
            .withColumn("place", F.row_number().over(best)).where("place <= open")
-           .select("source", "source_size", "target", "block_words", "shard", F.lit(1).cast("long").alias("seats")))
-    sure = votes.select("source", "source_size", "target", "block_words", "shard", F.col("sure").alias("seats"))
-    return (sure.unionByName(won).groupBy("source", "source_size", "target", "block_words", "shard").agg(F.sum("seats").alias("n"))
-            .groupBy("source", "source_size", "target", "block_words")
+           .select("source", "source_size", "target", "shard", F.lit(1).cast("long").alias("seats")))
+    sure = votes.select("source", "source_size", "target", "shard", F.col("sure").alias("seats"))
+    return (sure.unionByName(won).groupBy("source", "source_size", "target", "shard").agg(F.sum("seats").alias("n"))
+            .groupBy("source", "source_size", "target")
             .agg(F.transform(F.sort_array(F.collect_list(F.struct("shard", "n"))), lambda x: x["n"]).alias("filled")))
 
 
@@ -92,7 +87,7 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     docs = docs.withColumn("bucket", F.pmod(order, F.lit(BUCKETS)).cast("int"))
     buckets = docs.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    plan = block_quotas(source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size"))))
+    plan = word_quotas(source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size"))))
     starts = (buckets.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).drop("words")
               .withColumnsRenamed({"source": "s", "bucket": "b"}))
     plan = plan.withColumnRenamed("source", "p")
@@ -100,20 +95,16 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     placed = (docs.withColumn("within", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
               .join(plan, F.col("source").eqNullSafe(F.col("p")))
-              .withColumn("at", F.col("before") + F.col("within"))
-              .withColumn("blocks", F.expr("(source_size + block_words - 1) div block_words"))
-              .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(BLOCKS)))
-              .withColumn("step", F.get(F.array(*map(F.lit, STEPS)), F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(len(STEPS))).cast("int"))))
-    parts = F.expr(f"""if(size = 0, array(), flatten(transform(
-        sequence(at div block_words, (at + size - 1) div block_words), b -> transform(
-            filter(sequence(0, {MAX_REPEATS - 1}), p -> p * blocks + pmod(b * step + start, blocks) < element_at(filled, -1)),
-            p -> named_struct(
-                'shard', size(filter(filled, f -> f <= p * blocks + pmod(b * step + start, blocks))),
-                'pass', p,
-                'first_word', greatest(b * block_words - at, 0L),
-                'words', least((b + 1) * block_words, at + size) - greatest(b * block_words, at))))))""")
-    return (placed.withColumn("parts", parts)
-            .withColumn("taken", F.aggregate("parts", F.lit(0).cast("long"), lambda total, x: total + x["words"]))
+              .withColumn("at", F.col("before") + F.col("within")))
+    parts = F.expr(f"""filter(flatten(transform(sequence(0, {MAX_REPEATS - 1}), p -> transform(filled, (upto, k) -> named_struct(
+        'shard', k,
+        'pass', p,
+        'first_word', greatest(coalesce(get(filled, k - 1), 0L) - p * source_size - at, 0L),
+        'words', least(upto - p * source_size, at + size) - greatest(coalesce(get(filled, k - 1), 0L) - p * source_size, at))))),
+        part -> part.words > 0)""")
+    # Equals the sum over ``parts``, which need not be made where only this is used.
+    in_pass = lambda p: F.least(F.greatest(F.element_at("filled", -1) - p * F.col("source_size") - F.col("at"), F.lit(0)), F.col("size"))
+    return (placed.withColumn("parts", parts).withColumn("taken", sum(map(in_pass, range(MAX_REPEATS)), F.lit(0).cast("long")))
             .select("doc_id", "source", "size", "source_size", "target", "parts", "taken"))
 
 

@@ -29,12 +29,11 @@ def _quotas(targets, seats):
     return won
 
 
-def test_quotas_go_to_the_highest_quotients_in_every_shard(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "BLOCKS", 100)
+def test_quotas_go_to_the_highest_quotients_in_every_shard(spark):
     targets = {"a": 700.0, "b": 55.0, "c": 31.0, "d": 0.0, "e": 214.0}
     df = spark.createDataFrame([(s, 1000, t) for s, t in targets.items()], "source string, source_size long, target double")
-    for r in mixing.block_quotas(df, shards=4).collect():
-        assert r.filled == [_quotas(targets, seats)[r.source] for seats in (25, 50, 75, 100)]
+    for r in mixing.word_quotas(df, shards=4).collect():
+        assert r.filled == [_quotas(targets, seats)[r.source] for seats in (250, 500, 750, 1000)]
 
 
 def test_mix_meets_capped_targets(spark):
@@ -53,6 +52,19 @@ def test_mix_meets_capped_targets(spark):
     assert all(r.taken <= 2 * r.size and r.taken == sum(p.words for p in r.parts) for r in got)
 
 
+def test_tiny_sources_meet_their_targets_beside_a_very_large_one(spark):
+    sizes = {"a": 10**10, "b": 7, "c": 1, "d": 13_000}
+    rows = [(k + 1000 * i, s, n // parts) for i, (s, n) in enumerate(sizes.items()) for parts in [100 if n > 100 else 1] for k in range(parts)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    for source, size in sizes.items():
+        own = [r for r in got if r.source == source]
+        target = 2 * size if source != "a" else 1.5 * sum(sizes.values()) - 2 * (7 + 1 + 13_000)
+        assert own[0].target == pytest.approx(target)
+        assert sum(r.taken for r in own) == pytest.approx(target, abs=1, rel=0)
+    assert all(r.taken == sum(p.words for p in r.parts) for r in got)
+    assert all(0 <= p.first_word and p.first_word + p.words <= r.size for r in got for p in r.parts)
+
+
 def test_mixed_documents_keep_their_columns(spark):
     rows = [(k, "some words here" if k % 4 else None, "s" if k % 3 else None, "x") for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times string")
