@@ -3,7 +3,8 @@
 Text that compresses far better than prose repeats itself; text that barely
 compresses is encoded data or noise. How well prose compresses depends on its
 length, so the limits do too. Besides the whole text, fixed chunks are compressed on
-their own, which finds repetition or noise that the rest of a long text hides.
+their own, which finds repetition or noise that the rest of a long text hides. They are
+cut from the start and again from the end, so that no part of a long text is left out.
 """
 
 from __future__ import annotations
@@ -68,15 +69,23 @@ def _in_band(share: float, band: Band) -> bool:
     return band.lowest <= share <= band.highest
 
 
+def _bad_chunks(raw: memoryview, start: int, packer: zstandard.ZstdCompressor) -> float:
+    """Share of the full chunks from ``start`` on that lie outside their band."""
+    chunks = [len(packer.compress(raw[k:k + CHUNK_BYTES])) / CHUNK_BYTES
+              for k in range(start, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    return sum(not _in_band(x, CHUNK_BAND) for x in chunks) / len(chunks) if chunks else 0.0
+
+
 def _compression(raw: memoryview, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Compressed share of the text, share of its full chunks outside their band, and the verdict."""
+    """Compressed share of the text, share of its chunks outside their band, and the verdict.
+
+    The share is the larger one of the chunks cut from the start and those that end with the text.
+    """
     size = len(raw)
     if not size:
         return 0.0, 0.0, True
     ratio = len(packer.compress(raw)) / size
-    chunks = [len(packer.compress(raw[k:k + CHUNK_BYTES])) / CHUNK_BYTES
-              for k in range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not _in_band(x, CHUNK_BAND) for x in chunks) / len(chunks) if chunks else 0.0
+    bad = max(_bad_chunks(raw, start, packer) for start in {0, size % CHUNK_BYTES})
     band = next((b for b in reversed(BANDS) if size >= b.from_bytes), None)
     return ratio, bad, (band is None or _in_band(ratio, band)) and bad <= MAX_BAD_CHUNKS
 

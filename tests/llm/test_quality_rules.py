@@ -36,5 +36,18 @@ def test_prose_stays_and_repetition_and_noise_go(spark):
     assert kept.columns == documents(spark, []).columns
 
 
+def test_noise_is_found_at_the_start_and_at_the_end(spark):
+    # The noise is random characters made up for this test.
+    draw = random.Random(7)
+    noise = "".join(chr(draw.randint(33, 126)) for _ in range(4090))
+    texts = []
+    for chunks in (1, 2, 4):
+        prose = " ".join(words(chunks, 1000 * chunks))[:4096 * chunks]
+        texts += [prose, f"{noise} {prose}", f"{prose} {noise}"]
+    rows = quality_rules.quality_rules(documents(spark, texts)).select("doc_id", "verdict.*").orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True, False, False] * 3
+    assert not any(r.base_failed for r in rows)
+
+
 def test_empty_table(spark):
     assert quality_rules.quality_rules(documents(spark, [])).count() == 0
