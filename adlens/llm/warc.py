@@ -98,7 +98,12 @@ def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(offsets[:-1], offsets[1:]):
             held += data[a:b]
             held += gap
-            while (end := held.find(gap, start)) >= 0:
+            while True:
+                # Where a payload ends in line ends, the reader may split off part of the gap after it.
+                while start < len(held) and held[start] in b"\r\n":
+                    start += 1
+                if (end := held.find(gap, start)) < 0:
+                    break
                 fields = dict(line.split(": ", 1) for line in held[start:end].decode().split(LINE)[1:])
                 to = end + len(gap) + int(fields["Content-Length"])
                 if len(held) < to + len(gap):

@@ -27,6 +27,13 @@ def test_archives_hold_every_page_and_repeat_no_payload(spark, scratch):
     assert stored == {p for _, _, p in payload}
 
 
+def test_the_last_page_of_a_file_may_end_in_line_ends(spark, scratch):
+    for k, end in enumerate(("\r\n", "\r", "\n\r\n", "\r\n" * 2, "\r\n" * 3)):
+        pages = spark.createDataFrame([(1, "u", "<p>one</p>" + end)], "page_id long, url string, html string")
+        warc.written(warc.resolved(pages).coalesce(1), f"{scratch}/last{k}")
+        assert [bytes(r.payload).decode() for r in warc.records(spark, f"{scratch}/last{k}").collect()] == ["<p>one</p>" + end]
+
+
 def test_no_pages(spark, scratch):
     warc.written(warc.resolved(spark.createDataFrame([], "page_id long, url string, html string")), f"{scratch}/w")
     assert warc.captures(spark, f"{scratch}/w").count() == 0
