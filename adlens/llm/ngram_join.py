@@ -236,6 +236,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                  .join(tables.sent_if_few(chosen.withColumnRenamed("set_id", "wanted")), "doc_id"))
         # Another text may stand under the same id.
         sets = ordered_sets(found, "text", levels).where("set_id = wanted").drop("wanted")
+        # Texts that stand only under null ids are found by their sets.
+        unnamed = docs.where(F.col(doc_id).isNull()).select(F.col(text).alias("text"), F.lit(None).cast("long").alias("wanted"))
+        sets = sets.unionByName(ordered_sets(unnamed, "text", levels).drop("wanted")
+                                .join(tables.sent_if_few(chosen.where("doc_id is null").select("set_id")), "set_id", "left_semi")
+                                .dropDuplicates(["set_id"]))
         return tables.stored(verified(queries, members, sets), "set_links")
 
     # Each round has leaders of its own and takes only the shingles that components still share.

@@ -39,6 +39,17 @@ def test_classes_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for k, (_, c) in _components(texts).items() if k == c)
 
 
+def test_a_text_without_an_id_links_others(spark):
+    base = words(5, 200)
+    changed = lambda first: " ".join("changed" if k % 40 == first else w for k, w in enumerate(base))
+    between, ends = " ".join(base), [changed(10), changed(30)]
+    assert set(_components(ends).values()) == {(196, 0), (196, 1)}
+    assert {c for _, c in _components([*ends, between]).values()} == {0}
+    rows = [(1, ends[0]), (2, ends[1]), (None, between), (None, between), (None, "another text that links with nothing")]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 1), (0, 1), (1, 1), (2, 1)]
+
+
 def test_tree_walk_finds_the_same_members_as_set_comparison():
     draw = np.random.default_rng(1)
     for _ in range(200):
