@@ -66,29 +66,30 @@ def _bucket_counts(held: list[np.ndarray]) -> np.ndarray:
                        minlength=1 << SKETCH_BITS).astype(np.uint32)
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each counter, 0 or how far it stands out from what chance puts into one, in doublings; at most 7.
+
+    Counters differ by chance by about the root of their usual value, so a shingle shows
+    once it is in a few times that many documents.
+    """
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
             total[k] = total.get(k, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.uint64)
     for k, counts in total.items():
-        yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "counts": [counts.tobytes()]})
+        usual = np.median(counts)
+        levels = np.log2(1 + np.maximum(counts - usual, 0) / (3 * np.sqrt(usual) + 2))
+        yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "levels": [np.minimum(levels, 7).astype(np.uint8).tobytes()]})
 
 
 def frequency_levels(docs: DataFrame, text: str) -> np.ndarray:
-    """For each counter, 0 or how far it stands out from what chance puts into one, in doublings; at most 7.
-
-    Counters differ by chance by about the root of their usual value, so a shingle shows
-    once it is in a few times that many documents.
-    """
-    kind = "block int, counts binary"
-    rows = (docs.select(text).mapInArrow(_count_shingles, kind).repartition(BLOCKS, "block")
-            .mapInArrow(_add_blocks, kind).collect())
-    counts = np.zeros((BLOCKS, (1 << SKETCH_BITS) // BLOCKS))
+    """The level of every counter, one byte each; shingles of a higher level are in more documents."""
+    rows = (docs.select(text).mapInArrow(_count_shingles, "block int, counts binary").repartition(BLOCKS, "block")
+            .mapInArrow(_block_levels, "block int, levels binary").collect())
+    levels = np.zeros((BLOCKS, (1 << SKETCH_BITS) // BLOCKS), np.uint8)
     for row in rows:
-        counts[row["block"]] += np.frombuffer(row["counts"], np.uint64)
-    usual = np.median(counts)
-    return np.minimum(np.log2(1 + np.maximum(counts.ravel() - usual, 0) / (3 * np.sqrt(usual) + 2)), 7).astype(np.uint8)
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.ravel()
 
 
 def _ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -219,7 +220,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     levels = spark.sparkContext.broadcast(frequency_levels(docs, text))
     summary = tables.stored(shingle_summary(docs, doc_id, text, levels), "shingle_summary")
 
-    entries = summary.select("set_id", "n", F.explode("prefix").alias("shingle")).select("shingle", "set_id", "n").repartition("shingle")
+    entries = summary.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "set_id", "n", "at").repartition("shingle")
     # The always-true test keeps all columns in use, and an inner join stays above the shuffle (a
     # semi join would be moved below it), so Spark shuffles the entries once for both of its sides.
     several = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("most"))
@@ -262,14 +263,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     placed = tables.stored(joined.join(summary.where("n > 0").select("set_id", "n").distinct(), "set_id"), "placed_sets")
     apart = (current.join(placed.groupBy("component").agg(F.count(F.lit(1)).alias("sets")), "component")
              .join(current.groupBy("set_id").agg(F.count(F.lit(1)).alias("open")), "set_id"))
+    # Say a set of n shingles links with one of m, and their first common shingle in the global order is the
+    # one at place ``at`` of the first set. All that they share lies from there on, so 3/7 (n + m) <= n - at:
+    # m is at most the reach (4 n - 7 at) / 3. The same holds the other way round, so the smaller set has that
+    # shingle in its first seventh, and only components with such a set are asked. A frequent passage stands
+    # that early only in sets that hold little else, and those are in one component by now. If both sets have
+    # the shingle that early, the smaller component asks.
+    apart = apart.withColumn("reach", F.expr("(4 * n - 7 * at) / 3")).withColumn("early", F.expr("7 * at <= n"))
     held_by = (apart.groupBy("shingle", F.col("component").alias("tree"), F.col("sets").alias("larger"))
-               .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("open").alias("most_open")))
-    # The smaller component asks. One set of a linked pair is at most a third larger than the other, and
-    # their leading parts share enough shingles: see ``_enough``. That holds for all that a set still
-    # shares with other components, and for what it shares with the one it asks.
-    near = F.expr("(sets < larger or sets = larger and component < tree) and 4 * most >= 3 * n and 3 * least <= 4 * n")
+               .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("open").alias("most_open"),
+                    F.max("reach").alias("most_reach"), F.bool_or("early").alias("asked")))
+    near = F.expr("component <> tree and least <= reach and n <= most_reach and "
+                  "(not early or sets < larger or sets = larger and component < tree)")
+    able = tables.stored(apart.join(held_by.where("asked"), "shingle").where(near & _enough(F.least("open", "most_open")))
+                         .select("set_id", "tree").distinct(), "able_sets")
+    # Their leading parts must share enough shingles in all, see ``_enough``.
     asking = tables.stored(
-        apart.join(held_by, "shingle").where(near & _enough(F.least("open", "most_open")))
+        able.join(apart.select("set_id", "shingle", "n"), "set_id").join(held_by.select("shingle", "tree", "least", "most"), ["shingle", "tree"])
         .groupBy("tree", "set_id", "n").agg(F.count(F.lit(1)).alias("both"), F.min("least").alias("least"), F.max("most").alias("most"))
         .where(_enough(F.col("both"))).select("tree", "set_id"), "asking_sets")
     asked = (placed.withColumnRenamed("component", "tree").join(asking.select("tree").distinct(), "tree", "left_semi")
