@@ -221,10 +221,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     summary = tables.stored(shingle_summary(docs, doc_id, text, levels), "shingle_summary")
 
     entries = summary.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "set_id", "n", "at").repartition("shingle")
-    # The always-true test keeps all columns in use, and an inner join stays above the shuffle (a
+    # The always-true tests keep all columns in use, and an inner join stays above the shuffle (a
     # semi join would be moved below it), so Spark shuffles the entries once for both of its sides.
-    several = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("most"))
-               .where("a < b and most > 0").select("shingle"))
+    several = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("most"), F.max("at").alias("last"))
+               .where("a < b and most > 0 and last >= 0").select("shingle"))
     shared = tables.stored(entries.join(several, "shingle").distinct(), "shared_shingles")
     ids = shared.select("set_id").distinct()
 
