@@ -11,7 +11,7 @@ Scores are whole numbers, so sums do not depend on where a text is cut.
 
 Two neighbouring characters that no piece holds side by side always end up in different
 pieces. The stretches between such places (mostly words) are encoded alone, and each
-distinct one once per worker process.
+distinct one once per worker process, as long as the memory set aside for them lasts.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import tables
+from adlens.llm import tables, texts
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16
 UNIT = 1 << 20  # scores are held in this fraction of a natural logarithm
 NEVER = -(1 << 60)
-CACHED = 1 << 19  # distinct stretches a worker remembers
+CACHE_BYTES = 1 << 24  # what the stretches that a worker remembers may take
+ENTRY_BYTES = 220  # of a remembered stretch, besides its characters and ids
 PAIR_BITS = 22
 
 
@@ -81,6 +82,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.side_by_side = np.zeros(1 << PAIR_BITS, bool)  # a false hit only makes a stretch longer
         self.reach: dict[str, int] = {}  # the longest piece by its first two characters
         for piece in vocabulary.ids:
@@ -125,8 +127,10 @@ class Encoder:
         if found is None:
             found = self.spelled(text, self.best(text, 0, len(text))[1], 0, len(text))
             if len(text) < 64:
-                if len(self.known) >= CACHED:
+                self.known_bytes += ENTRY_BYTES + 4 * len(text) + len(found)
+                if self.known_bytes > CACHE_BYTES:
                     self.known.clear()
+                    self.known_bytes = 0
                 self.known[text] = found
         return found
 
@@ -226,7 +230,9 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text: str
 
     def whole(column: pa.Array) -> pa.Array:
         encode = sent.value.chunk
-        return _id_lists([None if t is None else encode(" " + t, len(t) + 1, 0, 0) if t else b"" for t in column.to_pylist()])
+        ids = lambda t: None if t is None else encode(" " + t, len(t) + 1, 0, 0) if t else b""
+        _, offsets = texts.buffer_of(column)
+        return pa.concat_arrays([_id_lists([]), *(_id_lists([ids(t) for t in column[a:b].to_pylist()]) for a, b in texts.groups_of_texts(offsets))])
 
     def matrix(column: pa.Array, sizes: pa.Array) -> pa.Array:
         return pa.array([sent.value.matrix(t, n).tobytes() for t, n in zip(column.to_pylist(), sizes.to_pylist())], pa.binary())
