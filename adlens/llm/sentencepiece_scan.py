@@ -32,7 +32,7 @@ MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16
 UNIT = 1 << 20  # scores are held in this fraction of a natural logarithm
 NEVER = -(1 << 60)
-CACHE_BYTES = 1 << 24  # what the stretches that a worker remembers may take
+CACHE_BYTES = 1 << 25  # what the stretches that a worker remembers may take
 ENTRY_BYTES = 220  # of a remembered stretch, besides its characters and ids
 PAIR_BITS = 22
 
@@ -220,19 +220,26 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column], C
 
 def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text: str = "text",
             chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``ids``, the encoding of the text with one space put before it.
+    """The columns ``keep`` of ``docs``; ``ids``, the encoding of the text with one space put before it; and ``exact``.
 
     An empty text has no ids, a null text has null. Characters without a piece are spelled
-    in bytes, so decoding gives back every text exactly. Repeated rows stay repeated.
+    in bytes, so decoding gives back every text exactly; ``exact`` says whether it did. Repeated
+    rows stay repeated.
     """
     # A worker process keeps the value it was sent, and with it the stretches it has seen.
     sent = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def whole(column: pa.Array) -> pa.Array:
-        encode = sent.value.chunk
-        ids = lambda t: None if t is None else encode(" " + t, len(t) + 1, 0, 0) if t else b""
+        encode, spelled = sent.value.chunk, sent.value.v.spelled
         _, offsets = texts.buffer_of(column)
-        return pa.concat_arrays([_id_lists([]), *(_id_lists([ids(t) for t in column[a:b].to_pylist()]) for a, b in texts.groups_of_texts(offsets))])
+        lists, exact = [_id_lists([])], []
+        for a, b in texts.groups_of_texts(offsets):
+            own = column[a:b].to_pylist()
+            rows = [None if t is None else encode(" " + t, len(t) + 1, 0, 0) if t else b"" for t in own]
+            exact += [None if t is None else b"".join([spelled[k] for k in np.frombuffer(ids, np.int32).tolist()])[1:] == t.encode()
+                      for t, ids in zip(own, rows)]
+            lists.append(_id_lists(rows))
+        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     def matrix(column: pa.Array, sizes: pa.Array) -> pa.Array:
         return pa.array([sent.value.matrix(t, n).tobytes() for t, n in zip(column.to_pylist(), sizes.to_pylist())], pa.binary())
@@ -242,12 +249,14 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text: str
 
     docs = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
     is_long = F.coalesce(F.length("text") >= chunk_chars, F.lit(False))
-    short = docs.where(~is_long).select("kept", F.arrow_udf(whole, "array<int>").asNondeterministic()("text").alias("ids"))
+    made = F.arrow_udf(whole, "ids array<int>, exact boolean").asNondeterministic()
+    short = docs.where(~is_long).select("kept", made("text").alias("e")).select("kept", "e.ids", "e.exact")
 
     # Each chunk carries the start of the next one, which its last piece may cover.
     pieces = F.expr(f"regexp_extract_all(concat(' ', text), '(?s).{{1,{chunk_chars}}}', 0)")
     chunks = tables.stored(
-        docs.where(is_long).select("kept", F.monotonically_increasing_id().alias("row"), pieces.alias("c"))
+        docs.where(is_long).select(F.struct("kept", F.xxhash64("text").alias("hash")).alias("kept"),
+                                   F.monotonically_increasing_id().alias("row"), pieces.alias("c"))
         .select("kept", "row", F.posexplode(F.expr(
             f"transform(c, (x, k) -> struct(length(x) as size, concat(x, coalesce(left(get(c, k + 1), {vocabulary.longest - 1}), '')) as text))"))
             .alias("part", "c")).select("kept", "row", "part", "c.*").repartition("row", "part"), "text_chunks")
@@ -257,16 +266,16 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text: str
     long = (chunks.join(borders, ["row", "part"]).select("kept", "row", F.struct("part", ids.alias("ids")).alias("c"))
             .groupBy("row").agg(F.first("kept").alias("kept"), F.sort_array(F.collect_list("c")).alias("c"))
             .select("kept", F.flatten("c.ids").alias("ids")))
-    return short.unionByName(long).select("kept.*", "ids")
+    back = decoder(docs.sparkSession, vocabulary)(F.col("ids"))
+    long = long.select("kept.kept", "ids", (F.xxhash64(back) == F.col("kept.hash")).alias("exact"))
+    return short.unionByName(long).select("kept.*", "ids", "exact")
 
 
 def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, exact) for every document; ``exact``: decoding gives back the text."""
     vocabulary = load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    back = decoder(docs.sparkSession, vocabulary)(F.col("ids"))
-    return (encoded(docs, vocabulary, ["doc_id", "text_hash"])
-            .select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids", (F.xxhash64(back) == F.col("text_hash")).alias("exact")))
+    return (encoded(docs, vocabulary, ["doc_id"])
+            .select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids", "exact"))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ def test_chunks_of_any_size_give_back_the_text_at_the_best_score(spark, vocabula
     texts += [" " * 90, "".join(draw.choice("ab \n漢é") for _ in range(400))]
     for chunk in (20, 333, 1 << 16):
         rows = scan.encoded(documents(spark, texts), vocabulary, ["doc_id"], chunk_chars=chunk)
-        back = rows.select("doc_id", "ids", scan.decoder(spark, vocabulary)("ids").alias("back")).collect()
+        back = rows.select("doc_id", "ids", "exact", scan.decoder(spark, vocabulary)("ids").alias("back")).collect()
         assert {r.doc_id: r.back for r in back} == dict(enumerate(texts))
+        assert {r.exact for r in back} == {True, None}
         for r in back:
             if texts[r.doc_id]:
                 assert _score(vocabulary, r.ids) == _best_score(vocabulary, " " + texts[r.doc_id]), (chunk, r.doc_id)
