@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from adlens.plans import jobs as named
 from adlens.sources.dictionaries import parse_app_dict
+from adlens.sources.landing import load_folder
 from adlens.sources.log_text import typed_log, write_typed_log
 from adlens.sources.raw_text import log_lines, numbered_lines
 
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     e.add_argument("lines")
     e.add_argument("out")
     e.add_argument("--parquet", action="store_true")
+    land = sub.add_parser("land")
+    land.add_argument("folder")
+    land.add_argument("store")
     a = sub.add_parser("app-dict")
     a.add_argument("files")
     a.add_argument("out")
@@ -58,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "etl":
         lines = spark.read.parquet(args.lines) if args.parquet else log_lines(spark, args.lines)
         write_typed_log(typed_log(lines), args.out)
+    elif args.cmd == "land":
+        load_folder(spark, args.folder, args.store)
     elif args.cmd == "app-dict":
         parse_app_dict(numbered_lines(spark, args.files)).write.parquet(args.out)
     elif args.cmd == "run":

@@ -75,12 +75,12 @@ def row_measures(rules: str = CORE) -> list[Column]:
 
 
 def _price_sum(price: str, cond: Column) -> Column:
-    """The sum of all finite prices where ``cond`` holds, divided by 1000."""
+    """The sum of all finite prices where ``cond`` holds, divided by 1000 and rounded to a double once."""
     counted = cond & _finite(price)
     exact = F.when(F.abs(price) < 1e10, F.col(price).try_cast("decimal(28,18)"))
     rest = F.col(price) - F.coalesce(exact.cast("double"), F.lit(0.0))
-    parts = [F.coalesce(F.sum(F.when(counted, x)).cast("double"), F.lit(0.0)) for x in (exact, rest)]
-    return (parts[0] + parts[1]) / 1000
+    total = lambda x: F.coalesce(F.sum(F.when(counted, x)).cast("double"), F.lit(0.0))
+    return total(exact * F.expr("0.001BD")) + total(rest) / 1000
 
 
 def measure_aggregates(rules: str = CORE) -> list[Column]:

@@ -24,16 +24,19 @@ def key_text(c: Column | str) -> Column:
     return F.coalesce(col_of(c), F.lit(""))
 
 
-def parse_int_strict(c: Column | str) -> Column:
-    """Text to a 32-bit int the way Integer.parseInt reads it, 0 when that fails.
+def int_or_null(c: Column | str) -> Column:
+    """Text to a 32-bit int the way Integer.parseInt reads it, null when that fails.
 
     Only an optional sign and ASCII digits are accepted: padding, fractions,
-    exponents and values outside the int range all give 0.
+    exponents and values outside the int range all give null.
     """
     c = col_of(c)
-    return F.coalesce(
-        F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("int")), F.lit(0)
-    )
+    return F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("int"))
+
+
+def parse_int_strict(c: Column | str) -> Column:
+    """As ``int_or_null``, with 0 for text that is not an int."""
+    return F.coalesce(int_or_null(c), F.lit(0))
 
 
 # Non-finite spellings that Spark's cast accepts but Double.parseDouble rejects: any
@@ -41,16 +44,20 @@ def parse_int_strict(c: Column | str) -> Column:
 _SPARK_ONLY_NON_FINITE = r"\A[\x00-\x20]*[+-]?(?!(?:NaN|Infinity)[\x00-\x20]*\z)(?i:nan|inf|infinity)[\x00-\x20]*\z"
 
 
-def parse_double_lenient(c: Column | str) -> Column:
-    """Text to a double the way Double.parseDouble reads it, 0.0 when that fails.
+def double_or_null(c: Column | str) -> Column:
+    """Text to a double the way Double.parseDouble reads it, null when that fails.
 
     Surrounding white space, exponents and a trailing d or f are accepted, as are
     the spellings NaN and Infinity; Spark's extra spellings (inf, nan in other
     cases) are rejected so that only what Java accepts parses.
     """
     c = col_of(c)
-    return (F.when(c.rlike(_SPARK_ONLY_NON_FINITE), F.lit(0.0))
-            .otherwise(F.coalesce(c.try_cast("double"), F.lit(0.0))))
+    return F.when(~c.rlike(_SPARK_ONLY_NON_FINITE), c.try_cast("double"))
+
+
+def parse_double_lenient(c: Column | str) -> Column:
+    """As ``double_or_null``, with 0.0 for text that is not a double."""
+    return F.coalesce(double_or_null(c), F.lit(0.0))
 
 
 def parse_coordinate(c: Column | str) -> Column:

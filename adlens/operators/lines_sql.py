@@ -54,3 +54,22 @@ def _typed_log() -> str:
 
 
 TYPED_LOG = _typed_log()
+
+
+def _landing() -> str:
+    from adlens.schema import LOG_FIELDS
+    bad = []
+    for i, (_, kind) in enumerate(LOG_FIELDS):
+        f, t = f"f[{i + 1}]", f"regexp_replace(f[{i + 1}], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+        if kind == "int":
+            bad.append(f"CAST(NOT regexp_full_match({f}, '[+-]?[0-9]+') OR TRY_CAST({f} AS INTEGER) IS NULL AS INTEGER)")
+        elif kind == "double":
+            bad.append(f"CAST(NOT regexp_full_match({t}, '{_JAVA_DOUBLE}') AS INTEGER)")
+    return f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE len(f) >= 85) AS loaded, count(*) FILTER (WHERE len(f) < 85) AS rejected,
+  CAST(coalesce(sum({" + ".join(bad)}) FILTER (WHERE len(f) >= 85), 0) AS BIGINT) AS zeroed
+FROM (SELECT file_name, {_FIELDS} AS f FROM (SELECT file_name, regexp_replace(value, '\\r$', '') AS value FROM adlog_lines))
+GROUP BY file_name"""
+
+
+LANDING_REPORT = _landing()

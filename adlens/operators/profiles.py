@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.session import run_folder
 from adlens.sources.sinks import new_snapshot_label
 from adlens.sources.versions import read_parts, write_parts
 
@@ -88,7 +89,10 @@ def upsert_daily_profiles(spark: SparkSession, table_path: str, profiles: DataFr
     stored = read_parts(spark, table_path, STORED_SCHEMA)
     if stored is None:
         base = seed if seed is not None else spark.createDataFrame([], STORED_SCHEMA)
-        write_parts(base.select("user_key", "day", F.col("tags").cast(TAG_LIST)), table_path, "day", new_snapshot_label())
+        write_parts(base.select("user_key", "day", F.col("tags").cast(TAG_LIST)), table_path, "day", new_snapshot_label(spark, table_path))
         stored = read_parts(spark, table_path, STORED_SCHEMA)
-    write_parts(merge_day(stored, profiles, day), table_path, "day", new_snapshot_label())
+    # The merge uses the new profiles twice; they are computed once and read back.
+    path = run_folder(spark, "new_profiles")
+    profiles.write.parquet(path)
+    write_parts(merge_day(stored, spark.read.schema(profiles.schema).parquet(path), day), table_path, "day", new_snapshot_label(spark, table_path))
     return read_parts(spark, table_path, STORED_SCHEMA).select("user_key", "day", "tags")

@@ -14,10 +14,10 @@ from adlens.functions import tags as R
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.functions.measures import CORE, SQL
 from adlens.functions.text import not_blank
-from adlens.operators import geo, identity, kpi, members, poi, profiles, segments, stats, tagging
+from adlens.operators import audience, clicks, geo, identity, kpi, members, poi, profiles, segments, stats, tagging
 from adlens.plans import inputs as I
 from adlens.session import run_folder
-from adlens.sources import sinks
+from adlens.sources import landing, sinks
 from adlens.sources.dictionaries import app_dict_conflicts as _dict_conflicts
 from adlens.sources.dictionaries import publish_app_registry
 from adlens.sources.geocode import business_areas, response_status
@@ -283,6 +283,51 @@ def profile_daily_upsert(spark: SparkSession, d: str, day: str = UPSERT_DAY,
     return profiles.upsert_daily_profiles(spark, table, profile_user_tags(spark, d), day, seed=seed)
 
 
+# Clicks and audiences -----------------------------------------------------------------
+
+def click_last_impression(spark: SparkSession, d: str) -> DataFrame:
+    """Each click with the last impression of the same advertiser that the user had seen by then."""
+    return clicks.last_impressions(I.log(spark, d))
+
+
+def advertiser_person_reach(spark: SparkSession, d: str) -> DataFrame:
+    """Impressions, clicks and exact numbers of persons reached and clicking, per advertiser."""
+    return clicks.person_reach(I.log(spark, d), identity_components(spark, d))
+
+
+def advertiser_reach_any_days(spark: SparkSession, d: str, ranges: DataFrame | None = None, table: str | None = None) -> DataFrame:
+    """Estimated distinct users per advertiser over ranges of days (first_day, last_day), from stored daily sketches.
+
+    The sketches are made from the log unless ``table`` holds a snapshot of them. Without
+    ``ranges`` each stored day gives the seven days that end with it.
+    """
+    table = table or f"{run_folder(spark, 'advertiser_reach_any_days')}/summaries"
+    summaries = sinks.latest_snapshot(spark, table)
+    if summaries is None:
+        sinks.write_snapshot(clicks.daily_reach(I.log(spark, d)), table)
+        summaries = sinks.latest_snapshot(spark, table)
+    if ranges is None:
+        ranges = summaries.select(F.date_sub("day", 6).alias("first_day"), F.col("day").alias("last_day")).distinct()
+    return clicks.reach_over(summaries, ranges).select("advertisersid", "last_day", "users")
+
+
+def _stored_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """The user profiles, written once for jobs that read them several times."""
+    path = run_folder(spark, "user_profiles")
+    profile_user_tags(spark, d).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def audience_lookalike(spark: SparkSession, d: str) -> DataFrame:
+    """How much every other user's profile resembles those of the users who clicked."""
+    return audience.lookalikes(_stored_profiles(spark, d), audience.clickers(I.log(spark, d)))
+
+
+def audience_tag_index(spark: SparkSession, d: str) -> DataFrame:
+    """Which tags the users who clicked carry more or less often than users in general."""
+    return audience.tag_index(_stored_profiles(spark, d), audience.clickers(I.log(spark, d)))
+
+
 # Identity -----------------------------------------------------------------------------
 
 def identity_edges(spark: SparkSession, d: str) -> DataFrame:
@@ -388,6 +433,13 @@ def scan_log_fields(spark: SparkSession, d: str) -> DataFrame:
     return _scan_fields(I.log_lines(spark, d))
 
 
+def log_landing_load(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    """Take up the raw log files that ``store`` does not hold yet; returns what happened to each file."""
+    store = store or run_folder(spark, "log_landing_load")
+    landing.load_lines(I.log_lines(spark, d), store)
+    return landing.loaded_files(spark, store)
+
+
 def etl_rejected_lines(spark: SparkSession, d: str) -> DataFrame:
     """Raw lines dropped by the conversion for having fewer than 85 fields."""
     return rejected_lines(I.log_lines(spark, d))

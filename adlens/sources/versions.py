@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_COLUMN = "version"
 
 
-def _folders(spark: SparkSession, root: str) -> list[str]:
+def folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders under ``root`` in name order, with unfinished ones; none if there is no such folder."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +26,7 @@ def finished(spark: SparkSession, root: str) -> list[str]:
     """The folders under ``root`` whose write was finished, in name order."""
     jvm = spark.sparkContext._jvm
     fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [f for f in _folders(spark, root) if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    return [f for f in folders(spark, root) if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
 
 
 def write_parts(df: DataFrame, root: str, part: str, label: str) -> None:
@@ -38,7 +39,7 @@ def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
     versions = finished(spark, root)
     if not versions:
         return None
-    newest = {folder.rsplit("/", 1)[1]: folder for version in versions for folder in _folders(spark, version)}
+    newest = {folder.rsplit("/", 1)[1]: folder for version in versions for folder in folders(spark, version)}
     if not newest:
         return spark.createDataFrame([], schema)
     table = spark.read.schema(schema).option("basePath", root).parquet(*newest.values())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.measures import CORE, MEASURE_NAMES, measure_aggregates
 from adlens.functions.text import key_text
+from adlens.functions.times import event_time
 from adlens.operators.kpi import REGION_KEYS, request_day
 from adlens.operators.tagging import keyed_log, tag_emissions
 from adlens.schema import LOG_SCHEMA
@@ -24,8 +25,6 @@ from adlens.sources.sinks import latest_snapshot
 from adlens.sources.versions import read_parts
 from adlens.streaming.upsert import merge_increments, run_to_completion, upsert_totals
 
-_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
 
 def _source_folder(path: str) -> tuple[str, str | None]:
     """A file source watches a folder; a table stored as one local file is read as
@@ -58,13 +57,6 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(folder)
 
 
-def event_time(requestdate: str = "requestdate"):
-    """Request time 'yyyy-MM-dd HH:mm:ss' read as UTC; any other form gives null."""
-    c = F.col(requestdate)
-    parsed = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    return F.when(c.rlike(_TIME_TEXT), parsed)
-
-
 def region_kpis_stream(spark: SparkSession, log_path: str, table_path: str, checkpoint: str,
                        rules: str = CORE, files_per_batch: int | None = None) -> DataFrame:
     """Keep the province and city report current; returns the result table."""
