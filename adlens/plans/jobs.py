@@ -533,12 +533,12 @@ def poi_type_counts(spark: SparkSession, d: str) -> DataFrame:
 # Approximate statistics ---------------------------------------------------------------
 
 def region_unique_users_approx(spark: SparkSession, d: str) -> DataFrame:
-    """Distinct users per province and city (sketch, exact for small groups)."""
+    """Distinct users per province and city (estimated with a sketch)."""
     return stats.unique_users(I.log(spark, d), ["provincename", "cityname"])
 
 
 def app_unique_users_approx(spark: SparkSession, d: str) -> DataFrame:
-    """Distinct users per app id (sketch, exact for small groups)."""
+    """Distinct users per app id (estimated with a sketch)."""
     return stats.unique_users(I.log(spark, d), ["appid"])
 
 

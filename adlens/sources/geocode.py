@@ -31,10 +31,18 @@ def _non_empty_object(text: Column) -> Column:
 
 
 def _objects(array_text: Column) -> Column:
-    """Items of a JSON array that are objects, each as raw JSON text."""
+    """Items of a JSON array that are objects, each as raw JSON text.
+
+    A text item may itself spell an object, so the items' own types are looked up. They are unknown
+    where an object repeats a name; its array is then judged by the text of the items alone.
+    """
     items = F.from_json(array_text, "array<string>")
-    return F.filter(F.coalesce(items, F.array().cast("array<string>")),
-                    lambda x: F.coalesce(x.startswith("{"), F.lit(False)) & _is_object(x))
+    variants = F.try_variant_get(F.try_parse_json(array_text), "$", "array<variant>")
+    kinds = F.coalesce(F.transform(variants, F.schema_of_variant), F.array().cast("array<string>"))
+    is_one = lambda x, kind: (F.coalesce(x.startswith("{"), F.lit(False)) & _is_object(x)
+                              & F.coalesce(kind.startswith("OBJECT"), F.lit(True)))
+    found = F.array_compact(F.zip_with(items, kinds, lambda x, kind: F.when(is_one(x, kind), x)))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -44,3 +44,14 @@ def test_type_counts_split_the_joined_types(spark):
                    "type:null": 1}
     cts = [r.ct for r in poi.type_counts(_responses(spark)).collect()]
     assert cts == sorted(cts)
+
+
+def test_text_items_that_spell_an_object_are_not_objects(spark):
+    # Made-up items: a text that looks like an object, next to a real one; then one that repeats a name.
+    items = [r'["{\"businessarea\":\"no\",\"type\":\"no\",\"name\":\"no\"}",{"businessarea":"yes","type":"t","name":"n"}]',
+             '[{"businessarea":"yes","businessarea":"yes","type":"t","name":"n"}]']
+    rows = [(k, 116.0, 39.0, f'{{"status":1,"regeocode":{{"pois":{x},"addressComponent":{{"businessAreas":{x}}}}}}}') for k, x in enumerate(items)]
+    responses = spark.createDataFrame(rows, "request_id bigint, lon double, lat double, body string")
+    assert [tuple(r) for r in poi.area_counts(responses).collect()] == [("yes", 2)]
+    assert {r.type: r.ct for r in poi.type_counts(responses).collect()} == {"type:t": 2}
+    assert [r.areas for r in business_areas(responses).orderBy("request_id").collect()] == [["n"], ["n"]]
