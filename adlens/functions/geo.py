@@ -49,3 +49,14 @@ def geohash(lon: Column | str, lat: Column | str, precision: int = 8) -> Column:
             idx = term if idx is None else idx + term
         chars.append(F.substr(F.lit(GEOHASH_ALPHABET), (idx + 1).cast("int"), F.lit(1)))
     return F.concat(*chars)
+
+
+def cell_steps(cell: Column | str, precision: int = 8) -> tuple[Column, Column]:
+    """The column and row (x, y) of a geohash cell in the grid of ``precision`` characters, counted from the south-west."""
+    cell = col_of(cell)
+    digits = [F.instr(F.lit(GEOHASH_ALPHABET), F.substring(cell, c + 1, 1)) - 1 for c in range(precision)]
+    steps = []
+    for first in (0, 1):  # bits alternate, longitude first
+        bits = [F.shiftright(digits[k // 5], 4 - k % 5).bitwiseAND(F.lit(1)) for k in range(first, 5 * precision, 2)]
+        steps.append(sum((F.shiftleft(b.cast("bigint"), len(bits) - 1 - n) for n, b in enumerate(bits)), F.lit(0).cast("bigint")))
+    return steps[0], steps[1]

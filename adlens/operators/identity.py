@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as R
 from adlens.functions.hashing import java_string_hash
 from adlens.functions.ids import all_user_ids
 from adlens.operators.components import DEFAULT_MAX_ROUNDS, connected_components
+from adlens.operators.kpi import request_day
+from adlens.operators.merges import label_periods, labels_at, merge_forest
 from adlens.operators.profiles import tag_strings
 from adlens.operators.tagging import tag_emissions, tag_rules, unit_tags
 from adlens.session import run_folder
@@ -114,26 +116,38 @@ def request_batch(requestdate: str = "requestdate"):
 
 
 _LINKS = "src string, dst string, batch string"
+_MERGES = "id string, first string, parent string, since string, component string, step int"
 
 
-def _earliest(batch: str = "first_batch"):
-    """The first batch label in text order, null last."""
-    return F.min(F.struct(F.col(batch).isNull(), F.col(batch).alias("label")))["label"]
+def batch_order(batch: str = "batch"):
+    """Text that sorts like the batches do: ascending labels, then the batch without a label."""
+    return F.coalesce(F.concat(F.lit("0"), batch), F.lit("1"))
 
 
-def incremental_components(log: DataFrame, state_root: str,
+def stored_merges(spark: SparkSession, state_root: str) -> DataFrame:
+    """The newest stored row of every id; ``merges.labels_at`` tells from them the labels after any batch."""
+    steps = finished(spark, f"{state_root}/merges")
+    if not steps:
+        return spark.createDataFrame([], _MERGES).drop("step")
+    rows = spark.read.schema(_MERGES).parquet(*steps)
+    newest = F.max_by(F.struct("first", "parent", "since", "component"), "step").alias("row")
+    return rows.groupBy("id").agg(newest).select("id", "row.*")
+
+
+def incremental_components(log: DataFrame, state_root: str, batches_at_once: int = 31,
                            max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """Maintain id components batch by batch, storing the labels after each batch.
+    """Maintain id components batch by batch, so that the labels after each batch are stored.
 
     Batches are the day labels of :func:`request_batch` in ascending text order,
     with the rows of short request times last. The log is read once, for its distinct links
     per batch; links of earlier runs are known from ``state_root/links`` and left out, so a
-    run takes up new batches and late rows of stored ones alike. A batch can only change the
-    components its links reach: those are solved again from their stored labels
-    (every id linked to its component, one link per id) plus the new links, and
-    every other component is carried over as stored. After each batch the labels are
-    stored under ``state_root/labels`` and then its links; a run that stopped between the two
-    does that batch again. Returns (id, component, first_batch) after the final batch.
+    run takes up new batches and late rows of stored ones alike.
+
+    What is kept per id is when it joined a component with a smaller id (see :mod:`adlens.operators.merges`), which
+    gives the labels after every batch without a copy of them per batch. Up to ``batches_at_once`` new batches are
+    solved together, with the stored rows of only those components that their links reach. Rows that changed are stored
+    under ``state_root/merges``, then the links; a run that stopped in between does those batches again, which changes nothing
+    that is right already. Returns (id, component, first_batch) after the final batch.
     """
     spark = log.sparkSession
     links = (rows_with_ids(log, request_batch().alias("batch"))
@@ -144,30 +158,38 @@ def incremental_components(log: DataFrame, state_root: str,
         links = links.join(seen, (F.col("src") == F.col("s")) & (F.col("dst") == F.col("d"))
                            & F.col("batch").eqNullSafe(F.col("b")), "left_anti")
     path = run_folder(spark, "new_links")
-    links.write.partitionBy("batch").parquet(path)
-    links = spark.read.schema(_LINKS).parquet(path)
-    batches = sorted((r[0] for r in links.select("batch").distinct().collect()), key=lambda b: (b is None, b or ""))
-
-    stored = finished(spark, f"{state_root}/labels")
-    state = spark.read.parquet(stored[-1]) if stored else spark.createDataFrame(
-        [], "id string, component string, first_batch string")
-    for number, label in enumerate(batches, len(stored)):
-        own = links.where(F.col("batch").eqNullSafe(F.lit(label))).select("src", "dst")
-        ids = own.select("src").unionByName(own.select(F.col("dst").alias("src"))).distinct().withColumnRenamed("src", "id")
-        touched = state.join(ids, "id", "left_semi").select("component").distinct()
-        affected = state.join(touched, "component", "left_semi")
-        stars = affected.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-        solved = connected_components(own.unionByName(stars), max_rounds=max_rounds, write_labels=False)
-        first = (affected.select("id", "first_batch")
-                 .unionByName(ids.withColumn("first_batch", F.lit(label).cast("string")))
-                 .groupBy("id").agg(_earliest().alias("first_batch")))
-        result = (state.join(touched, "component", "left_anti").select("id", "component", "first_batch")
-                  .unionByName(solved.join(first, "id").select("id", "component", "first_batch")))
-        name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        result.write.parquet(f"{state_root}/labels/{name}")
-        own.withColumn("batch", F.lit(label).cast("string")).write.parquet(f"{state_root}/links/{name}")
-        state = spark.read.parquet(f"{state_root}/labels/{name}")
-    return state
+    links.withColumn("at", batch_order()).write.parquet(path)
+    links = spark.read.schema(f"{_LINKS}, at string").parquet(path)
+    batches = sorted(r[0] for r in links.select("at").distinct().collect())
+
+    for start in range(0, len(batches), batches_at_once):
+        last = batches[min(start + batches_at_once, len(batches)) - 1]
+        own = links.where(F.col("at").between(batches[start], last))
+        step = len(finished(spark, f"{state_root}/merges"))
+        state = stored_merges(spark, state_root)
+        ids = own.select(F.col("src").alias("id")).unionByName(own.select(F.col("dst").alias("id"))).distinct()
+        affected = state.join(state.join(ids, "id", "left_semi").select("component").distinct(), "component", "left_semi")
+        before = affected.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.col("first").alias("at")).unionByName(
+            affected.where("parent is not null").select(F.col("id").alias("src"), F.col("parent").alias("dst"), F.col("since").alias("at")))
+        forest = merge_forest(own.select("src", "dst", "at").unionByName(before), max_rounds)
+        rows = forest.join(labels_at(forest), "id").select(*state.columns)
+        name = f"{step:06d}-{uuid.uuid4().hex[:8]}"
+        rows.subtract(affected.select(*state.columns)).withColumn("step", F.lit(step)).write.parquet(f"{state_root}/merges/{name}")
+        own.drop("at").write.parquet(f"{state_root}/links/{name}")
+    first = F.when(F.col("first") != "1", F.substring("first", 2, 1 << 30))
+    return stored_merges(spark, state_root).select("id", "component", first.alias("first_batch"))
+
+
+def person_key_history(log: DataFrame) -> DataFrame:
+    """(person_key, current_key, valid_from, valid_to): which person each key stood for, from day to day.
+
+    The persons of a day are the components of all rows up to that day. A key goes out of use when its person
+    turns out to be one with a smaller id; from that day on it leads to that person's key. Rows without a valid day are left out.
+    """
+    links = (rows_with_ids(log, request_day().alias("at")).where("at is not null")
+             .select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"), "at"))
+    return label_periods(merge_forest(links)).select(
+        F.col("label").alias("person_key"), F.col("current").alias("current_key"), "valid_from", "valid_to")
 
 
 def identity_vertices(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame) -> DataFrame:

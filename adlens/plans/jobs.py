@@ -14,7 +14,7 @@ from adlens.functions import tags as R
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.functions.measures import CORE, SQL
 from adlens.functions.text import not_blank
-from adlens.operators import audience, clicks, geo, identity, kpi, members, poi, profiles, segments, stats, tagging
+from adlens.operators import audience, clicks, geo, identity, kpi, members, nearest, poi, profiles, segments, stats, tagging
 from adlens.plans import inputs as I
 from adlens.session import run_folder
 from adlens.sources import landing, sinks
@@ -390,10 +390,15 @@ def component_size_histogram(spark: SparkSession, d: str) -> DataFrame:
 
 def identity_components_incremental(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
     """Components maintained day by day, with each id's first day."""
-    state = state or f"{run_folder(spark, 'identity_components_incremental')}/labels"
+    state = state or run_folder(spark, "identity_components_incremental")
     return identity.incremental_components(I.log(spark, d), state)
 
 
+def person_key_history(spark: SparkSession, d: str) -> DataFrame:
+    """Which person each person key stood for on any day, as persons merge over time."""
+    return identity.person_key_history(I.log(spark, d))
+
+
 # Person graph -------------------------------------------------------------------------
 
 def member_vertices(spark: SparkSession, d: str) -> DataFrame:
@@ -494,6 +499,11 @@ def geo_point_areas(spark: SparkSession, d: str) -> DataFrame:
     return geo.point_areas(I.log(spark, d), I.geo_cache(spark, d))
 
 
+def geo_nearest_areas(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct in-box point with the nearest cached cell that has business areas."""
+    return nearest.nearest_areas(I.log(spark, d), I.geo_cache(spark, d))
+
+
 def geo_cache_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Rows and cells of in-box points per cache status: hit, empty or miss."""
     return geo.cache_coverage(I.log(spark, d), I.geo_cache(spark, d))

@@ -8,6 +8,7 @@ from tests.conftest import tables
 CASES = [
     (jobs.log_geo_cells, geo_sql.GEO_CELLS),
     (jobs.geo_point_areas, geo_sql.POINT_AREAS),
+    (jobs.geo_nearest_areas, geo_sql.NEAREST_AREAS),
     (jobs.geo_cache_coverage, geo_sql.CACHE_COVERAGE),
     (jobs.app_dict_parsed, dictionaries_sql.APP_DICT_PARSED),
     (jobs.app_dict_conflicts, dictionaries_sql.APP_DICT_CONFLICTS),

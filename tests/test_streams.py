@@ -80,33 +80,50 @@ def test_incremental_components_take_up_new_days_and_late_rows(spark, scratch):
     # Some days are there at first, without their late rows; the rest arrives before the second run.
     early = log.where(request_batch().isin(days[1:-2]) & ~F.col("_late")).drop("_late")
     incremental_components(early, state)
-    done = len(os.listdir(f"{state}/labels"))
-    assert done == len(days) - 3
     whole = log.drop("_late")
     result = incremental_components(whole, state)
     assert_same_rows(result, identity_sql.INCREMENTAL_COMPONENTS, tables("odd"))
     labels = {r.id: r.component for r in identity_components(whole).collect()}
     assert {r.id: r.component for r in result.collect()} == labels
     # Nothing new: nothing is stored, the labels stay.
-    stored = sorted(os.listdir(f"{state}/labels"))
+    stored = sorted(os.listdir(f"{state}/merges"))
     assert incremental_components(whole, state).count() == len(labels)
-    assert sorted(os.listdir(f"{state}/labels")) == stored
+    assert sorted(os.listdir(f"{state}/merges")) == stored
 
 
-def test_every_stored_batch_equals_components_of_the_rows_so_far(spark, scratch):
+@pytest.mark.parametrize("at_once", [4, 31])
+def test_labels_after_every_batch_equal_components_of_the_rows_so_far(spark, scratch, at_once):
     from pyspark.sql import functions as F
 
     from adlens.functions.ids import all_user_ids
-    from adlens.operators.identity import incremental_components, request_batch
+    from adlens.operators.identity import incremental_components, request_batch, stored_merges
     from tests.test_components import _union_find
     log = I.log(spark, tables("sf0.001"))
     state = os.path.join(scratch, "state")
-    incremental_components(log, state)
+    incremental_components(log, state, batches_at_once=at_once)
     rows = log.select(request_batch().alias("b"), all_user_ids().alias("ids")).where(F.size("ids") > 0).collect()
     labels = sorted({r.b for r in rows if r.b is not None}) + ([None] if any(r.b is None for r in rows) else [])
-    stored = sorted(os.listdir(f"{state}/labels"))
-    assert len(stored) == len(labels)
+    assert len(os.listdir(f"{state}/merges")) == -(-len(labels) // at_once)
+    merges = {r.id: r for r in stored_merges(spark, state).collect()}
+
+    def component(i, at):
+        while merges[i].since is not None and merges[i].since <= at:
+            i = merges[i].parent
+        return i
+
     for index, label in enumerate(labels):
         edges = [(r.ids[0], i) for r in rows if r.b in labels[:index + 1] for i in r.ids]
-        got = {r.id: r.component for r in spark.read.parquet(f"{state}/labels/{stored[index]}").collect()}
+        at = "1" if label is None else f"0{label}"
+        got = {i: component(i, at) for i, r in merges.items() if r.first <= at}
         assert got == _union_find(edges), label
+
+
+def test_a_stopped_run_is_taken_up_again(spark, scratch):
+    from adlens.operators.identity import incremental_components
+    log, state = I.log(spark, tables("sf0.001")), os.path.join(scratch, "state")
+    incremental_components(log, state, batches_at_once=3)
+    # As if the run had stopped before the links of its last step were stored, and while the step before it was.
+    last = sorted(os.listdir(f"{state}/links"))
+    for name in last[-2:]:
+        os.remove(f"{state}/links/{name}/_SUCCESS")
+    assert_same_rows(incremental_components(log, state), identity_sql.INCREMENTAL_COMPONENTS, tables("sf0.001"))
