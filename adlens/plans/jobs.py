@@ -14,7 +14,7 @@ from adlens.functions import tags as R
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.functions.measures import CORE, SQL
 from adlens.functions.text import not_blank
-from adlens.operators import audience, clicks, geo, identity, kpi, members, nearest, poi, profiles, segments, stats, tagging
+from adlens.operators import audience, click_rates, clicks, geo, identity, kpi, members, nearest, poi, profiles, segments, stats, tagging
 from adlens.plans import inputs as I
 from adlens.session import run_folder
 from adlens.sources import landing, sinks
@@ -32,6 +32,8 @@ ROLLUP_FIRST_DAY = "2026-06-01"
 ROLLUP_LAST_DAY = "2026-06-07"
 DIFF_DAY_A = "2026-06-06"
 DIFF_DAY_B = "2026-06-07"
+# Impressions from this day on are scored with what was learnt from earlier days.
+SCORE_FROM = "2026-06-05"
 
 
 # Reports ------------------------------------------------------------------------------
@@ -290,6 +292,11 @@ def click_last_impression(spark: SparkSession, d: str) -> DataFrame:
     return clicks.last_impressions(I.log(spark, d))
 
 
+def click_rate_model(spark: SparkSession, d: str, first_day: str = SCORE_FROM) -> DataFrame:
+    """How likely each impression from ``first_day`` on is to be clicked, learnt from earlier days."""
+    return click_rates.click_rates(I.log(spark, d), first_day)
+
+
 def advertiser_person_reach(spark: SparkSession, d: str) -> DataFrame:
     """Impressions, clicks and exact numbers of persons reached and clicking, per advertiser."""
     return clicks.person_reach(I.log(spark, d), identity_components(spark, d))
