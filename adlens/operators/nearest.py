@@ -65,14 +65,15 @@ def nearest_areas(log: DataFrame, geo_cache: DataFrame) -> DataFrame:
                   .withColumn("at", F.struct(((F.col("x") + 0.5) * (360.0 / half) - 180.0).alias("lon"),
                                              ((F.col("y") + 0.5) * (180.0 / half) - 90.0).alias("lat"))))
     lon, lat = F.col("lon"), F.col("lat")
-    found = points.withColumn("cell", F.lit(""))
+    # Every point starts with the 32 cells of one character.
+    found = points.withColumn("cell", F.explode(F.split(F.lit(GEOHASH_ALPHABET), "")))
     for length in range(1, PRECISION + 1):
         cells = _cells(candidates, length)
         if length <= SMALL_LEVELS:
             cells = F.broadcast(cells)
-        seen = (found.withColumnRenamed("cell", "within").join(cells, "within")
-                .select("lon", "lat", "cell", _apart(lon, lat, F.col("one.lon"), F.col("one.lat")).alias("apart"),
-                        _at_least_apart(lon, lat, F.col("box")).alias("at_least")))
+        near = found.join(cells, "cell") if length == 1 else found.withColumnRenamed("cell", "within").join(cells, "within")
+        seen = near.select("lon", "lat", "cell", _apart(lon, lat, F.col("one.lon"), F.col("one.lat")).alias("apart"),
+                           _at_least_apart(lon, lat, F.col("box")).alias("at_least"))
         # Rounding must not drop the cell of the nearest candidate, so the bound gets a little slack.
         nearest = F.min("apart").over(Window.partitionBy("lon", "lat"))
         found = seen.withColumn("nearest", nearest).where(F.col("at_least") <= F.col("nearest") * (1 + 1e-9) + 1e-18)
