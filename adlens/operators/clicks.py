@@ -53,6 +53,31 @@ def last_impressions(log: DataFrame) -> DataFrame:
             .select("sessionid", *key, F.col("at").alias("clicked_at"), F.col("last").alias("shown_at"), F.col("all").alias("impressions_before")))
 
 
+def impressions_before_clicks(rows: DataFrame, within_seconds: int) -> DataFrame:
+    """(user_key, advertisersid, second, impressions) for every second with clicks.
+
+    ``rows`` hold numbers of ``clicks`` and ``impressions`` per ``second`` (since 1970). Counted are the impressions
+    from ``within_seconds`` before a click up to its second: those up to the click, less those up to just before the span.
+    Both are running totals, taken hour by hour on top of the total of the hours before, so a user and advertiser
+    with very many rows neither pair up their rows nor fill one task.
+    """
+    key = ["user_key", "advertisersid"]
+    per = rows.groupBy(*key, "second").agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("n"))
+    ends = F.explode(F.array(F.struct(F.col("second").alias("at"), F.lit(1).alias("sign")),
+                             F.struct((F.col("second") - within_seconds - 1).alias("at"), F.lit(-1).alias("sign")))).alias("end")
+    asked = per.where("clicks > 0").select(*key, "second", ends).select(*key, "end.at", F.lit(0).cast("long").alias("n"), "second", "end.sign")
+    no_click = [F.lit(None).cast("long").alias("second"), F.lit(None).cast("int").alias("sign")]
+    shown = per.where("n > 0").select(*key, F.col("second").alias("at"), "n", *no_click)
+    hour = F.floor(F.col("at") / 3600).alias("hour")
+    steps = shown.unionByName(asked).select("*", hour)
+    earlier = Window.partitionBy(*key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = (steps.groupBy(*key, "hour").agg(F.sum("n").alias("n")).select(*key, "hour", F.sum("n").over(earlier).alias("n"))
+              .where("n > 0").select(*key, (F.col("hour") * 3600).alias("at"), "n", *no_click, "hour"))
+    so_far = Window.partitionBy(*key, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (steps.unionByName(before).withColumn("total", F.sum("n").over(so_far)).where("sign is not null")
+            .groupBy(*key, "second").agg(F.sum(F.col("sign") * F.col("total")).alias("impressions")))
+
+
 def person_reach(log: DataFrame, components: DataFrame) -> DataFrame:
     """(advertisersid, impressions, clicks, reached, clickers) for advertisers with an effective impression or click.
 

@@ -17,6 +17,14 @@ SELECT any_value(c.sessionid) AS sessionid, any_value(c.user_key) AS user_key, a
 FROM r c LEFT JOIN r i ON i.impression AND i.user_key = c.user_key AND i.advertisersid = c.advertisersid AND i.seen <= c.seen
 WHERE c.click GROUP BY c.rid"""
 
+IMPRESSIONS_WITHIN_A_DAY = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rid FROM {_ROWS} WHERE user_key IS NOT NULL AND seen IS NOT NULL)
+SELECT any_value(c.sessionid) AS sessionid, any_value(c.user_key) AS user_key, any_value(c.advertisersid) AS advertisersid,
+  any_value(c.seen) AS clicked_at, count(i.seen) AS impressions
+FROM r c LEFT JOIN r i ON i.impression AND i.user_key = c.user_key AND i.advertisersid = c.advertisersid
+  AND i.seen BETWEEN c.seen - INTERVAL 24 HOUR AND c.seen
+WHERE c.click GROUP BY c.rid"""
+
 PERSON_REACH = f"""
 WITH r AS (SELECT * FROM {_ROWS} WHERE click OR impression)
 SELECT advertisersid, count(*) FILTER (WHERE impression) AS impressions, count(*) FILTER (WHERE click) AS clicks,

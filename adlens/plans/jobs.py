@@ -14,7 +14,7 @@ from adlens.functions import tags as R
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.functions.measures import CORE, SQL
 from adlens.functions.text import not_blank
-from adlens.operators import audience, click_rates, clicks, geo, identity, kpi, members, nearest, poi, profiles, segments, stats, tagging
+from adlens.operators import audience, click_rates, clicks, geo, identity, kpi, members, nearest, persons, poi, profiles, segments, stats, tagging
 from adlens.plans import inputs as I
 from adlens.session import run_folder
 from adlens.sources import landing, sinks
@@ -24,6 +24,7 @@ from adlens.sources.geocode import business_areas, response_status
 from adlens.sources.log_text import rejected_lines, typed_log, write_typed_log
 from adlens.sources.log_text import scan_log_fields as _scan_fields
 from adlens.sources.tables import ADLOG, APP_DICT_LINES, read_table, table_path
+from adlens.streaming import clicks as click_streams
 from adlens.streaming import jobs as streams
 
 # Day parameters of the profile-history jobs when run without arguments.
@@ -292,6 +293,12 @@ def click_last_impression(spark: SparkSession, d: str) -> DataFrame:
     return clicks.last_impressions(I.log(spark, d))
 
 
+def click_impressions_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Each click with the impressions its user had seen within the day before, kept current from the log as a stream."""
+    run = run_folder(spark, "click_impressions_stream")
+    return click_streams.click_impressions_stream(spark, table_path(d, ADLOG), f"{run}/table", f"{run}/checkpoint")
+
+
 def click_rate_model(spark: SparkSession, d: str, first_day: str = SCORE_FROM) -> DataFrame:
     """How likely each impression from ``first_day`` on is to be clicked, learnt from earlier days."""
     return click_rates.click_rates(I.log(spark, d), first_day)
@@ -352,6 +359,12 @@ def identity_components(spark: SparkSession, d: str) -> DataFrame:
     return identity.identity_components(I.log(spark, d))
 
 
+def identity_split_persons(spark: SparkSession, d: str) -> DataFrame:
+    """Each device id with its component and, within it, its person: weakly tied strangers come apart."""
+    log = I.log(spark, d)
+    return persons.split_persons(log, identity.identity_components(log))
+
+
 def profile_unified(spark: SparkSession, d: str) -> DataFrame:
     """One tag profile per resolved person, each of their ids added at weight 0."""
     return identity.unified_profiles(I.log(spark, d), I.app_dict(spark, d), I.stopwords(spark, d))

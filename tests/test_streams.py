@@ -5,9 +5,10 @@ import os
 
 import pytest
 
-from adlens.operators import identity_sql, kpi_sql, tagging_sql
+from adlens.operators import clicks_sql, identity_sql, kpi_sql, tagging_sql
 from adlens.plans import inputs as I
 from adlens.plans import jobs
+from adlens.streaming import clicks as click_streams
 from adlens.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -18,7 +19,8 @@ from tests.conftest import tables
     (jobs.report_hourly_kpis_stream, kpi_sql.HOURLY_KPIS),
     (jobs.profile_stream_upsert, tagging_sql.DAILY_USER_TAG_WEIGHTS),
     (jobs.identity_components_incremental, identity_sql.INCREMENTAL_COMPONENTS),
-], ids=["region", "hourly", "profiles", "incremental_components"])
+    (jobs.click_impressions_stream, clicks_sql.IMPRESSIONS_WITHIN_A_DAY),
+], ids=["region", "hourly", "profiles", "incremental_components", "click_impressions"])
 def test_stream_result_matches_oracle_sql(spark, job, sql):
     folder = tables("odd")
     assert_same_rows(job(spark, folder), sql, folder)
@@ -127,3 +129,22 @@ def test_a_stopped_run_is_taken_up_again(spark, scratch):
     for name in last[-2:]:
         os.remove(f"{state}/links/{name}/_SUCCESS")
     assert_same_rows(incremental_components(log, state), identity_sql.INCREMENTAL_COMPONENTS, tables("sf0.001"))
+
+
+def test_click_stream_counts_late_impressions_and_repeats_nothing_after_a_stop(spark, scratch, monkeypatch):
+    folder = tables("odd")
+    files = _land_in_parts(spark, folder, scratch, 3)
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    start = lambda: click_streams.click_impressions_stream(spark, landing, table, ckpt, files_per_batch=1)
+    os.link(files[0], os.path.join(landing, "part-0.parquet"))
+    start()
+    os.link(files[1], os.path.join(landing, "part-1.parquet"))
+    # The second batch stores its rows and then fails; it is taken again after the restart.
+    with monkeypatch.context() as broken:
+        broken.setattr(click_streams, "impressions_before_clicks", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            start()
+    os.link(files[2], os.path.join(landing, "part-2.parquet"))
+    assert_same_rows(start(), clicks_sql.IMPRESSIONS_WITHIN_A_DAY, folder)
+    assert_same_rows(start(), clicks_sql.IMPRESSIONS_WITHIN_A_DAY, folder)
