@@ -10,8 +10,6 @@ parts instead.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +24,13 @@ from adlens.sources.versions import read_parts
 from adlens.streaming.upsert import merge_increments, run_to_completion, upsert_totals
 
 
-def _source_folder(path: str) -> tuple[str, str | None]:
-    """A file source watches a folder; a table stored as one local file is read as
-    its folder restricted to that file name."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        return os.path.dirname(local) or ".", os.path.basename(local)
+def _source_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file source watches a folder; a table stored as one file is read as its folder
+    restricted to that file name. The path's own file system is asked, local or not."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(file) and fs.getFileStatus(file).isFile():
+        return fs.makeQualified(file).getParent().toString(), file.getName()
     return path, None
 
 
@@ -48,7 +47,7 @@ def _result(spark: SparkSession, table_path: str, ddl: str, cols: list[str]) ->
 
 def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed log as a stream of the Parquet files landing in ``path``."""
-    folder, only = _source_folder(path)
+    folder, only = _source_folder(spark, path)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if only:
         reader = reader.option("pathGlobFilter", only)
