@@ -93,11 +93,21 @@ def fitted(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Callable[[Column], Colu
     """
     rows = profiles(docs, fit_docs).collect()  # at most PROFILE_NGRAMS for each of MAX_LANGUAGES
     langs = sorted({r["lang"] for r in rows})
-    ngrams = np.unique(np.array([r["ngram"] for r in rows], np.int64))
-    ranks = np.full((len(langs), len(ngrams) + 1), -1, np.int32)  # the last column: n-grams in no profile
     index = {lang: k for k, lang in enumerate(langs)}
-    for r in rows:
-        ranks[index[r["lang"]], np.searchsorted(ngrams, r["ngram"])] = r["rank"]
+    # One entry for each n-gram of each profile, by n-gram: the size grows with the profiles, not with languages times n-grams.
+    entries = np.array(sorted((r["ngram"], index[r["lang"]], r["rank"]) for r in rows), np.int64).reshape(-1, 3)
+    ngrams, starts = np.unique(entries[:, 0], return_index=True)
+    ends, lang_of, rank_of = np.append(starts[1:], len(entries)), entries[:, 1].astype(np.int32), entries[:, 2].astype(np.int32)
+
+    def distances(own: np.ndarray) -> np.ndarray:
+        """The out-of-place distance of a text's profile to every language."""
+        at = np.minimum(np.searchsorted(ngrams, own), len(ngrams) - 1)
+        place = np.flatnonzero(ngrams[at] == own)
+        first, last = starts[at[place]], ends[at[place]]
+        sizes = last - first
+        entry = np.repeat(last - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        nearer = PROFILE_NGRAMS - np.abs(rank_of[entry] - np.repeat(place, sizes))
+        return PROFILE_NGRAMS * len(own) - np.bincount(lang_of[entry], nearer, len(langs)).astype(np.int64)
 
     def identify(column: pa.Array) -> pa.Array:
         known: dict[int, bool] = {}
@@ -107,9 +117,7 @@ def fitted(docs: DataFrame, fit_docs: int = FIT_DOCS) -> Callable[[Column], Colu
             name, score = UNKNOWN, 0.0
             if langs and len(points) > 1:
                 own = most_frequent(*ngram_counts(points))
-                at = np.minimum(np.searchsorted(ngrams, own), len(ngrams) - 1)
-                theirs = ranks[:, np.where(ngrams[at] == own, at, len(ngrams))]
-                apart = np.where(theirs < 0, PROFILE_NGRAMS, np.abs(theirs - np.arange(len(own)))).sum(axis=1)
+                apart = distances(own)
                 best = int(apart.argmin())
                 name, score = langs[best], 1 - apart[best] / (PROFILE_NGRAMS * len(own))
             names.append(name)

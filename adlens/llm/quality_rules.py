@@ -125,7 +125,7 @@ def verdict(text: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, text: str = "text", into: str = "verdict") -> DataFrame:
-    """``docs`` with the verdict struct added as column ``into``; no row is dropped."""
+    """``docs`` with the verdict struct as column ``into``, which replaces one of that name; no row is dropped."""
     return docs.withColumn(into, verdict(F.col(text)))
 
 

@@ -40,8 +40,8 @@ def permuted(numbers: np.ndarray, n: int, seed: int = SEED) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def with_places(df: DataFrame, order: list[str], shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """``df`` with a struct column ``place`` of (shard, slot).
+def with_places(df: DataFrame, order: list[str], shards: int = SHARDS, seed: int = SEED, into: str = "place") -> DataFrame:
+    """``df`` with a struct column ``into`` of (shard, slot); a column that has this name already is replaced.
 
     ``order`` names the columns that tell rows apart; rows equal in all of them may swap
     places with each other. Nulls count as a value. An empty table stays empty.
@@ -58,7 +58,7 @@ def with_places(df: DataFrame, order: list[str], shards: int = SHARDS, seed: int
                                           ["shard", "slot"])
 
     within = F.row_number().over(Window.partitionBy(bucket).orderBy(*order))
-    return df.withColumn("place", F.arrow_udf(place, "shard int, slot long")(bucket, within))
+    return df.withColumn(into, F.arrow_udf(place, "shard int, slot long")(bucket, within))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A batch of changes is reduced to what it adds to each (source, lang, tokenizer):
 inserted document adds its tokens, a deleted one takes them away, a revised count adds
 the difference. Totals are the sum of all batches, so no document is ever read again. A
 batch is stored under its id; storing it again, after a failure or by mistake, changes
-nothing.
+nothing. Old batches can be folded into one stored total that names the batches it holds.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from adlens.sources.versions import finished
 
 KEYS = ["source", "lang", "tokenizer"]
+SUMS = "source string, lang string, tokenizer string, docs long, tokens long"
+FOLDS = "_folds"  # the folder of stored totals; Spark's readers skip names that begin with an underscore
+HELD = "_batches"
 RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text before merging bytes; part of its definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,9 +50,11 @@ def commit(changes: DataFrame, store: str, batch_id: str) -> None:
     """Store a batch of (source, lang, tokenizer, change, tokens, tokens_before).
 
     ``change`` is insert, delete or revise; null token counts count 0, null keys are values.
-    Any other change is an error. A batch id that is already stored is left as it is.
+    Any other change is an error, and so is a batch id with a slash. A batch id that is already stored is left as it is.
     """
     spark = changes.sparkSession
+    if "/" in batch_id:
+        raise ValueError(f"a batch id names a folder and cannot hold a slash: {batch_id}")
     if any(_batch(path) == batch_id for path in finished(spark, store)):
         return
     before, after = (F.coalesce(F.col(c), F.lit(0)) for c in ("tokens_before", "tokens"))
@@ -65,11 +70,39 @@ def _batch(path: str) -> str:
     return path.rsplit("/", 1)[1].rsplit(".", 1)[0]
 
 
+def _parts(spark: SparkSession, store: str) -> tuple[set[str], list[str]]:
+    """The ids of all stored batches, and the folders that add up to the totals: the newest fold and the batches after it."""
+    # Two writers may both have finished a batch; one copy counts.
+    batches = {_batch(path): path for path in finished(spark, store)}
+    folds = finished(spark, f"{store.rstrip('/')}/{FOLDS}")
+    if not folds:
+        return set(batches), list(batches.values())
+    held = {r["batch"] for r in spark.read.parquet(f"{folds[-1]}/{HELD}").collect()}
+    return set(batches), [folds[-1], *(path for batch, path in batches.items() if batch not in held)]
+
+
+def _sums(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(SUMS).parquet(*folders).groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+
+
+def fold(spark: SparkSession, store: str) -> None:
+    """Add up all stored batches once, so that later totals read this sum and newer batches only.
+
+    The ids of the batches it holds are written first; a fold counts once its sum is finished. Batches
+    stay where they are, so committing one again still changes nothing.
+    """
+    batches, folders = _parts(spark, store)
+    if len(folders) < 2:
+        return
+    # Names sort by the number of batches, so the fold that holds most is the newest.
+    path = f"{store.rstrip('/')}/{FOLDS}/{len(batches):012d}.{uuid.uuid4().hex}"
+    spark.createDataFrame([(b,) for b in sorted(batches)], "batch string").coalesce(1).write.parquet(f"{path}/{HELD}")
+    _sums(spark, folders).write.mode("append").parquet(path)
+
+
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """(source, lang, tokenizer, docs, tokens) over all stored batches; groups without documents are left out."""
-    # Two writers may both have finished a batch; one copy counts.
-    paths = {_batch(path): path for path in finished(spark, store)}
-    if not paths:
-        return spark.createDataFrame([], "source string, lang string, tokenizer string, docs long, tokens long")
-    return (spark.read.parquet(*paths.values()).groupBy(*KEYS)
-            .agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).where("docs <> 0 or tokens <> 0"))
+    folders = _parts(spark, store)[1]
+    if not folders:
+        return spark.createDataFrame([], SUMS)
+    return _sums(spark, folders).where("docs <> 0 or tokens <> 0")

@@ -1,6 +1,7 @@
 """Language identification and the quality classifier: held-out accuracy and odd rows."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,27 @@ def test_no_labels_still_give_scores(spark):
     docs = documents(spark, ["some text", ""])
     score = quality_model.fitted(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert all(0 <= r.s <= 1 for r in docs.select(score(F.col("text")).alias("s")).collect())
+
+
+def _ranked(texts):
+    """The most frequent n-grams of some texts, most frequent first, counted plainly."""
+    seen = Counter()
+    for text in texts:
+        line = " " + " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split()) + " "
+        seen.update(line[k:k + n] for n in (1, 2, 3) for k in range(len(line) - n + 1))
+    del seen[" "]
+    order = lambda gram: (-seen[gram], sum(ord(c) << 21 * k for k, c in enumerate(reversed(gram))))
+    return sorted(seen, key=order)[:language_id.PROFILE_NGRAMS]
+
+
+def test_languages_equal_a_plain_comparison_of_ranks(spark):
+    texts = [" ".join(words(k, 30, sorted(ALPHABETS.values())[k % 3])) for k in range(60)] + ["q", "aeio, гд!"]
+    langs = {k: sorted(ALPHABETS)[k % 3] for k in range(45)}
+    docs = documents(spark, texts, langs)
+    profile = {lang: _ranked([texts[k] for k in langs if langs[k] == lang]) for lang in ALPHABETS}
+    identify, most = language_id.fitted(docs), language_id.PROFILE_NGRAMS
+    for r in docs.select("doc_id", identify(F.col("text")).alias("f")).select("doc_id", "f.*").collect():
+        own = _ranked([texts[r.doc_id]])
+        apart = {lang: sum(abs(p.index(g) - k) if g in p else most for k, g in enumerate(own)) for lang, p in profile.items()}
+        nearest = min(sorted(apart), key=apart.get)
+        assert (r.lang_pred, round(r.score, 9)) == (nearest, round(1 - apart[nearest] / (most * len(own)), 9))

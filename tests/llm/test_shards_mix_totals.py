@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -95,3 +98,32 @@ def test_totals_follow_changes_and_ignore_repeated_batches(spark, scratch):
 def test_token_counts_match_the_library(spark):
     df = spark.createDataFrame([("It's 12 small words.",), ("",), (None,)], "text string")
     assert [r.n for r in df.select(token_totals.token_count(df["text"]).alias("n")).collect()] == [6, 0, 0]
+
+
+def test_totals_equal_a_recount_whenever_batches_are_folded(spark, scratch):
+    draw, store, docs = random.Random(4), f"{scratch}/totals", {}
+    for batch in range(6):
+        changes = []
+        for k in range(40):
+            doc = draw.randrange(60)
+            if doc not in docs:
+                docs[doc] = (draw.choice(["a", "b", None]), draw.randrange(9))
+                changes.append((docs[doc][0], "en", "v1", "insert", docs[doc][1], None))
+            elif draw.random() < 0.5:
+                source, tokens = docs.pop(doc)
+                changes.append((source, "en", "v1", "delete", tokens, None))
+            else:
+                source, before = docs[doc]
+                docs[doc] = (source, draw.randrange(9))
+                changes.append((source, "en", "v1", "revise", docs[doc][1], before))
+        for _ in range(2):
+            token_totals.commit(spark.createDataFrame(changes, CHANGES), store, f"day {batch}")
+        if batch in (2, 4):
+            token_totals.fold(spark, store)
+        n, tokens = Counter(s for s, _ in docs.values()), Counter()
+        for source, count in docs.values():
+            tokens[source] += count
+        assert {r.source: (r.docs, r.tokens) for r in token_totals.totals(spark, store).collect()} == {s: (n[s], tokens[s]) for s in n}
+    assert len(token_totals._parts(spark, store)[1]) == 2  # the fold and the batch after it
+    with pytest.raises(ValueError, match="slash"):
+        token_totals.commit(spark.createDataFrame([], CHANGES), store, "2026/06")
