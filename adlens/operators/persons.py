@@ -5,7 +5,7 @@ two ids is therefore the share of their rows that carry both. A grouping of ids
 sum of (tie - least_tie) over all pairs within a person, so every pair of ids that is rarely or never
 seen together counts against keeping them in one person.
 
-Grouping starts from single ids. Each round finds all steps that raise the score (merge two persons, move
+Grouping starts from ids that are always seen together. Each round finds all steps that raise the score (merge two persons, move
 an id to another person, let an id go) and takes those that are the best step of every person they
 touch. Steps taken together thus never touch the same person, so their gains add up, the score rises every
 round, and no round needs a whole person or component in one task. Rounds end when no step is left.
@@ -69,7 +69,7 @@ def _grouped(ties: DataFrame, persons: DataFrame, least_tie: float, work: str) -
         sized = persons.join(persons.groupBy("person").agg(F.count(F.lit(1)).alias("size")), "person").select("id", "person", "size")
         near = (both_ways.join(sized.toDF("b", "other", "other_size"), "b").groupBy("a", "other", "other_size").agg(F.sum("tie").alias("tie"))
                 .withColumnRenamed("a", "id").join(sized, "id"))
-        steps = _stored(_steps(_stored(near, f"{here}/near"), sized, least_tie), f"{here}/steps")
+        steps = _steps(_stored(near, f"{here}/near"), sized, least_tie)
         touched = steps.select(F.explode(F.array_compact(F.array("person", "other"))).alias("touched"), F.struct("*").alias("step"))
         taken = (touched.groupBy("touched").agg(F.max("step").alias("step")).groupBy("step").count()
                  .where(F.col("count") == F.when(F.col("step.other").isNull(), 1).otherwise(2)).select("step.*"))
@@ -95,7 +95,9 @@ def split_persons(log: DataFrame, components: DataFrame, least_tie: float = LEAS
     tied = close.select("a").unionByName(close.select(F.col("b").alias("a"))).distinct()
     # Only ids with a close tie can share a person, but among them the weak ties count too.
     ties = _stored(all_ties.join(tied, "a", "left_semi").join(tied.toDF("b"), "b", "left_semi").select("a", "b", "tie"), f"{work}/ties")
-    persons = tied.select(F.col("a").alias("id"), F.concat(F.lit("0|"), "a").alias("person"))
+    # Ids with a tie of 1 are always seen together, so they start as one person.
+    always = ties.where("tie = 1").groupBy(F.col("b").alias("a")).agg(F.min("a").alias("first"))
+    persons = tied.join(always, "a", "left").select(F.col("a").alias("id"), F.concat(F.lit("0|"), F.coalesce("first", "a")).alias("person"))
     pass_no = 0
     while True:
         pass_no += 1
