@@ -62,8 +62,9 @@ def _take_batch(table_path: str, within_seconds: int):
         days = F.explode(F.sequence(F.col("day") - reach, F.col("day") + reach)).alias("near")
         touched = (new.select(*KEY, "day").distinct().select(*KEY, "day", days)
                    .groupBy(*KEY, F.col("near").alias("day")).agg(F.max(F.col("near") >= F.col("day")).alias("changed")))
+        # Touched users grow with the batch and are stored much smaller than they are in memory, so they are never broadcast.
         rows = (_stored(spark, f"{table_path}/events", _EVENTS).where(F.col("day").between(first - reach, last + reach))
-                .join(touched, [*KEY, "day"]).withColumn("clicks", F.when(F.col("changed"), F.col("clicks")).otherwise(0)))
+                .join(touched.hint("merge"), [*KEY, "day"]).withColumn("clicks", F.when(F.col("changed"), F.col("clicks")).otherwise(0)))
         (impressions_before_clicks(rows, within_seconds).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.parquet(f"{table_path}/counts/{version}"))
 
@@ -82,5 +83,5 @@ def click_impressions_stream(spark: SparkSession, log_path: str, table_path: str
     clicks = _stored(spark, f"{table_path}/events", _EVENTS).where("clicks > 0").select("sessionid", *KEY, "second", "clicks")
     newest = (_stored(spark, f"{table_path}/counts", _COUNTS).groupBy(*KEY, "second")
               .agg(F.max_by("impressions", "batch").alias("impressions")))
-    return (clicks.join(newest, [*KEY, "second"]).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "clicks")))
+    return (clicks.join(newest.hint("merge"), [*KEY, "second"]).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "clicks")))
             .select("sessionid", *KEY, F.timestamp_seconds("second").alias("clicked_at"), "impressions"))

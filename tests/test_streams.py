@@ -12,6 +12,7 @@ from adlens.streaming import clicks as click_streams
 from adlens.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import tables
+from tests.rows import log_rows
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -148,3 +149,15 @@ def test_click_stream_counts_late_impressions_and_repeats_nothing_after_a_stop(s
     os.link(files[2], os.path.join(landing, "part-2.parquet"))
     assert_same_rows(start(), clicks_sql.IMPRESSIONS_WITHIN_A_DAY, folder)
     assert_same_rows(start(), clicks_sql.IMPRESSIONS_WITHIN_A_DAY, folder)
+
+
+def test_click_stream_joins_without_sending_users_to_the_driver(spark, scratch, monkeypatch):
+    log_rows(spark, *[{"sessionid": f"s{n}", "imei": "i1", "requestdate": "2026-06-01 10:00:00", "requestmode": mode, "iseffective": 1}
+                      for n, mode in enumerate((2, 2, 3))]).write.parquet(f"{scratch}/log")
+    joined, count = [], click_streams.impressions_before_clicks
+    monkeypatch.setattr(click_streams, "impressions_before_clicks", lambda rows, *rest: joined.append(rows) or count(rows, *rest))
+    found = click_streams.click_impressions_stream(spark, f"{scratch}/log", f"{scratch}/table", f"{scratch}/checkpoint")
+    for df in (*joined, found):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert [(r.sessionid, r.impressions) for r in found.collect()] == [("s2", 2)]
