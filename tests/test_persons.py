@@ -69,3 +69,13 @@ def test_strangers_with_a_placeholder_in_common_come_apart(spark):
     assert all(person[f"MC: m{n}"] == person[f"ID: f{n}"] == f"ID: f{n}" for n in range(20))
     assert person["IM: 000000000000000"] == "IM: 000000000000000"
     assert persons.split_persons(log.limit(0), identity.identity_components(log.limit(0))).count() == 0
+
+
+def test_rounds_pass_on_numbers_and_the_result_names_ids(spark, scratch, monkeypatch):
+    """Made-up devices: a phone whose mac changed once, and another one."""
+    monkeypatch.setattr(persons, "run_folder", lambda *_: f"{scratch}/persons")
+    log = log_rows(spark, *[{"imei": "i1", "mac": "m1"}] * 3, {"imei": "i1", "mac": "m2"}, {"imei": "i2", "idfa": "f2"})
+    found = persons.split_persons(log, identity.identity_components(log)).collect()
+    assert {r.id: r.person for r in found} == {"IM: i1": "IM: i1", "MC: m1": "IM: i1", "MC: m2": "IM: i1", "IM: i2": "ID: f2", "ID: f2": "ID: f2"}
+    for table in ("ties", "pass=1/round=1/near", "pass=1/round=1/taken", "pass=1/round=1/persons"):
+        assert "string" not in dict(spark.read.parquet(f"{scratch}/persons/{table}").dtypes).values()
